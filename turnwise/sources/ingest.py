@@ -27,8 +27,8 @@ def decode_webhooks(hooks: DataFrame) -> DataFrame:
         hooks.withColumn("_bad", bad)
         .withColumn("_pairs", F.when(~F.col("_bad"), pairs))
         .withColumn("error", F.when(F.col("_bad"), F.lit(BAD_REQUEST)))
-        .withColumn("caller", forms.first_value(F.col("_pairs"), "From"))
-        .withColumn("text", text.strip_ws(forms.first_value(F.col("_pairs"), "SpeechResult")))
+        .withColumn("caller", F.when(~F.col("_bad"), forms.first_value(F.col("_pairs"), "From")))
+        .withColumn("text", F.when(~F.col("_bad"), text.strip_ws(forms.first_value(F.col("_pairs"), "SpeechResult"))))
         .withColumn("call_sid", forms.first_value(F.col("_pairs"), "CallSid", default=None))
         .drop("_bad", "_pairs")
     )
