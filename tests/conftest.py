@@ -9,8 +9,11 @@ from turnwise import configure_session
 
 @pytest.fixture(scope="session")
 def spark():
+    builder = SparkSession.builder
+    if not SparkSession.getActiveSession():
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="turnwise-test-"))
     session = (
-        SparkSession.builder.master("local[8]")
+        builder.master("local[8]")
         .appName("turnwise-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -18,10 +21,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="turnwise-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     configure_session(session)
     yield session
     session.stop()

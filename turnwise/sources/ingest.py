@@ -52,8 +52,8 @@ def ingest_utterances(hooks: DataFrame) -> DataFrame:
     )
 
 
-def ingest_audio_requests(fetches: DataFrame) -> DataFrame:
-    """Audio fetches as question requests (one row per distinct fetch_id).
+def decode_audio_requests(fetches: DataFrame) -> DataFrame:
+    """Question requests from fetch URLs, one per input row (no deduplication).
 
     The question is the first well-formed ``question`` parameter of the URL's
     query, trimmed; malformed pairs are skipped. Blank questions get error
@@ -62,24 +62,24 @@ def ingest_audio_requests(fetches: DataFrame) -> DataFrame:
     """
     pairs = forms.decoded_pairs(forms.query_string("url"), skip_malformed=True)
     q = text.strip_ws(forms.first_value(pairs, "question"))
-    return (
-        fetches.select("fetch_id", "fetched_at", "url")
-        .dropDuplicates(["fetch_id"])
-        .select(
-            F.col("fetch_id").alias("request_id"),
-            F.col("fetched_at").alias("ts"),
-            q.alias("question"),
-        )
-        .select(
-            "request_id",
-            "ts",
-            "question",
-            F.when(F.col("question") != "", text.store_key(F.col("question"))).alias("cache_key"),
-            F.when(F.col("question") == "", F.lit(MISSING_QUESTION)).alias("error"),
-        )
+    return fetches.select(
+        F.col("fetch_id").alias("request_id"),
+        F.col("fetched_at").alias("ts"),
+        q.alias("question"),
+    ).select(
+        "request_id",
+        "ts",
+        "question",
+        F.when(F.col("question") != "", text.store_key(F.col("question"))).alias("cache_key"),
+        F.when(F.col("question") == "", F.lit(MISSING_QUESTION)).alias("error"),
     )
 
 
+def ingest_audio_requests(fetches: DataFrame) -> DataFrame:
+    """Audio fetches as question requests, one row per distinct fetch_id."""
+    return decode_audio_requests(fetches.select("fetch_id", "fetched_at", "url").dropDuplicates(["fetch_id"]))
+
+
 def ingest_service_log(lines: DataFrame) -> DataFrame:
     """Typed log events: instance, ts, kind, caller, detail (one per line)."""
     return logs.parse_log_lines(lines.select("instance", "value")).select("instance", "ts", "kind", "caller", "detail")

@@ -1,0 +1,155 @@
+"""Per-key stateful logic for ``applyInPandasWithState``.
+
+Rows wait in state until the event-time watermark passes them; only then are
+they decided, in event-time order. Every later row is at or after the watermark
+(older rows are dropped as late), so decisions equal those of a batch run over
+all rows. State is removed as soon as no future row can depend on it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+HOUR_US = 3_600_000_000
+
+
+def _pending(state: GroupState, n_fixed: int) -> tuple[list, list]:
+    if not state.exists:
+        return [None] * n_fixed, []
+    values = state.get
+    fixed = list(values[:n_fixed])
+    pend = [tuple(r) for r in zip(*values[n_fixed:])] if values[n_fixed] else []
+    return fixed, pend
+
+
+def _set_timeout(state: GroupState, at_us: int) -> None:
+    wm_ms = state.getCurrentWatermarkMs()
+    state.setTimeoutTimestamp(max(at_us // 1000, wm_ms + 1))
+
+
+TTL_STATE = "fill_t long, fill_id long, p_t array<long>, p_id array<long>"
+TTL_OUTPUT = "request_id long, cache_key string, status string, source_request_id long"
+
+
+def ttl_dedup_state(ttl_hours: float):
+    """State function: decide 'fill' or 'hit' per key once rows pass the watermark."""
+    ttl_us = int(ttl_hours * HOUR_US)
+
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (fill_t, fill_id), pend = _pending(state, 2)
+        seen = {p[1] for p in pend}
+        for pdf in batches:
+            for t, rid in zip(pdf["_t"].tolist(), pdf["request_id"].tolist()):
+                if rid not in seen:
+                    seen.add(rid)
+                    pend.append((t, rid))
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        pend.sort()
+        out_id, out_status, out_src = [], [], []
+        keep = []
+        for t, rid in pend:
+            if t >= wm_us:
+                keep.append((t, rid))
+                continue
+            if fill_t is not None and fill_t <= t < fill_t + ttl_us:
+                out_id.append(rid)
+                out_status.append("hit")
+                out_src.append(fill_id)
+            else:
+                fill_t, fill_id = t, rid
+                out_id.append(rid)
+                out_status.append("fill")
+                out_src.append(rid)
+        if keep:
+            state.update((fill_t, fill_id, [p[0] for p in keep], [p[1] for p in keep]))
+            _set_timeout(state, keep[0][0])
+        elif fill_t is not None and fill_t + ttl_us > wm_us:
+            state.update((fill_t, fill_id, [], []))
+            _set_timeout(state, fill_t + ttl_us)
+        else:
+            state.remove()
+        if out_id:
+            yield pd.DataFrame(
+                {"request_id": out_id, "cache_key": key[0], "status": out_status, "source_request_id": out_src}
+            )
+
+    return fn
+
+
+CALL_STATE = (
+    "call_no long, last_t long, last_action string, "
+    "o_id array<long>, o_turn array<int>, o_action array<string>, "
+    "p_t array<long>, p_id array<long>, p_action array<string>"
+)
+CALL_OUTPUT = "request_id long, caller string, call_no long, turn int, action string"
+
+
+def call_state(gap_seconds: int):
+    """State function: number calls per caller and emit each call when it ends.
+
+    A call ends at a hang-up turn, at the next call's first turn, or once the
+    watermark is ``gap_seconds`` past its last turn (no later turn can join it).
+    """
+    gap_us = gap_seconds * 1_000_000
+
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            v = state.get
+            call_no, last_t, last_action = v[0], v[1], v[2]
+            open_call = list(zip(v[3] or [], v[4] or [], v[5] or []))
+            pend = list(zip(v[6] or [], v[7] or [], v[8] or []))
+        else:
+            call_no, last_t, last_action, open_call, pend = 0, None, None, [], []
+        seen = {p[1] for p in pend} | {o[0] for o in open_call}
+        for pdf in batches:
+            for t, rid, action in zip(pdf["_t"].tolist(), pdf["request_id"].tolist(), pdf["action"].tolist()):
+                if rid not in seen:
+                    seen.add(rid)
+                    pend.append((t, rid, action))
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        pend.sort()
+        emitted: list[tuple] = []
+        keep = []
+        for t, rid, action in pend:
+            if t >= wm_us:
+                keep.append((t, rid, action))
+                continue
+            new_call = last_t is None or last_action == "hangup" or t - last_t >= gap_us
+            if new_call:
+                emitted.extend((o_id, call_no, o_turn, o_action) for o_id, o_turn, o_action in open_call)
+                open_call = []
+                call_no += 1
+            open_call.append((rid, len(open_call) + 1, action))
+            last_t, last_action = t, action
+        # Later turns are at or after the watermark, so a call whose last turn is
+        # a hang-up or lies a gap behind the watermark can take no more turns.
+        if open_call and (last_action == "hangup" or wm_us - last_t >= gap_us):
+            emitted.extend((o_id, call_no, o_turn, o_action) for o_id, o_turn, o_action in open_call)
+            open_call = []
+        state.update(
+            (
+                call_no, last_t, last_action,
+                [o[0] for o in open_call], [o[1] for o in open_call], [o[2] for o in open_call],
+                [p[0] for p in keep], [p[1] for p in keep], [p[2] for p in keep],
+            )
+        )
+        # The call count outlives every call, so a caller's state stays (one row).
+        if keep:
+            _set_timeout(state, keep[0][0])
+        elif open_call:
+            _set_timeout(state, last_t + gap_us)
+        if emitted:
+            yield pd.DataFrame(
+                {
+                    "request_id": [e[0] for e in emitted],
+                    "caller": key[0],
+                    "call_no": [e[1] for e in emitted],
+                    "turn": [e[2] for e in emitted],
+                    "action": [e[3] for e in emitted],
+                }
+            )
+
+    return fn
