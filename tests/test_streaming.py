@@ -129,3 +129,39 @@ def test_hourly_counts_stream(spark, base, folder):
     for k, (n, _) in want.items():
         if n > late_per_hour.get(k, 0) and k + dt.timedelta(hours=1) <= top - LATE:
             assert k in got, k
+
+
+def test_answer_questions_stream(spark, base, folder):
+    from turnwise.operators import answering
+    from turnwise.plans.common import Inputs
+
+    inp = Inputs(spark, base)
+    phrases = inp.phrases()
+    src = stage(spark, base, "speech_hooks", f"{folder}/src", 4)
+    got_rows = jobs.answer_questions(
+        spark, src, phrases, inp.raw("response_store"), inp.raw("agent_replies"), inp.raw("tts_renders"),
+        f"{folder}/out", max_files=1,
+    ).collect()
+    got = {r["hook_id"]: (r["outcome"], r["http_status"], r["cache_key"], r["audio_length"]) for r in got_rows}
+    assert len(got) == len(got_rows)
+
+    # The same flow as one batch over every webhook.
+    utt = inp.utterances()
+    turns = routing.route_utterances(utt.where(F.col("error").isNull()), phrases)
+    reqs = turns.where((F.col("action") == "answer") & (F.col("text") != "")).select(
+        "request_id", "ts", F.col("text").alias("question"),
+        F.concat(F.lit("airesp:"), F.lower(F.translate("text", "İΣ", "iσ"))).alias("cache_key"),
+    )
+    answered = answering.answer_requests(reqs, inp.raw("response_store"), inp.raw("agent_replies"), inp.raw("tts_renders"))
+    want = {r["request_id"]: (r["outcome"], r["http_status"], r["cache_key"], r["audio_length"]) for r in answered.collect()}
+    for r in utt.where(F.col("error").isNotNull()).collect():
+        want[r["request_id"]] = ("bad_request", 400, None, None)
+    for r in turns.where((F.col("action") == "hangup")).collect():
+        want[r["request_id"]] = ("hangup", 200, None, None)
+    for r in turns.where((F.col("action") == "answer") & (F.col("text") == "")).collect():
+        want[r["request_id"]] = ("missing_question", 400, None, None)
+    assert set(got) <= set(want)
+    missing = set(want) - set(got)
+    touched = {want[k][2] for k in missing if want[k][2] is not None}
+    assert all(got[k] == want[k] for k in got if want[k][2] not in touched)
+    assert len(got) > 0

@@ -159,6 +159,7 @@ def answer_requests(
     renders: DataFrame,
     ttl_hours: int = 24,
     partitions: int | None = None,
+    replay: DataFrame | None = None,
 ) -> DataFrame:
     """Outcome of every request, read through the store.
 
@@ -166,10 +167,12 @@ def answer_requests(
     questions). Returns request_id, ts, question, cache_key, outcome,
     http_status, source_request_id, audio_length, written (a new store write),
     hit_from_run, hit_written_at, reply_id and render_id (of the replayed answer).
+    ``replay`` may pass a precomputed ``replay_outcomes`` table.
     """
     ttl_us = int(ttl_hours * HOUR_US)
     spark = requests.sparkSession
-    replay = replay_outcomes(replies, renders)
+    if replay is None:
+        replay = replay_outcomes(replies, renders)
     keyed = requests.where(F.col("cache_key").isNotNull())
     with_replay = keyed.join(replay, "question", "left").withColumn(
         "q_outcome", F.coalesce(F.col("q_outcome"), F.lit(AI_ERROR))

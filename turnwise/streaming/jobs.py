@@ -258,3 +258,127 @@ def late_row_quarantine(
     return spark.read.schema(
         "hook_id long, received_at timestamp, host string, path string, watermark timestamp, behind_seconds double"
     ).parquet(f"{out}/quarantine")
+
+
+ANSWER_COLUMNS = "hook_id long, outcome string, http_status int, cache_key string, audio_length int"
+
+
+def answer_questions(
+    spark: SparkSession,
+    source: str,
+    phrases: list[str],
+    store: DataFrame,
+    replies: DataFrame,
+    renders: DataFrame,
+    out: str,
+    max_files: int | None = None,
+    lateness_us: int = LATENESS_US,
+    ttl_hours: int = 24,
+) -> DataFrame:
+    """Run the webhook-to-audio flow incrementally, carrying the store across micro-batches.
+
+    Each micro-batch of speech webhooks joins the rows still waiting from the
+    previous one. Rows more than ``lateness_us`` behind the largest time seen
+    before are late and set aside; rows behind the new watermark are final and
+    are decided in (received_at, hook_id) order: 'bad_request' (malformed form,
+    also quarantined), 'hangup', 'missing_question' (blank text) or, for
+    questions, read-through answering against the given ``store`` plus every
+    earlier micro-batch's writes. New non-empty audio is written under
+    ``store_batches`` as batch_id = micro-batch id. Every output of a micro-batch
+    is written once, so a replayed micro-batch changes nothing; waiting rows
+    are carried in ``pending``.
+
+    Returns the decided rows: hook_id, outcome, http_status, cache_key,
+    audio_length.
+    """
+    configure_session(spark)
+    from turnwise.functions import text as textf
+    from turnwise.streaming.sources import hadoop_exists
+
+    hooks = table_stream(spark, source, "speech_hooks", max_files).where(F.col("path") == ingest.SPEECH_PATH)
+    write_once(answering.replay_outcomes(replies, renders), f"{out}/replay")
+    replay = spark.read.parquet(f"{out}/replay")
+    hook_cols = ["hook_id", "received_at", "host", "path", "body"]
+    render_audio = renders.select("render_id", "audio")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        prev = _progress_max(spark, f"{out}/progress", epoch)
+        t = F.unix_micros("received_at")
+        late = F.lit(False) if prev is None else t < F.lit(prev - lateness_us)
+        batch = batch.select(*hook_cols).withColumn("_late", late)
+        write_once(batch.where("_late").drop("_late"), f"{out}/late/epoch={epoch}")
+        fresh = batch.where(~F.col("_late")).drop("_late")
+        waiting = f"{out}/pending/epoch={epoch - 1}"
+        if epoch > 0 and hadoop_exists(spark, waiting):
+            fresh = fresh.unionByName(spark.read.schema(fresh.schema).parquet(waiting))
+        rows = fresh.dropDuplicates(["hook_id"])
+        batch_max = batch.agg(F.max(t).alias("m")).collect()[0]["m"]
+        top = max([x for x in [prev, batch_max] if x is not None], default=None)
+        final_before = None if top is None else top - lateness_us
+        is_final = F.lit(False) if final_before is None else t < F.lit(final_before)
+        rows = rows.withColumn("_final", is_final)
+        write_once(rows.where(~F.col("_final")).drop("_final"), f"{out}/pending/epoch={epoch}")
+
+        final = ingest.decode_webhooks(rows.where("_final").drop("_final"))
+        write_once(final.where(F.col("error").isNotNull()).select(*hook_cols, "error"), f"{out}/quarantine/epoch={epoch}")
+        routed = routing.route_utterances(final.where(F.col("error").isNull()), phrases)
+        decided = final.select("hook_id", "error").join(
+            routed.select("hook_id", "action", "text"), "hook_id", "left"
+        ).select(
+            "hook_id",
+            F.when(F.col("error").isNotNull(), F.lit("bad_request"))
+            .when(F.col("action") == routing.HANGUP, F.lit("hangup"))
+            .when(F.coalesce(F.col("text"), F.lit("")) == "", F.lit(answering.MISSING_QUESTION))
+            .alias("outcome"),
+        ).where(F.col("outcome").isNotNull())
+        requests = routed.where((F.col("action") == routing.ANSWER) & (F.col("text") != "")).select(
+            F.col("hook_id").alias("request_id"),
+            F.col("received_at").alias("ts"),
+            F.col("text").alias("question"),
+            textf.store_key(F.col("text")).alias("cache_key"),
+        )
+        history = store
+        if hadoop_exists(spark, f"{out}/store_batches"):
+            earlier = spark.read.parquet(f"{out}/store_batches").where(F.col("batch_id") < epoch)
+            history = history.unionByName(earlier.select(*store.columns))
+        answered = answering.answer_requests(requests, history, replies, renders, ttl_hours, replay=replay)
+        answered_path = f"{out}/answered/epoch={epoch}"
+        write_once(answered, answered_path)
+        answered = spark.read.parquet(answered_path)
+        writes = (
+            answered.where("written")
+            .join(render_audio, "render_id")
+            .select(
+                "cache_key",
+                "audio",
+                F.col("ts").alias("written_at"),
+                (F.col("ts") + F.expr(f"INTERVAL {ttl_hours} HOURS")).alias("expires_at"),
+                F.col("request_id").alias("source_request_id"),
+                F.lit(epoch).cast("long").alias("batch_id"),
+            )
+        )
+        write_once(writes.drop("batch_id"), f"{out}/store_batches/batch_id={epoch}")
+        results = answered.select(
+            F.col("request_id").alias("hook_id"), "outcome", "http_status", "cache_key", "audio_length"
+        ).unionByName(
+            decided.select(
+                "hook_id", "outcome", answering.http_status(F.col("outcome")).alias("http_status"),
+                F.lit(None).cast("string").alias("cache_key"), F.lit(None).cast("int").alias("audio_length"),
+            )
+        )
+        write_once(results, f"{out}/results/epoch={epoch}")
+        write_once(
+            answered.where(F.col("outcome").isin(answering.AI_ERROR, answering.EMPTY_ANSWER, answering.TTS_ERROR))
+            .select(F.col("request_id").alias("hook_id"), "ts", "question", "outcome", "http_status"),
+            f"{out}/dead_letters/epoch={epoch}",
+        )
+        write_once(spark.createDataFrame([(top,)], "max_t long"), f"{out}/progress/epoch={epoch}")
+
+    q = (
+        hooks.writeStream.option("checkpointLocation", f"{out}/_checkpoints/answers")
+        .foreachBatch(handle)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _await(q)
+    return spark.read.schema(ANSWER_COLUMNS).parquet(f"{out}/results").select(*[c.split()[0] for c in ANSWER_COLUMNS.split(", ")])
