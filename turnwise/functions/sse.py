@@ -17,7 +17,7 @@ All of it runs per row inside the JVM with array functions: no shuffle, no Pytho
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnwise.functions.text import WHITE_SPACE
@@ -30,70 +30,92 @@ DATA_PREFIX = "data: "
 _SENTINEL = '"\\u0000"'
 
 
-def _body(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def body_lines(body) -> Column:
-    """Lines of a body split on '\\n', without the empty remainder after a final one."""
-    b = _body(body)
-    parts = F.split(b, "\n", -1)
-    return F.when(b.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+def _parsed_chunks(data: Column) -> Column:
+    """Usable chunks of data lines, each payload parsed once, in stages.
 
+    Inside lambdas Spark does not share repeated subexpressions, so each stage
+    keeps its results in a struct that the next stage reads.
+    """
+    wrapped = F.transform(
+        data,
+        lambda x: F.struct(
+            x["pos"].alias("pos"),
+            x["payload"].contains(_SENTINEL).alias("has_sentinel"),
+            F.try_parse_json(F.concat(F.lit("["), x["payload"], F.lit("," + _SENTINEL + "]"))).alias("w"),
+        ),
+    )
+    valued = F.transform(
+        wrapped,
+        lambda x: F.struct(
+            x["pos"].alias("pos"),
+            (
+                (F.try_variant_get(x["w"], "$[1]", "string") == F.lit("\u0000"))
+                & F.try_variant_get(x["w"], "$[2]", "variant").isNull()
+                & ~x["has_sentinel"]
+            ).alias("complete"),
+            F.try_variant_get(x["w"], "$[0]", "variant").alias("value"),
+        ),
+    )
+    texts = F.transform(
+        valued,
+        lambda x: F.struct(
+            x["pos"].alias("pos"),
+            F.when(
+                x["complete"] & F.schema_of_variant(x["value"]).startswith("OBJECT"),
+                F.try_variant_get(x["value"], "$.text", "variant"),
+            ).alias("tv"),
+        ),
+    )
+    chunks = F.transform(
+        texts,
+        lambda x: F.struct(
+            x["pos"].alias("pos"),
+            F.when(
+                F.schema_of_variant(x["tv"]) == F.lit("STRING"),
+                F.btrim(F.try_variant_get(x["tv"], "$", "string"), F.lit(WHITE_SPACE)),
+            ).alias("text"),
+        ),
+    )
+    return F.filter(chunks, lambda x: F.coalesce(x["text"] != F.lit(""), F.lit(False)))
 
-def first_long_line(body) -> Column:
-    """1-based number of the first line of 65,536 bytes or more; 0 if none."""
-    return F.array_position(
-        F.transform(body_lines(body), lambda l: F.octet_length(l) >= MAX_LINE_BYTES), True
-    ).cast("int")
 
+def with_reply_lines(df: DataFrame, body_col: str = "body") -> DataFrame:
+    """Add the columns every reply reader needs, each computed once per row.
 
-def scanned_lines(body) -> Column:
-    """array<struct<pos, line>> of the lines read before any oversized line."""
-    lines = body_lines(body)
-    cut = first_long_line(body)
-    kept = F.when(cut == 0, lines).otherwise(F.slice(lines, 1, cut - 1))
-    return F.transform(
+    ``_sse_lines`` (split lines), ``_sse_cut`` (first oversized line, 0 if none),
+    ``_sse_data`` (scanned data lines: pos, payload) and ``sse_chunks``
+    (array<struct<pos int, text string>>, the usable chunks in order).
+    """
+    body = F.col(body_col)
+    parts = F.split(body, "\n", -1)
+    df = df.withColumn(
+        "_sse_lines", F.when(body.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    )
+    df = df.withColumn(
+        "_sse_cut",
+        F.array_position(F.transform("_sse_lines", lambda l: F.octet_length(l) >= MAX_LINE_BYTES), True).cast("int"),
+    )
+    kept = F.when(F.col("_sse_cut") == 0, F.col("_sse_lines")).otherwise(F.slice("_sse_lines", 1, F.col("_sse_cut") - 1))
+    numbered = F.transform(
         kept,
         lambda l, i: F.struct(
             (i + 1).cast("int").alias("pos"),
             F.when(l.endswith("\r"), l.substr(F.lit(1), F.length(l) - 1)).otherwise(l).alias("line"),
         ),
     )
-
-
-def data_lines(body) -> Column:
-    """The scanned lines that start with exactly 'data: '."""
-    return F.filter(scanned_lines(body), lambda x: x["line"].startswith(DATA_PREFIX))
-
-
-def _payload_text(payload: Column) -> Column:
-    """The trimmed ``text`` string of a payload, or NULL if the payload is unusable."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("," + _SENTINEL + "]")))
-    complete = (
-        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit("\u0000"))
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-        & ~payload.contains(_SENTINEL)
-    )
-    value = F.try_variant_get(wrapped, "$[0]", "variant")
-    text_v = F.try_variant_get(value, "$.text", "variant")
-    is_string = F.schema_of_variant(text_v) == F.lit("STRING")
-    is_object = F.schema_of_variant(value).startswith("OBJECT")
-    text = F.btrim(F.try_variant_get(text_v, "$", "string"), F.lit(WHITE_SPACE))
-    return F.when(complete & is_object & is_string, text)
-
-
-def reply_chunks(body) -> Column:
-    """array<struct<pos int, text string>> of the usable chunks, in line order."""
-    parsed = F.transform(
-        data_lines(body),
+    data = F.transform(
+        F.filter(numbered, lambda x: x["line"].startswith(DATA_PREFIX)),
         lambda x: F.struct(
             x["pos"].alias("pos"),
-            _payload_text(F.btrim(x["line"].substr(len(DATA_PREFIX) + 1, MAX_LINE_BYTES), F.lit(WHITE_SPACE))).alias("text"),
+            F.btrim(x["line"].substr(len(DATA_PREFIX) + 1, 1 << 30), F.lit(WHITE_SPACE)).alias("payload"),
         ),
     )
-    chunks = F.filter(parsed, lambda x: F.coalesce(x["text"] != F.lit(""), F.lit(False)))
-    return F.coalesce(chunks, F.array().cast("array<struct<pos:int,text:string>>"))
+    df = df.withColumn("_sse_data", data)
+    chunks = F.coalesce(_parsed_chunks(F.col("_sse_data")), F.array().cast("array<struct<pos:int,text:string>>"))
+    return df.withColumn("sse_chunks", chunks)
+
+
+SSE_WORK_COLUMNS = ["_sse_lines", "_sse_cut", "_sse_data", "sse_chunks"]
 
 
 def answer_of(chunks: Column) -> Column:

@@ -32,6 +32,9 @@ def with_previous(
     non-decreasing in that order. Adds ``<prefix><col>`` for each carried column
     (NULL on a part's first row) and ``_rank``.
     """
+    # One explicit shuffle on (part, bucket); the window and the summary both
+    # read it, so the input is computed once.
+    df = df.repartition(*part, bucket)
     w = Window.partitionBy(*part, bucket).orderBy(*order)
     local = df.withColumn("_rn", F.row_number().over(w))
     for c in carry:
