@@ -10,6 +10,18 @@ from turnwise.plans.common import Inputs, keep, utc_day
 from turnwise.sources import ingest
 
 
+# DuckDB statement of what host_traffic_daily returns, over the raw tables as views.
+HOST_TRAFFIC_DAILY_SQL = """
+WITH h AS (SELECT DISTINCT ON (hook_id) hook_id, received_at, host, path FROM speech_hooks)
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, lower(host) AS host,
+       count(*) FILTER (WHERE path = '/voice') AS calls_started,
+       count(*) FILTER (WHERE path = '/speech-result') AS turns,
+       count(*) FILTER (WHERE path NOT IN ('/voice', '/speech-result')) AS other
+FROM h
+GROUP BY ALL
+"""
+
+
 def ingest_speech_webhooks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode speech-result webhooks into utterances; malformed forms go to quarantine.
 

@@ -9,6 +9,24 @@ from turnwise.functions import text
 from turnwise.operators import answers, timeline
 from turnwise.plans.common import Inputs, utc_day
 
+
+# DuckDB statements of what some jobs return, over the raw tables as views.
+TTS_STATUS_DAILY_SQL = """
+SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, status,
+       count(*) AS renders,
+       count(*) FILTER (WHERE status = 200 AND octet_length(audio) = 0) AS empty_audio
+FROM tts_renders
+GROUP BY ALL
+"""
+
+VOICE_USAGE_SQL = """
+SELECT voice_id, count(*) AS renders,
+       count(*) FILTER (WHERE status = 200 AND octet_length(audio) > 0) AS ok,
+       coalesce(sum(CASE WHEN status = 200 THEN coalesce(octet_length(audio), 0) END), 0) AS audio_bytes
+FROM tts_renders
+GROUP BY voice_id
+"""
+
 DAY_US = 86_400_000_000
 
 

@@ -11,6 +11,29 @@ from turnwise.functions import text
 from turnwise.operators import responses
 from turnwise.plans.common import Inputs, keep
 
+
+# DuckDB statements of what some jobs return, over the raw tables as views.
+REPLAYED_STORE_WRITES_SQL = """
+SELECT cache_key, timezone('UTC', written_at) AS written_at, source_request_id, batch_id, count(*) AS copies
+FROM response_store
+GROUP BY cache_key, audio, written_at, expires_at, source_request_id, batch_id
+HAVING count(*) >= 2
+"""
+
+STORE_KEY_ANOMALIES_SQL = """
+WITH k AS (
+  SELECT cache_key,
+         'airesp:' || lower(trim(CASE WHEN starts_with(cache_key, 'airesp:') THEN cache_key[8:] ELSE cache_key END,
+           chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) ||
+           chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) ||
+           chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) AS canonical_key
+  FROM response_store
+)
+SELECT cache_key, any_value(canonical_key) AS canonical_key, count(*) AS writes
+FROM k WHERE cache_key <> canonical_key
+GROUP BY cache_key
+"""
+
 LIVE_FIRST_DAY = dt.date(2024, 2, 27)
 LIVE_LAST_DAY = dt.date(2024, 3, 31)
 
