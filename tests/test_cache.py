@@ -99,3 +99,20 @@ def test_masked_store_entries(spark, base):
         for r in store_jobs.masked_store_entries(spark, base).collect()
     }
     assert got == want
+
+
+def test_ttl_dedup_hot_key_path_matches(spark, base):
+    """With every key treated as hot, the parallel chain gives the same answer."""
+    from turnwise.operators import dedup
+    from turnwise.plans.common import Inputs
+
+    reqs = Inputs(spark, base).keyed_requests()
+    got = {r["request_id"]: (r["status"], r["source_request_id"]) for r in dedup.dedup_within_ttl(reqs, 24, hot_rows=1).collect()}
+    assert got == brute.ttl_dedup(brute.requests(base), dt.timedelta(hours=24))
+    mixed = {r["request_id"]: (r["status"], r["source_request_id"]) for r in dedup.dedup_within_ttl(reqs, 24, hot_rows=5).collect()}
+    assert mixed == got
+    counts = {r["ttl_hours"]: (r["fills"], r["hits"]) for r in dedup.ttl_fill_counts(reqs, [1, 24], hot_rows=3).collect()}
+    for h in [1, 24]:
+        res = brute.ttl_dedup(brute.requests(base), dt.timedelta(hours=h))
+        fills = sum(1 for s, _ in res.values() if s == "fill")
+        assert counts[h] == (fills, len(res) - fills)

@@ -80,22 +80,54 @@ def _scan_sorted(batches: Iterator[pd.DataFrame], ttl_us: int) -> Iterator[pd.Da
         )
 
 
-def dedup_within_ttl(requests: DataFrame, ttl_hours: float = 24, partitions: int | None = None) -> DataFrame:
+# Keys with at least this many requests take the parallel path (ttl_chain);
+# the rest are scanned per key in one task each.
+HOT_KEY_ROWS = 2_000_000
+
+
+def _split_hot(keyed: DataFrame, hot_rows: int, ttl_us: int) -> tuple[DataFrame, DataFrame, int]:
+    """(cold rows, hot rows, bound on fills per hot key; 0 if there is no hot key)."""
+    from turnwise.session import shared_root
+
+    stats = keyed.groupBy("cache_key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_t").alias("lo"), F.max("_t").alias("hi")
+    )
+    hot = stats.where(F.col("n") >= hot_rows)
+    bound = hot.agg(F.max(F.floor((F.col("hi") - F.col("lo")) / F.lit(ttl_us)) + 2).alias("m")).collect()[0]["m"]
+    if not bound:
+        return keyed, keyed.limit(0), 0
+    shared_root(keyed.sparkSession)
+    hot_keys = hot.select("cache_key")
+    cold = keyed.join(hot_keys, "cache_key", "left_anti")
+    return cold, keyed.join(hot_keys, "cache_key", "left_semi"), int(bound)
+
+
+def dedup_within_ttl(
+    requests: DataFrame, ttl_hours: float = 24, partitions: int | None = None, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Mark each keyed request 'fill' or 'hit' with its covering fill's id.
 
     ``requests`` needs request_id, ts and cache_key (NULL keys are dropped).
-    Returns request_id, cache_key, status, source_request_id.
+    Keys with at least ``hot_rows`` requests are decided by the parallel chain
+    in ``ttl_chain`` so no task holds a hot key's rows; the others by a per-key
+    scan. Returns request_id, cache_key, status, source_request_id.
     """
+    from turnwise.operators import ttl_chain
+
     ttl_us = int(ttl_hours * HOUR_US)
     keyed = requests.where(F.col("cache_key").isNotNull()).select(
         "cache_key", F.unix_micros("ts").alias("_t"), "request_id"
     )
+    cold, hot, bound = _split_hot(keyed, hot_rows, ttl_us)
     n = partitions or keyed.sparkSession.sparkContext.defaultParallelism
-    ordered = keyed.repartition(n, "cache_key").sortWithinPartitions("cache_key", "_t", "request_id")
-    return ordered.mapInPandas(
+    ordered = cold.repartition(n, "cache_key").sortWithinPartitions("cache_key", "_t", "request_id")
+    scanned = ordered.mapInPandas(
         lambda it: _scan_sorted(it, ttl_us),
         "request_id long, cache_key string, status string, source_request_id long",
     )
+    if not bound:
+        return scanned
+    return scanned.unionByName(ttl_chain.dedup_hot_keys(hot, ttl_us, bound))
 
 
 def _count_sorted(batches: Iterator[pd.DataFrame], ttls_us: list[int]) -> Iterator[pd.DataFrame]:
@@ -126,13 +158,32 @@ def _count_sorted(batches: Iterator[pd.DataFrame], ttls_us: list[int]) -> Iterat
     )
 
 
-def ttl_fill_counts(requests: DataFrame, ttl_hours: list[int], partitions: int | None = None) -> DataFrame:
-    """Fills and hits that each time-to-live would give, in one pass over the data."""
+def ttl_fill_counts(
+    requests: DataFrame, ttl_hours: list[int], partitions: int | None = None, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Fills and hits that each time-to-live would give.
+
+    Cold keys are counted for every TTL in one scan; hot keys (at least
+    ``hot_rows`` requests) go through the parallel chain once per TTL.
+    """
+    from turnwise.operators import ttl_chain
+
     ttls_us = [int(h * HOUR_US) for h in ttl_hours]
     keyed = requests.where(F.col("cache_key").isNotNull()).select("cache_key", F.unix_micros("ts").alias("_t"), "request_id")
+    cold, hot, bound = _split_hot(keyed, hot_rows, min(ttls_us))
     n = partitions or keyed.sparkSession.sparkContext.defaultParallelism
-    ordered = keyed.repartition(n, "cache_key").sortWithinPartitions("cache_key", "_t", "request_id")
+    ordered = cold.repartition(n, "cache_key").sortWithinPartitions("cache_key", "_t", "request_id")
     partial = ordered.mapInPandas(lambda it: _count_sorted(it, ttls_us), "ttl_us long, fills long, hits long")
+    if bound:
+        for ttl in ttls_us:
+            decided = ttl_chain.dedup_hot_keys(hot, ttl, bound)
+            partial = partial.unionByName(
+                decided.agg(
+                    F.lit(ttl).cast("long").alias("ttl_us"),
+                    F.count(F.when(F.col("status") == FILL, 1)).alias("fills"),
+                    F.count(F.when(F.col("status") == HIT, 1)).alias("hits"),
+                )
+            )
     return partial.groupBy("ttl_us").agg(F.sum("fills").alias("fills"), F.sum("hits").alias("hits")).select(
         (F.col("ttl_us") / F.lit(HOUR_US)).cast("int").alias("ttl_hours"), "fills", "hits"
     )

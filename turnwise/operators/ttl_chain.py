@@ -1,0 +1,96 @@
+"""Time-to-live deduplication for hot keys, with no key's rows in one task.
+
+Per key, the fills are a chain: the first request, then ``succ`` of each fill,
+where ``succ(r)`` is the first request (by time, then id) at or after
+``r.ts + ttl``. Every request gets its ``succ`` link from a bucketed as-of
+search (windows per (key, time bucket) plus a small per-bucket summary for links
+that leave their bucket). Pointer doubling then composes the links: J(k+1) =
+J(k) o J(k), one join on request id per round, and expands each key's head
+through the composed links, so the work is O(log fills) joins of evenly spread
+ids. A hit's covering fill is the latest fill at or before it, which lies in its
+own ttl-wide bucket or the one before (each holds at most one fill).
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _next_at_or_after(rows: DataFrame, probes: DataFrame, bucket_us: int) -> DataFrame:
+    """For each probe (key, _p, _pt), the first row (key, _t, _id) with _t >= _pt.
+
+    Returns key, _p, _next_id, _next_t (NULL if there is none).
+    """
+    r = rows.select(
+        "cache_key", F.col("_t").alias("_time"), F.lit(0).alias("_kind"), F.col("_id").alias("_rid"),
+        F.lit(None).cast("long").alias("_p"),
+    )
+    p = probes.select(
+        "cache_key", F.col("_pt").alias("_time"), F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_rid"), "_p"
+    )
+    both = r.unionByName(p).withColumn("_b", F.floor(F.col("_time") / F.lit(bucket_us)).cast("long"))
+    # Reverse time order: the nearest row at or after a probe is the last row
+    # seen so far; at equal times rows come first, lowest id last.
+    w = Window.partitionBy("cache_key", "_b").orderBy(
+        F.col("_time").desc(), F.col("_kind").asc(), F.col("_rid").desc()
+    ).rowsBetween(Window.unboundedPreceding, 0)
+    seen = F.last(F.when(F.col("_kind") == 0, F.struct(F.col("_time").alias("t"), F.col("_rid").alias("id"))), ignorenulls=True)
+    local = both.withColumn("_hit", seen.over(w))
+    probes_out = local.where(F.col("_kind") == 1)
+    # First row of the next non-empty bucket, for probes with no row after them in theirs.
+    firsts = both.groupBy("cache_key", "_b").agg(
+        F.min(F.when(F.col("_kind") == 0, F.struct(F.col("_time").alias("t"), F.col("_rid").alias("id")))).alias("_first")
+    )
+    ws = Window.partitionBy("cache_key").orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = firsts.withColumn("_later", F.last("_first", ignorenulls=True).over(ws)).select("cache_key", "_b", "_later")
+    out = probes_out.join(firsts, ["cache_key", "_b"], "left")
+    nxt = F.coalesce(F.col("_hit"), F.col("_later"))
+    return out.select("cache_key", "_p", nxt["id"].alias("_next_id"), nxt["t"].alias("_next_t"))
+
+
+def dedup_hot_keys(keyed: DataFrame, ttl_us: int, max_chain: int) -> DataFrame:
+    """TTL status of every row of ``keyed`` (cache_key, _t, request_id) by pointer doubling.
+
+    ``max_chain`` bounds the number of fills of any key (for example its number
+    of ttl-wide buckets); it sets the number of doubling rounds.
+    Returns request_id, cache_key, status, source_request_id.
+    """
+    rows = keyed.select("cache_key", "_t", F.col("request_id").alias("_id"))
+    probes = rows.select("cache_key", F.col("_id").alias("_p"), (F.col("_t") + F.lit(ttl_us)).alias("_pt"))
+    links = _next_at_or_after(rows, probes, ttl_us).select(F.col("_p").alias("id"), F.col("_next_id").alias("nxt"))
+
+    rounds = max(1, math.ceil(math.log2(max(max_chain, 2))))
+    # Each level is checkpointed (reliably, to the shared checkpoint folder):
+    # it is read twice by the next level, and lineage would double per round.
+    jumps = [links.checkpoint()]
+    for _ in range(rounds):
+        j = jumps[-1]
+        j2 = j.alias("a").join(j.alias("b"), F.col("a.nxt") == F.col("b.id"), "left").select(
+            F.col("a.id").alias("id"), F.col("b.nxt").alias("nxt")
+        )
+        jumps.append(j2.checkpoint())
+
+    heads = rows.groupBy("cache_key").agg(F.min(F.struct("_t", "_id")).alias("h")).select(F.col("h._id").alias("id"))
+    reached = heads.checkpoint()
+    for j in reversed(jumps):
+        step = reached.join(j, "id").where(F.col("nxt").isNotNull()).select(F.col("nxt").alias("id"))
+        reached = reached.unionByName(step).distinct().checkpoint()
+
+    fills = reached.join(rows.withColumnRenamed("_id", "id"), "id").select(
+        "cache_key", F.col("_t").alias("_ft"), F.col("id").alias("_fid")
+    )
+    fb = fills.withColumn("_b", F.floor(F.col("_ft") / F.lit(ttl_us)).cast("long"))
+    fb = fb.withColumn("_b", F.explode(F.array(F.col("_b"), F.col("_b") + 1)))
+    rb = rows.withColumn("_b", F.floor(F.col("_t") / F.lit(ttl_us)).cast("long"))
+    cand = rb.join(fb, ["cache_key", "_b"], "left")
+    at_or_before = (F.col("_ft") < F.col("_t")) | ((F.col("_ft") == F.col("_t")) & (F.col("_fid") <= F.col("_id")))
+    best = cand.groupBy("cache_key", "_id", "_t").agg(F.max(F.when(at_or_before, F.struct("_ft", "_fid"))).alias("f"))
+    return best.select(
+        F.col("_id").alias("request_id"),
+        "cache_key",
+        F.when(F.col("f._fid") == F.col("_id"), F.lit("fill")).otherwise(F.lit("hit")).alias("status"),
+        F.col("f._fid").alias("source_request_id"),
+    )
