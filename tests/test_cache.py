@@ -116,3 +116,21 @@ def test_ttl_dedup_hot_key_path_matches(spark, base):
         res = brute.ttl_dedup(brute.requests(base), dt.timedelta(hours=h))
         fills = sum(1 for s, _ in res.values() if s == "fill")
         assert counts[h] == (fills, len(res) - fills)
+
+
+def test_answer_questions_hot_key_path_matches(spark, base):
+    """With every key treated as hot, parallel read-through answering gives the same outcomes."""
+    from turnwise.operators import answering
+    from turnwise.plans.common import Inputs
+
+    inp = Inputs(spark, base)
+    out = answering.answer_requests(
+        inp.requests(), inp.raw("response_store"), inp.raw("agent_replies"), inp.raw("tts_renders"), hot_rows=1
+    )
+    got = {r["request_id"]: (r["outcome"], r["source_request_id"], r["audio_length"]) for r in out.collect()}
+    want = {k: (v["outcome"], v["source_request_id"], v["audio_length"]) for k, v in brute.answer_questions(base).items()}
+    assert got == want
+    mixed = answering.answer_requests(
+        inp.requests(), inp.raw("response_store"), inp.raw("agent_replies"), inp.raw("tts_renders"), hot_rows=4
+    )
+    assert {r["request_id"]: (r["outcome"], r["source_request_id"], r["audio_length"]) for r in mixed.collect()} == want

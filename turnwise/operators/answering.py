@@ -152,6 +152,33 @@ def _scan(batches: Iterator[pd.DataFrame], ttl_us: int) -> Iterator[pd.DataFrame
         )
 
 
+# Keys with at least this many requests are decided in parallel (answering_chain).
+HOT_KEY_ROWS = 2_000_000
+
+
+def _hot_keys(req_events: DataFrame, store_events: DataFrame, hot_rows: int, ttl_us: int) -> tuple[DataFrame, int]:
+    """Hot keys and a bound on generated writes per hot key (0 if there is none).
+
+    Between two generated writes of a key either a ttl passes or a store write
+    lands, so (time span / ttl) + 2 + the key's store writes bounds them.
+    """
+    from turnwise.session import shared_root
+
+    stats = req_events.groupBy("cache_key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_t").alias("lo"), F.max("_t").alias("hi")
+    ).where(F.col("n") >= hot_rows)
+    writes = store_events.join(stats.select("cache_key"), "cache_key", "left_semi").groupBy("cache_key").agg(
+        F.count(F.lit(1)).alias("w")
+    )
+    bound_row = stats.join(writes, "cache_key", "left").agg(
+        F.max(F.floor((F.col("hi") - F.col("lo")) / F.lit(ttl_us)) + 2 + F.coalesce("w", F.lit(0))).alias("m")
+    ).collect()[0]
+    bound = int(bound_row["m"] or 0)
+    if bound:
+        shared_root(req_events.sparkSession)
+    return stats.select("cache_key"), bound
+
+
 def answer_requests(
     requests: DataFrame,
     store: DataFrame,
@@ -160,6 +187,7 @@ def answer_requests(
     ttl_hours: int = 24,
     partitions: int | None = None,
     replay: DataFrame | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Outcome of every request, read through the store.
 
@@ -167,7 +195,9 @@ def answer_requests(
     questions). Returns request_id, ts, question, cache_key, outcome,
     http_status, source_request_id, audio_length, written (a new store write),
     hit_from_run, hit_written_at, reply_id and render_id (of the replayed answer).
-    ``replay`` may pass a precomputed ``replay_outcomes`` table.
+    ``replay`` may pass a precomputed ``replay_outcomes`` table. Keys with at
+    least ``hot_rows`` requests are decided by ``answering_chain`` in parallel;
+    the others by a per-key scan.
     """
     ttl_us = int(ttl_hours * HOUR_US)
     spark = requests.sparkSession
@@ -200,12 +230,29 @@ def answer_requests(
         F.lit(False).alias("_ok"),
     )
     n = partitions or spark.sparkContext.defaultParallelism
+    hot_keys, bound = _hot_keys(req_events, store_events, hot_rows, ttl_us)
+    if bound:
+        req_cold = req_events.join(hot_keys, "cache_key", "left_anti")
+        store_cold = store_events.join(hot_keys, "cache_key", "left_anti")
+    else:
+        req_cold, store_cold = req_events, store_events
     events = (
-        req_events.unionByName(store_events)
+        req_cold.unionByName(store_cold)
         .repartition(n, "cache_key")
         .sortWithinPartitions("cache_key", "_t", "_kind", "_id")
     )
     scanned = events.mapInPandas(lambda it: _scan(it, ttl_us), _SCAN_SCHEMA)
+    if bound:
+        from turnwise.operators import answering_chain
+
+        hot_req = req_events.join(hot_keys, "cache_key", "left_semi").select(
+            "cache_key", "_t", F.col("_id").alias("request_id"), (F.col("_ok") & (F.col("_len") > 0)).alias("_ok"), "_len"
+        )
+        hot_writes = store_events.join(hot_keys, "cache_key", "left_semi").select(
+            "cache_key", "_t", F.when(F.col("_has_id"), F.col("_id")).alias("source_request_id"), "_exp", "_len"
+        )
+        decided = answering_chain.decide_hot(hot_req, hot_writes, ttl_us, bound)
+        scanned = scanned.unionByName(decided.select(*scanned.columns))
 
     outcome = F.when(F.col("hit"), F.lit(HIT)).otherwise(F.col("q_outcome"))
     keyed_out = with_replay.join(scanned, "request_id").select(

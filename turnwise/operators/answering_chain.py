@@ -1,0 +1,132 @@
+"""Read-through answering for hot keys, with no key's requests in one task.
+
+Between this run's own writes, a request's entry is the later of its latest
+store write S (fixed by the data) and the latest generated write G. So:
+
+- S comes from a bucketed running max over store writes and requests.
+- Requests that would write (replay generates non-empty audio) form the chain
+  of generated writes. After a generated write at request r, the next one is the
+  earliest of: the first writer at or after r.ts + ttl under the same S (G still
+  latest, expired), the first writer after r whose S does not serve it in a later
+  S segment (a newer store write is latest and does not serve), and, when S is
+  as new as r's own write, the next such non-served writer in the same segment.
+- Pointer doubling follows those links from each key's first non-served writer.
+- A second bucketed running max gives each request the latest generated write
+  before it; comparing it with S decides hit or miss.
+
+Every step is a window per (key, time bucket) with small summaries, or a join on
+evenly spread ids, so a hot key is spread over many tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from turnwise.operators import timeline, ttl_chain
+
+SEG = ["_seg_wt", "_seg_has", "_seg_src"]
+
+
+def _bucketed(df: DataFrame, bucket_us: int) -> DataFrame:
+    return df.withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us)).cast("long"))
+
+
+def decide_hot(requests: DataFrame, writes: DataFrame, ttl_us: int, max_chain: int) -> DataFrame:
+    """Scan results for hot keys.
+
+    ``requests``: cache_key, _t, request_id, _ok (would write), _len (its audio length).
+    ``writes``: cache_key, _t (written_at), source_request_id, _exp, _len.
+    Returns request_id, hit, hit_from_run, hit_written_at_us, hit_source_request_id,
+    hit_audio_length, written.
+    """
+    w_ev = writes.select(
+        "cache_key", "_t", F.lit(0).alias("_kind"), F.coalesce("source_request_id", F.lit(0)).alias("_id"),
+        F.struct(
+            F.col("_t").alias("wt"),
+            F.col("source_request_id").isNotNull().alias("has"),
+            F.coalesce("source_request_id", F.lit(0)).alias("srcv"),
+            F.col("_exp").alias("exp"),
+            F.col("_len").alias("len"),
+            F.col("source_request_id").alias("src"),
+        ).alias("_w"),
+        F.lit(None).cast("boolean").alias("_ok"), F.lit(None).cast("int").alias("_rlen"),
+    )
+    r_ev = requests.select(
+        "cache_key", "_t", F.lit(1).alias("_kind"), F.col("request_id").alias("_id"),
+        F.lit(None).cast(w_ev.schema["_w"].dataType).alias("_w"), "_ok", F.col("_len").alias("_rlen"),
+    )
+    ev = _bucketed(w_ev.unionByName(r_ev), ttl_us)
+    ev = timeline.with_running(ev, ["cache_key"], "_b", ["_t", "_kind", "_id"], maxes={"S": "_w"})
+    req = ev.where(F.col("_kind") == 1).select("cache_key", "_t", "_id", "_ok", "_rlen", "S")
+    serving_s = F.coalesce((F.col("S.len") > 0) & (F.col("_t") < F.col("S.exp")), F.lit(False))
+    s_as_new = F.coalesce(
+        (F.col("S.wt") == F.col("_t")) & F.col("S.has") & (F.col("S.srcv") >= F.col("_id")), F.lit(False)
+    )
+    req = req.select(
+        "*",
+        serving_s.alias("_serving_s"),
+        s_as_new.alias("_s_as_new"),
+        F.coalesce(F.col("S.wt"), F.lit(-1)).alias("_seg_wt"),
+        F.coalesce(F.col("S.has"), F.lit(False)).alias("_seg_has"),
+        F.coalesce(F.col("S.srcv"), F.lit(0)).alias("_seg_src"),
+    ).checkpoint()
+
+    ok = req.where("_ok")
+    miss = ok.where(~F.col("_serving_s"))
+    part = ["cache_key", *SEG]
+
+    # Same segment, G still latest: first writer at or after expiry.
+    rows = ok.select(*part, "_t", "_id")
+    probes = ok.where(~F.col("_s_as_new")).select(*part, F.col("_id").alias("_p"), (F.col("_t") + F.lit(ttl_us)).alias("_pt"))
+    a_norm = ttl_chain.next_at_or_after(rows, probes, ttl_us, part).select(
+        F.col("_p").alias("id"), F.struct(F.col("_next_t").alias("t"), F.col("_next_id").alias("id")).alias("a")
+    ).where(F.col("a.id").isNotNull())
+    # Same segment, S as new as the write: next non-served writer.
+    rev = _bucketed(miss.select(*part, "_t", "_id"), ttl_us).withColumn("_nt", -F.col("_t")).withColumn("_nid", -F.col("_id")).withColumn("_nb", -F.col("_b"))
+    nxt_m = timeline.with_previous(rev, part, "_nb", ["_nt", "_nid"], ["_t", "_id"], prefix="_n")
+    a_edge = nxt_m.join(ok.where("_s_as_new").select(F.col("_id")), "_id", "left_semi").select(
+        F.col("_id").alias("id"), F.struct(F.col("_n_t").alias("t"), F.col("_n_id").alias("id")).alias("a")
+    ).where(F.col("a.id").isNotNull())
+    # Later segments: first non-served writer of the nearest later segment that has one.
+    segs = ok.groupBy(*part).agg(F.min(F.when(~F.col("_serving_s"), F.struct("_t", "_id"))).alias("_first_m"))
+    ws = Window.partitionBy("cache_key").orderBy(*[F.col(c).desc() for c in SEG]).rowsBetween(Window.unboundedPreceding, -1)
+    segs = segs.withColumn("_later_m", F.last("_first_m", ignorenulls=True).over(ws)).select(*part, "_later_m")
+    b = ok.select(*part, F.col("_id").alias("id")).join(segs, part).select(
+        "id", F.struct(F.col("_later_m._t").alias("t"), F.col("_later_m._id").alias("id")).alias("b")
+    ).where(F.col("b.id").isNotNull())
+
+    cands = a_norm.select("id", F.col("a").alias("c")).unionByName(a_edge.select("id", F.col("a").alias("c"))).unionByName(
+        b.select("id", F.col("b").alias("c"))
+    )
+    links = cands.groupBy("id").agg(F.min("c").alias("c")).select("id", F.col("c.id").alias("nxt"))
+    heads = miss.groupBy("cache_key").agg(F.min(F.struct("_t", "_id")).alias("h")).select(F.col("h._id").alias("id"))
+    fills = ttl_chain.follow_chains(links, heads, max_chain)
+
+    # Latest generated write strictly before each request.
+    f_ev = req.join(fills.withColumnRenamed("id", "_id"), "_id", "left_semi").select(
+        "cache_key", "_t", "_id", F.lit(2).alias("_kind"),
+        F.struct(F.col("_t").alias("t"), F.col("_id").alias("id"), F.col("_rlen").alias("len")).alias("_g"),
+    )
+    q_ev = req.select("cache_key", "_t", "_id", F.lit(1).alias("_kind"), F.lit(None).cast(f_ev.schema["_g"].dataType).alias("_g"))
+    ev2 = _bucketed(q_ev.unionByName(f_ev), ttl_us)
+    ev2 = timeline.with_running(ev2, ["cache_key"], "_b", ["_t", "_id", "_kind"], maxes={"G": "_g"})
+    g = ev2.where(F.col("_kind") == 1).select("_id", "G")
+    out = req.join(g, "_id").join(fills.withColumnRenamed("id", "_id").withColumn("_written", F.lit(True)), "_id", "left")
+
+    s_wins = F.col("S").isNotNull() & (
+        F.col("G").isNull()
+        | (F.col("S.wt") > F.col("G.t"))
+        | ((F.col("S.wt") == F.col("G.t")) & F.col("S.has") & (F.col("S.srcv") >= F.col("G.id")))
+    )
+    g_serves = F.col("G").isNotNull() & (F.col("_t") < F.col("G.t") + F.lit(ttl_us))
+    hit = F.when(s_wins, F.col("_serving_s")).otherwise(g_serves)
+    return out.select(
+        F.col("_id").alias("request_id"),
+        hit.alias("hit"),
+        F.when(hit, ~s_wins).alias("hit_from_run"),
+        F.when(hit, F.when(s_wins, F.col("S.wt")).otherwise(F.col("G.t"))).alias("hit_written_at_us"),
+        F.when(hit, F.when(s_wins, F.col("S.src")).otherwise(F.col("G.id"))).alias("hit_source_request_id"),
+        F.when(hit, F.when(s_wins, F.col("S.len")).otherwise(F.col("G.len"))).cast("int").alias("hit_audio_length"),
+        F.coalesce(F.col("_written"), F.lit(False)).alias("written"),
+    )

@@ -19,36 +19,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _next_at_or_after(rows: DataFrame, probes: DataFrame, bucket_us: int) -> DataFrame:
-    """For each probe (key, _p, _pt), the first row (key, _t, _id) with _t >= _pt.
+def next_at_or_after(rows: DataFrame, probes: DataFrame, bucket_us: int, part: list[str] | None = None) -> DataFrame:
+    """For each probe (part, _p, _pt), the first row (part, _t, _id) with _t >= _pt.
 
-    Returns key, _p, _next_id, _next_t (NULL if there is none).
+    ``part`` defaults to the key. Returns part, _p, _next_id, _next_t (NULL if
+    there is none).
     """
+    part = part or ["cache_key"]
     r = rows.select(
-        "cache_key", F.col("_t").alias("_time"), F.lit(0).alias("_kind"), F.col("_id").alias("_rid"),
+        *part, F.col("_t").alias("_time"), F.lit(0).alias("_kind"), F.col("_id").alias("_rid"),
         F.lit(None).cast("long").alias("_p"),
     )
     p = probes.select(
-        "cache_key", F.col("_pt").alias("_time"), F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_rid"), "_p"
+        *part, F.col("_pt").alias("_time"), F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_rid"), "_p"
     )
     both = r.unionByName(p).withColumn("_b", F.floor(F.col("_time") / F.lit(bucket_us)).cast("long"))
     # Reverse time order: the nearest row at or after a probe is the last row
     # seen so far; at equal times rows come first, lowest id last.
-    w = Window.partitionBy("cache_key", "_b").orderBy(
+    w = Window.partitionBy(*part, "_b").orderBy(
         F.col("_time").desc(), F.col("_kind").asc(), F.col("_rid").desc()
     ).rowsBetween(Window.unboundedPreceding, 0)
     seen = F.last(F.when(F.col("_kind") == 0, F.struct(F.col("_time").alias("t"), F.col("_rid").alias("id"))), ignorenulls=True)
     local = both.withColumn("_hit", seen.over(w))
     probes_out = local.where(F.col("_kind") == 1)
     # First row of the next non-empty bucket, for probes with no row after them in theirs.
-    firsts = both.groupBy("cache_key", "_b").agg(
+    firsts = both.groupBy(*part, "_b").agg(
         F.min(F.when(F.col("_kind") == 0, F.struct(F.col("_time").alias("t"), F.col("_rid").alias("id")))).alias("_first")
     )
-    ws = Window.partitionBy("cache_key").orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    firsts = firsts.withColumn("_later", F.last("_first", ignorenulls=True).over(ws)).select("cache_key", "_b", "_later")
-    out = probes_out.join(firsts, ["cache_key", "_b"], "left")
+    ws = Window.partitionBy(*part).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = firsts.withColumn("_later", F.last("_first", ignorenulls=True).over(ws)).select(*part, "_b", "_later")
+    out = probes_out.join(firsts, [*part, "_b"], "left")
     nxt = F.coalesce(F.col("_hit"), F.col("_later"))
-    return out.select("cache_key", "_p", nxt["id"].alias("_next_id"), nxt["t"].alias("_next_t"))
+    return out.select(*part, "_p", nxt["id"].alias("_next_id"), nxt["t"].alias("_next_t"))
 
 
 def dedup_hot_keys(keyed: DataFrame, ttl_us: int, max_chain: int) -> DataFrame:
@@ -60,11 +62,20 @@ def dedup_hot_keys(keyed: DataFrame, ttl_us: int, max_chain: int) -> DataFrame:
     """
     rows = keyed.select("cache_key", "_t", F.col("request_id").alias("_id"))
     probes = rows.select("cache_key", F.col("_id").alias("_p"), (F.col("_t") + F.lit(ttl_us)).alias("_pt"))
-    links = _next_at_or_after(rows, probes, ttl_us).select(F.col("_p").alias("id"), F.col("_next_id").alias("nxt"))
+    links = next_at_or_after(rows, probes, ttl_us).select(F.col("_p").alias("id"), F.col("_next_id").alias("nxt"))
+    fill_ids = follow_chains(links, rows.groupBy("cache_key").agg(F.min(F.struct("_t", "_id")).alias("h")).select(
+        F.col("h._id").alias("id")), max_chain)
+    return _cover(rows, fill_ids, ttl_us)
 
+
+def follow_chains(links: DataFrame, heads: DataFrame, max_chain: int) -> DataFrame:
+    """Ids reached from ``heads`` (id) by following ``links`` (id -> nxt) up to ``max_chain`` steps.
+
+    Pointer doubling: level k maps an id to the id 2^k links ahead. Each level is
+    checkpointed (reliably, to the shared checkpoint folder), since the next
+    level reads it twice and lineage would double each round.
+    """
     rounds = max(1, math.ceil(math.log2(max(max_chain, 2))))
-    # Each level is checkpointed (reliably, to the shared checkpoint folder):
-    # it is read twice by the next level, and lineage would double per round.
     jumps = [links.checkpoint()]
     for _ in range(rounds):
         j = jumps[-1]
@@ -73,12 +84,15 @@ def dedup_hot_keys(keyed: DataFrame, ttl_us: int, max_chain: int) -> DataFrame:
         )
         jumps.append(j2.checkpoint())
 
-    heads = rows.groupBy("cache_key").agg(F.min(F.struct("_t", "_id")).alias("h")).select(F.col("h._id").alias("id"))
     reached = heads.checkpoint()
     for j in reversed(jumps):
         step = reached.join(j, "id").where(F.col("nxt").isNotNull()).select(F.col("nxt").alias("id"))
         reached = reached.unionByName(step).distinct().checkpoint()
+    return reached
+
 
+def _cover(rows: DataFrame, reached: DataFrame, ttl_us: int) -> DataFrame:
+    """Status of each row given the fill ids: the latest fill at or before it covers it."""
     fills = reached.join(rows.withColumnRenamed("_id", "id"), "id").select(
         "cache_key", F.col("_t").alias("_ft"), F.col("id").alias("_fid")
     )
