@@ -134,3 +134,31 @@ def test_answer_questions_hot_key_path_matches(spark, base):
         inp.requests(), inp.raw("response_store"), inp.raw("agent_replies"), inp.raw("tts_renders"), hot_rows=4
     )
     assert {r["request_id"]: (r["outcome"], r["source_request_id"], r["audio_length"]) for r in mixed.collect()} == want
+
+
+def test_masked_writes_small_rows(spark):
+    """Hand-built store rows: masking, a tie, and an expiry out of write order."""
+    from turnwise.operators import responses
+
+    t = lambda h: dt.datetime(2024, 3, 1) + dt.timedelta(hours=h)
+    rows = [
+        # key a: good at 0 (24 h), empty at 5 hides it; empty at 30 hides nothing.
+        ("a", b"x", t(0), t(24), 1, 1),
+        ("a", b"", t(5), t(29), 2, 1),
+        ("a", b"", t(30), t(54), 3, 1),
+        # key b: good at 0 valid 100 h, good at 10 valid 1 h, empty at 20: the older one is still valid.
+        ("b", b"x", t(0), t(100), 4, 1),
+        ("b", b"y", t(10), t(11), 5, 1),
+        ("b", b"", t(20), t(44), 6, 1),
+        # key c: empty and good at the same time and id: the good one is not earlier.
+        ("c", b"", t(0), t(24), 7, 1),
+        ("c", b"z", t(0), t(24), 7, 1),
+        # key d: good write with no id is earlier than an empty one at the same time with an id.
+        ("d", b"z", t(0), t(24), None, 1),
+        ("d", b"", t(0), t(24), 8, 1),
+    ]
+    df = spark.createDataFrame(
+        rows, "cache_key string, audio binary, written_at timestamp, expires_at timestamp, source_request_id long, batch_id long"
+    )
+    got = {(r["cache_key"], r["written_at"]): r["hidden_written_at"] for r in responses.masked_writes(df).collect()}
+    assert got == {("a", t(5)): t(0), ("b", t(20)): t(0), ("d", t(0)): t(0)}

@@ -186,21 +186,53 @@ def append_batch(history_dir: str, writes: DataFrame) -> None:
     )
 
 
-def masked_writes(history: DataFrame) -> DataFrame:
+def masked_writes(history: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Empty writes that hide an older write that would still be serving.
 
     For each distinct empty write e, the latest earlier (by write order)
-    non-empty write g of its key with e.written_at < g.expires_at. Found by
-    joining e to g's validity span cut into days, like ``lookup``.
+    non-empty write g of its key with e.written_at < g.expires_at.
+
+    A bucketed running max over each key's writes gives, at e, the latest
+    earlier non-empty write g* and the largest expiry of all earlier non-empty
+    writes. If g* is still valid it is the answer; if no earlier expiry reaches
+    e, there is none. Only the rare rest (g* expired while an older write is
+    still valid, possible only when expiries are not in write order) is solved
+    by joining e to the spans of valid writes cut into days.
     """
     rows = history.select(
         "cache_key", "written_at", "expires_at", "source_request_id", "batch_id",
-        F.octet_length("audio").alias("_len"),
+        (F.octet_length("audio") > 0).alias("_good"),
     ).distinct()
-    empty = rows.where(F.col("_len") == 0).withColumn("_day", F.floor(F.unix_seconds("written_at") / DAY_SECONDS).cast("long"))
-    good = _explode_days(
-        rows.where((F.col("_len") > 0) & (F.col("written_at") < F.col("expires_at"))), "written_at", "expires_at"
-    ).select(
+    src = F.col("source_request_id")
+    rows = rows.withColumns(
+        {
+            "_wt": F.unix_micros("written_at"),
+            "_has": src.isNotNull(),
+            "_sv": F.coalesce(src, F.lit(0)),
+            "_b": timeline.time_bucket("written_at", bucket_seconds),
+        }
+    )
+    # Equal write order: empty rows sort first, so a tied good row is not "earlier".
+    order = ["_wt", "_has", "_sv", "_good"]
+    g_struct = F.when(F.col("_good"), F.struct("_wt", "_has", "_sv", F.unix_micros("expires_at").alias("exp"), "written_at"))
+    rows = rows.withColumns({"_g": g_struct, "_gexp": F.when(F.col("_good"), F.unix_micros("expires_at"))})
+    scanned = timeline.with_running(rows, ["cache_key"], "_b", order, maxes={"_last_good": "_g", "_max_exp": "_gexp"})
+    empty = scanned.where(~F.col("_good"))
+    found = empty.where(F.col("_last_good.exp") > F.col("_wt")).select(
+        "cache_key", "written_at", "source_request_id", "batch_id",
+        F.col("_last_good.written_at").alias("hidden_written_at"),
+    )
+    rest = empty.where(
+        ~F.coalesce(F.col("_last_good.exp") > F.col("_wt"), F.lit(False))
+        & F.coalesce(F.col("_max_exp") > F.col("_wt"), F.lit(False))
+    ).select("cache_key", "written_at", "source_request_id", "batch_id")
+    return found.unionByName(_masked_by_join(rest, rows.where("_good")))
+
+
+def _masked_by_join(empty: DataFrame, good: DataFrame) -> DataFrame:
+    """Exact search for the rare empty writes whose latest earlier good write has expired."""
+    empty = empty.withColumn("_day", F.floor(F.unix_seconds("written_at") / DAY_SECONDS).cast("long"))
+    good = _explode_days(good.where(F.col("written_at") < F.col("expires_at")), "written_at", "expires_at").select(
         F.col("cache_key").alias("_k"), "_day", F.col("written_at").alias("g_written_at"),
         F.col("source_request_id").alias("g_src"), F.col("expires_at").alias("g_expires_at"),
     )
