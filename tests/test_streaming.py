@@ -165,3 +165,22 @@ def test_answer_questions_stream(spark, base, folder):
     touched = {want[k][2] for k in missing if want[k][2] is not None}
     assert all(got[k] == want[k] for k in got if want[k][2] not in touched)
     assert len(got) > 0
+
+
+def test_late_row_quarantine(spark, base, folder):
+    chunks = 4
+    src = stage(spark, base, "speech_hooks", f"{folder}/src", chunks)
+    quarantined = jobs.late_row_quarantine(spark, src, f"{folder}/out", max_files=1).collect()
+    got = {r["hook_id"] for r in quarantined}
+    rows = read_table(spark, base, "speech_hooks").toPandas()
+    size = -(-len(rows) // chunks)
+    want, top = set(), None
+    for i in range(chunks):
+        part = rows.iloc[i * size:(i + 1) * size]
+        if top is not None:
+            want |= set(part.loc[part["received_at"] < top - LATE, "hook_id"])
+        m = part["received_at"].max()
+        top = m if top is None else max(top, m)
+    assert got == want
+    accepted = spark.read.parquet(f"{folder}/out/accepted").count()
+    assert accepted + len(quarantined) == len(rows)
