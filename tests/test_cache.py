@@ -162,3 +162,35 @@ def test_masked_writes_small_rows(spark):
     )
     got = {(r["cache_key"], r["written_at"]): r["hidden_written_at"] for r in responses.masked_writes(df).collect()}
     assert got == {("a", t(5)): t(0), ("b", t(20)): t(0), ("d", t(0)): t(0)}
+
+
+def test_upsert_response_store(spark, base):
+    ans = brute.answer_questions(base)
+    by = brute.store_by_key(base)
+    for k, v in ans.items():
+        if v["outcome"] == "generated" and v["audio_length"]:
+            by[v["cache_key"]].append(
+                dict(written_at=v["ts"], source_request_id=k, audio=b"x" * v["audio_length"], batch_id=20240401)
+            )
+    want = {}
+    for key, ws in by.items():
+        w = max(ws, key=brute.write_order)
+        want[key] = (w["source_request_id"], len(w["audio"]))
+    got = {r["cache_key"]: (r["source_request_id"], r["audio_length"]) for r in answer_jobs.upsert_response_store(spark, base).collect()}
+    assert got == want
+
+
+def test_append_batch_twice_changes_nothing(spark, tmp_path):
+    from turnwise.operators import responses
+
+    t = dt.datetime(2024, 3, 1)
+    schema = "cache_key string, audio binary, written_at timestamp, expires_at timestamp, source_request_id long, batch_id long"
+    other = spark.createDataFrame([("k", b"a", t, t + dt.timedelta(days=1), 1, 1)], schema)
+    batch = spark.createDataFrame([("k", b"b", t + dt.timedelta(hours=1), t + dt.timedelta(days=1), 2, 2)], schema)
+    path = str(tmp_path / "history")
+    responses.append_batch(path, other)
+    responses.append_batch(path, batch)
+    first = sorted(map(tuple, spark.read.parquet(path).collect()))
+    responses.append_batch(path, batch)
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == first
+    assert len(first) == 2
