@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from turnwise.operators import routing
 from turnwise.plans.common import Inputs, keep, utc_day
+from turnwise.session import path_exists, run_dir
 from turnwise.sources import ingest
 
 
@@ -29,12 +30,18 @@ def ingest_speech_webhooks(spark: SparkSession, base_dir: str) -> DataFrame:
     telling them apart.
     """
     utt = Inputs(spark, base_dir).utterances()
-    kept = keep(
-        spark,
-        "ingest_speech_webhooks",
-        {"utterances": utt.where(F.col("error").isNull()), "quarantine": utt.where(F.col("error").isNotNull())},
-    )
-    return kept["utterances"].unionByName(kept["quarantine"])
+    # One pass writes both tables: folders table=utterances and table=quarantine.
+    folder = run_dir(spark, "ingest_speech_webhooks")
+    tagged = utt.withColumn("table", F.when(F.col("error").isNull(), F.lit("utterances")).otherwise(F.lit("quarantine")))
+    tagged.write.partitionBy("table").parquet(folder)
+    schema = utt.schema
+    parts = [
+        spark.read.schema(schema).parquet(f"{folder}/table={t}")
+        if path_exists(spark, f"{folder}/table={t}")
+        else spark.createDataFrame([], schema)
+        for t in ("utterances", "quarantine")
+    ]
+    return parts[0].unionByName(parts[1])
 
 
 def ingest_audio_fetches(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -201,9 +201,9 @@ def request_counts_hourly(
 
 def _progress_max(spark: SparkSession, folder: str, before_epoch: int):
     """Largest event time (µs) recorded by micro-batches before ``before_epoch``, or None."""
-    from turnwise.streaming.sources import hadoop_exists
+    from turnwise.session import path_exists
 
-    if not hadoop_exists(spark, folder):
+    if not path_exists(spark, folder):
         return None
     rows = (
         spark.read.parquet(folder)
@@ -293,7 +293,7 @@ def answer_questions(
     """
     configure_session(spark)
     from turnwise.functions import text as textf
-    from turnwise.streaming.sources import hadoop_exists
+    from turnwise.session import path_exists
 
     hooks = table_stream(spark, source, "speech_hooks", max_files).where(F.col("path") == ingest.SPEECH_PATH)
     write_once(answering.replay_outcomes(replies, renders), f"{out}/replay")
@@ -309,7 +309,7 @@ def answer_questions(
         write_once(batch.where("_late").drop("_late"), f"{out}/late/epoch={epoch}")
         fresh = batch.where(~F.col("_late")).drop("_late")
         waiting = f"{out}/pending/epoch={epoch - 1}"
-        if epoch > 0 and hadoop_exists(spark, waiting):
+        if epoch > 0 and path_exists(spark, waiting):
             fresh = fresh.unionByName(spark.read.schema(fresh.schema).parquet(waiting))
         rows = fresh.dropDuplicates(["hook_id"])
         batch_max = batch.agg(F.max(t).alias("m")).collect()[0]["m"]
@@ -338,7 +338,7 @@ def answer_questions(
             textf.store_key(F.col("text")).alias("cache_key"),
         )
         history = store
-        if hadoop_exists(spark, f"{out}/store_batches"):
+        if path_exists(spark, f"{out}/store_batches"):
             earlier = spark.read.parquet(f"{out}/store_batches").where(F.col("batch_id") < epoch)
             history = history.unionByName(earlier.select(*store.columns))
         answered = answering.answer_requests(requests, history, replies, renders, ttl_hours, replay=replay)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from turnwise.session import path_exists
 from turnwise.sources.tables import SCHEMAS
 
 DEFAULT_LATENESS = "3 days"
@@ -29,13 +30,6 @@ def to_parquet(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
     return writer.start(path)
 
 
-def hadoop_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the cluster's file system."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a micro-batch's table unless a complete copy is already there.
 
@@ -44,7 +38,7 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     replaced.
     """
     spark = df.sparkSession
-    if hadoop_exists(spark, f"{path}/_SUCCESS"):
+    if path_exists(spark, f"{path}/_SUCCESS"):
         return
     writer = df.write.mode("overwrite")
     if partition_by:
