@@ -143,3 +143,31 @@ def upsert_response_store(spark: SparkSession, base_dir: str, batch_id: int = NE
     view = responses.current_view(history)
     view.write.parquet(f"{folder}/current")
     return spark.read.parquet(f"{folder}/current").select(*responses.VIEW_COLUMNS)
+
+
+def call_outcomes(spark: SparkSession, base_dir: str, gap_seconds: int = 300, max_wait_seconds: int = 300) -> DataFrame:
+    """Per call: questions asked, and how many the store answered, were generated or failed.
+
+    Calls come from sessionizing turns (``gap_seconds``); each played question is
+    linked to the first fetch of its audio URL (``operators.linking``) and takes
+    that fetch's read-through outcome. Questions whose audio was never fetched
+    count as ``unfetched``.
+
+    Columns: caller, call_no, questions, hits, generated, failed, unfetched.
+    """
+    from turnwise.operators import calls, linking
+
+    inp = Inputs(spark, base_dir)
+    turns = inp.turns()
+    numbered = calls.sessionize_calls(turns.select("request_id", "ts", "caller", "action", "text"), gap_seconds)
+    links = linking.link_turns_to_fetches(turns, inp.requests(), inp.raw("audio_fetches"), max_wait_seconds)
+    outcomes = _answer(inp).select(F.col("request_id").alias("fetch_id"), "outcome")
+    played = links.join(outcomes, "fetch_id", "left").select(F.col("turn_id").alias("request_id"), "fetch_id", "outcome")
+    per_turn = numbered.join(played, "request_id")
+    return per_turn.groupBy("caller", "call_no").agg(
+        F.count(F.lit(1)).alias("questions"),
+        F.count(F.when(F.col("outcome") == answering.HIT, 1)).alias("hits"),
+        F.count(F.when(F.col("outcome") == answering.GENERATED, 1)).alias("generated"),
+        F.count(F.when(F.col("outcome").isin(FAILED), 1)).alias("failed"),
+        F.count(F.when(F.col("fetch_id").isNull(), 1)).alias("unfetched"),
+    )

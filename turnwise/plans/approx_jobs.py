@@ -76,43 +76,15 @@ def approx_generation_latency_quantiles(spark: SparkSession, base_dir: str) -> D
 def turn_to_audio_latency(spark: SparkSession, base_dir: str, max_wait_seconds: int = 300) -> DataFrame:
     """Daily latency from a played speech turn to the fetch of its answer audio.
 
-    A turn that gets an audio URL is matched to the first fetch of the same
-    question on the same host (case-insensitive) at or after the turn, within
-    ``max_wait_seconds``. Turns and fetches are grouped by (host, question, time
-    bucket); each bucket also holds the next bucket's fetches, and a reverse
-    running ``last`` finds the nearest later fetch without pairing rows.
-
+    Turns are linked to fetches by ``operators.linking.link_turns_to_fetches``.
     Columns: day, turns, matched, p50, p90, p99 (seconds; NULL if nothing matched).
     """
-    from pyspark.sql.window import Window
-
-    from turnwise.operators import routing
+    from turnwise.operators import linking
 
     inp = Inputs(spark, base_dir)
-    played = inp.turns().where((F.col("action") == routing.ANSWER) & (F.col("text") != "")).select(
-        F.lower("host").alias("_h"), F.col("text").alias("_q"), F.unix_micros("ts").alias("_t"),
-        F.lit(1).alias("_turn"),
-    )
-    width = max_wait_seconds * 1_000_000
-    req = inp.requests().where(F.col("error").isNull()).select("request_id", "question")
-    hosts = inp.raw("audio_fetches").select(F.col("fetch_id").alias("request_id"), "host", "fetched_at").dropDuplicates(["request_id"])
-    fetches = req.join(hosts, "request_id").select(
-        F.lower("host").alias("_h"), F.col("question").alias("_q"), F.unix_micros("fetched_at").alias("_t"),
-        F.lit(0).alias("_turn"),
-    )
-    played = played.withColumn("_b", F.floor(F.col("_t") / F.lit(width)).cast("long"))
-    fetches = fetches.withColumn("_b0", F.floor(F.col("_t") / F.lit(width)).cast("long")).select(
-        "_h", "_q", "_t", "_turn", F.explode(F.array(F.col("_b0"), F.col("_b0") - 1)).alias("_b")
-    )
-    rows = played.unionByName(fetches)
-    w = Window.partitionBy("_h", "_q", "_b").orderBy(F.col("_t").desc(), F.col("_turn").asc()).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    nxt = F.last(F.when(F.col("_turn") == 0, F.col("_t")), ignorenulls=True).over(w)
-    matched = rows.withColumn("_f", nxt).where(F.col("_turn") == 1)
-    lat = F.when((F.col("_f") - F.col("_t")) <= width, (F.col("_f") - F.col("_t")) / F.lit(1_000_000.0))
-    per_turn = matched.select(F.to_date(F.timestamp_micros("_t")).alias("day"), lat.alias("latency"))
-    q = F.percentile_approx("latency", QUANTILES, PERCENTILE_ACCURACY)
+    links = linking.link_turns_to_fetches(inp.turns(), inp.requests(), inp.raw("audio_fetches"), max_wait_seconds)
+    per_turn = links.select(F.to_date("turn_ts").alias("day"), "latency_seconds")
+    q = F.percentile_approx("latency_seconds", QUANTILES, PERCENTILE_ACCURACY)
     return per_turn.groupBy("day").agg(
-        F.count(F.lit(1)).alias("turns"), F.count("latency").alias("matched"), q.alias("q")
+        F.count(F.lit(1)).alias("turns"), F.count("latency_seconds").alias("matched"), q.alias("q")
     ).select("day", "turns", "matched", *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])

@@ -94,9 +94,14 @@ def prewarm_candidates(
     spark: SparkSession, base_dir: str, as_of: dt.datetime = PREWARM_AS_OF, min_requests: int = PREWARM_MIN_REQUESTS
 ) -> DataFrame:
     """Keys requested at least ``min_requests`` times in the week before ``as_of`` with no live entry."""
+    from turnwise.sources import ingest
+
     inp = Inputs(spark, base_dir)
     t = _ts_lit(as_of)
-    recent = inp.keyed_requests().where((F.col("ts") >= t - F.expr("INTERVAL 7 DAYS")) & (F.col("ts") < t))
+    # Copies share fetched_at, so the week can be cut before deduplication and
+    # the range reaches the Parquet scan.
+    week = (F.col("fetched_at") >= t - F.expr("INTERVAL 7 DAYS")) & (F.col("fetched_at") < t)
+    recent = ingest.ingest_audio_requests(inp.raw("audio_fetches").where(week)).where(F.col("cache_key").isNotNull())
     popular = recent.groupBy("cache_key").agg(F.count(F.lit(1)).alias("requests_7d")).where(
         F.col("requests_7d") >= min_requests
     )

@@ -26,6 +26,9 @@ DEFAULT_CONF = {
 OUTPUT_CONF = "spark.turnwise.output.dir"
 
 
+_SHIPPED: set[str] = set()
+
+
 def configure_session(spark: SparkSession) -> SparkSession:
     """Apply the settings every job needs; returns the same session."""
     for key, value in REQUIRED_CONF.items():
@@ -33,9 +36,36 @@ def configure_session(spark: SparkSession) -> SparkSession:
     for key, value in DEFAULT_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    _ship_package_locally(spark)
     return spark
 
 
+def _ship_package_locally(spark: SparkSession) -> None:
+    """In local mode, make this package importable by Python workers.
+
+    Python steps (per-key scans, user functions) run in worker processes that
+    import this package. On a cluster it is installed on the executors or passed
+    with ``--py-files``; in local mode it is zipped once per application and
+    added with ``addPyFile``, so workers find it whatever their working folder.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="turnwise-pyfiles-"), "turnwise.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
+
+
 def shared_root(spark: SparkSession) -> str:
     """Folder for written tables and stream checkpoints.
 
