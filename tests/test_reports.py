@@ -263,3 +263,42 @@ def test_approx_reports(spark, base):
     for q, name in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
         ranks = [i + 1 for i, v in enumerate(durations) if v == got[name]]
         assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
+
+
+def brute_links(base, wait=dt.timedelta(seconds=300)):
+    reqs = {r["request_id"]: r for r in brute.requests(base)}
+    fetches = brute.distinct_by(brute.rows(base, "audio_fetches"), "fetch_id")
+    by = defaultdict(list)
+    for f in fetches:
+        q = reqs[f["fetch_id"]]
+        if q["error"] is None:
+            by[(f["host"].lower(), q["question"])].append((f["fetched_at"], f["fetch_id"]))
+    links = {}
+    for t in brute.turns(base):
+        if t["action"] != "answer" or not t["text"]:
+            continue
+        host = (t["host"] or "").lower() if t["host"] is not None else None
+        cands = [c for c in by.get((host, t["text"]), []) if t["ts"] <= c[0] <= t["ts"] + wait]
+        links[t["request_id"]] = min(cands)[1] if cands else None
+    return links
+
+
+def test_call_outcomes(spark, base):
+    links = brute_links(base)
+    ans = brute.answer_questions(base)
+    s = brute.sessionize(base, GAP)
+    want = defaultdict(lambda: [0, 0, 0, 0, 0])
+    failed = {"missing_question", "ai_error", "empty_answer", "tts_error"}
+    for rid, fid in links.items():
+        caller, call = s[rid][0], s[rid][1]
+        w = want[(caller, call)]
+        w[0] += 1
+        if fid is None:
+            w[4] += 1
+            continue
+        o = ans[fid]["outcome"]
+        w[1] += o == "hit"
+        w[2] += o == "generated"
+        w[3] += o in failed
+    got = {(r["caller"], r["call_no"]): [r["questions"], r["hits"], r["generated"], r["failed"], r["unfetched"]] for r in answer_jobs.call_outcomes(spark, base).collect()}
+    assert got == dict(want)
