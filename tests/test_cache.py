@@ -194,3 +194,27 @@ def test_append_batch_twice_changes_nothing(spark, tmp_path):
     responses.append_batch(path, batch)
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == first
     assert len(first) == 2
+
+
+def test_lookup_small_rows_far_expiry(spark):
+    """Hand-built rows: hours 0..25 around a write at hour 1, an empty write hiding it, a far-off expiry."""
+    from turnwise.operators import responses
+
+    t = lambda h: dt.datetime(2024, 3, 1) + dt.timedelta(hours=h)
+    store = spark.createDataFrame(
+        [
+            ("k", b"a", t(1), t(25), 7, 1),
+            ("m", b"a", t(0), t(10), 1, 1),
+            ("m", b"", t(1), t(25), 2, 1),
+            ("far", b"a", t(0), dt.datetime(2900, 1, 1), None, 1),
+        ],
+        "cache_key string, audio binary, written_at timestamp, expires_at timestamp, source_request_id long, batch_id long",
+    )
+    reqs = spark.createDataFrame(
+        [(1, t(0), "k"), (2, t(1), "k"), (3, t(24), "k"), (4, t(25), "k"), (5, t(2), "m"), (6, t(0.5), "m"),
+         (7, t(500), "far"), (8, t(-1), "far")],
+        "request_id long, ts timestamp, cache_key string",
+    )
+    got = {r["request_id"]: (r["hit"], r["hit_source_request_id"]) for r in responses.lookup(reqs, store).collect()}
+    assert got == {1: (False, None), 2: (True, 7), 3: (True, 7), 4: (False, None), 5: (False, None),
+                   6: (True, 1), 7: (True, None), 8: (False, None)}

@@ -112,11 +112,23 @@ def serving_spans(history: DataFrame) -> DataFrame:
     ).where(F.col("start") < F.col("end"))
 
 
-def _explode_days(spans: DataFrame, start: str, end: str) -> DataFrame:
-    """One row per UTC day that a span [start, end) overlaps, in column ``_day``."""
-    first = F.floor(F.unix_seconds(F.col(start)) / DAY_SECONDS)
-    last = F.floor((F.unix_micros(F.col(end)) - 1) / F.lit(DAY_SECONDS * 1_000_000))
-    return spans.withColumn("_day", F.explode(F.sequence(first.cast("long"), last.cast("long"))))
+def _explode_days(spans: DataFrame, start: str, end: str, lo: Column | None = None, hi: Column | None = None) -> DataFrame:
+    """One row per UTC day that a span [start, end) overlaps, in column ``_day``.
+
+    ``lo`` and ``hi`` (epoch microseconds) clip spans to the times that are
+    probed, so a far-off expiry does not multiply rows.
+    """
+    s = F.unix_micros(F.col(start))
+    e = F.unix_micros(F.col(end)) - 1
+    if lo is not None:
+        s = F.greatest(s, lo)
+    if hi is not None:
+        e = F.least(e, hi)
+    day_us = F.lit(DAY_SECONDS * 1_000_000)
+    clipped = spans.where(s <= e)
+    return clipped.withColumn(
+        "_day", F.explode(F.sequence(F.floor(s / day_us).cast("long"), F.floor(e / day_us).cast("long")))
+    )
 
 
 def lookup(requests: DataFrame, history: DataFrame) -> DataFrame:
@@ -130,7 +142,10 @@ def lookup(requests: DataFrame, history: DataFrame) -> DataFrame:
     can broadcast when the span side is small or shuffle with skew splitting
     when it is not, and that spreads a hot key over its days.
     """
-    spans = _explode_days(serving_spans(history), "start", "end").select(
+    # Spans only matter where requests are; clip them to the requests' time range.
+    lo = requests.select(F.min(F.unix_micros("ts"))).scalar()
+    hi = requests.select(F.max(F.unix_micros("ts"))).scalar()
+    spans = _explode_days(serving_spans(history), "start", "end", lo, hi).select(
         F.col("cache_key").alias("_k"),
         "_day",
         "start",
@@ -232,7 +247,9 @@ def masked_writes(history: DataFrame, bucket_seconds: int = DAY_SECONDS) -> Data
 def _masked_by_join(empty: DataFrame, good: DataFrame) -> DataFrame:
     """Exact search for the rare empty writes whose latest earlier good write has expired."""
     empty = empty.withColumn("_day", F.floor(F.unix_seconds("written_at") / DAY_SECONDS).cast("long"))
-    good = _explode_days(good.where(F.col("written_at") < F.col("expires_at")), "written_at", "expires_at").select(
+    lo = empty.select(F.min(F.unix_micros("written_at"))).scalar()
+    hi = empty.select(F.max(F.unix_micros("written_at"))).scalar()
+    good = _explode_days(good.where(F.col("written_at") < F.col("expires_at")), "written_at", "expires_at", lo, hi).select(
         F.col("cache_key").alias("_k"), "_day", F.col("written_at").alias("g_written_at"),
         F.col("source_request_id").alias("g_src"), F.col("expires_at").alias("g_expires_at"),
     )

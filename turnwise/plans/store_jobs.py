@@ -56,8 +56,11 @@ def store_live_entries_daily(
     spans = responses.write_spans(Inputs(spark, base_dir).raw("response_store"))
     end = F.least(F.coalesce(F.col("until"), F.col("expires_at")), F.col("expires_at"))
     # Candidate days D around the span; T = the midnight that ends D.
-    days = spans.where(F.col("written_at") < end).select(
-        F.explode(F.sequence(F.date_sub(F.to_date("written_at"), 1), F.to_date(end))).alias("day"),
+    # Clipped to the calendar asked for, so a far-off expiry adds no rows.
+    lo_day = F.greatest(F.date_sub(F.to_date("written_at"), 1), F.lit(first_day))
+    hi_day = F.least(F.to_date(end), F.lit(last_day))
+    days = spans.where((F.col("written_at") < end) & (lo_day <= hi_day)).select(
+        F.explode(F.sequence(lo_day, hi_day)).alias("day"),
         "written_at",
         "audio_length",
         end.alias("_end"),
