@@ -25,12 +25,24 @@ def has_malformed_pair(form) -> Column:
     return F.exists(_pairs(form), lambda p: p.rlike(MALFORMED_PAIR))
 
 
-def decoded_pairs(form, skip_malformed: bool = False) -> Column:
-    """array<struct<name, value>> of the decoded pairs, in order."""
+def decoded_pairs(form, skip_malformed: bool = False, names: list[str] | None = None) -> Column:
+    """array<struct<name, value>> of the decoded pairs, in order.
+
+    With ``names``, pairs whose raw name cannot decode to one of them are
+    dropped before decoding: a raw name without '%' or '+' decodes to itself.
+    """
     form = F.col(form) if isinstance(form, str) else form
     pairs = _pairs(form)
     if skip_malformed:
         pairs = F.filter(pairs, lambda p: ~p.rlike(MALFORMED_PAIR))
+    if names:
+        wanted = F.array(*[F.lit(n) for n in names])
+
+        def maybe(p: Column) -> Column:
+            raw = F.substring_index(p, "=", 1)
+            return F.array_contains(wanted, raw) | raw.contains("%") | raw.contains("+")
+
+        pairs = F.filter(pairs, maybe)
 
     def decode(p: Column) -> Column:
         eq = F.instr(p, "=")

@@ -36,7 +36,11 @@ def run_answering(spark: SparkSession, base_dir: str, batch_id: int = NEW_BATCH_
     renders = inp.raw("tts_renders")
     store = inp.raw("response_store")
     audio = answering.answer_audio(outcomes, store, renders)
-    writes = responses.batch_writes(outcomes.where(F.col("written")), audio, batch_id)
+    # New writes are generated answers only, so their bytes come from their renders.
+    generated_audio = outcomes.where(F.col("written")).select("request_id", "render_id").join(
+        renders.select("render_id", "audio"), "render_id"
+    ).select("request_id", "audio")
+    writes = responses.batch_writes(outcomes, generated_audio, batch_id)
     batches_path = f"{folder}/store_batches"
     responses.append_batch(batches_path, writes)
     dead = outcomes.where(F.col("outcome").isin(FAILED)).select(

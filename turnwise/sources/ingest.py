@@ -21,7 +21,7 @@ def decode_webhooks(hooks: DataFrame) -> DataFrame:
     and ``call_sid`` (first CallSid, NULL if absent). Decoded fields are NULL on
     malformed rows.
     """
-    pairs = forms.decoded_pairs("body")
+    pairs = forms.decoded_pairs("body", names=["From", "SpeechResult", "CallSid"])
     bad = forms.has_malformed_pair("body")
     return (
         hooks.withColumn("_bad", bad)
@@ -60,7 +60,7 @@ def decode_audio_requests(fetches: DataFrame) -> DataFrame:
     'missing_question' and no key. Columns: request_id, ts, question, cache_key,
     error.
     """
-    pairs = forms.decoded_pairs(forms.query_string("url"), skip_malformed=True)
+    pairs = forms.decoded_pairs(forms.query_string("url"), skip_malformed=True, names=["question"])
     q = text.strip_ws(forms.first_value(pairs, "question"))
     return fetches.select(
         F.col("fetch_id").alias("request_id"),
