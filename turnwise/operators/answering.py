@@ -207,6 +207,12 @@ def answer_requests(
     with_replay = keyed.join(replay, "question", "left").withColumn(
         "q_outcome", F.coalesce(F.col("q_outcome"), F.lit(AI_ERROR))
     )
+    # Read three times below (hot-key split, scan input, final join); a reliable
+    # checkpoint computes the decoding and replay join once.
+    from turnwise.session import shared_root
+
+    shared_root(spark)
+    with_replay = with_replay.checkpoint()
     req_events = with_replay.select(
         "cache_key",
         F.unix_micros("ts").alias("_t"),
