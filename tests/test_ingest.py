@@ -66,3 +66,49 @@ def test_hangup_phrase_counts(spark, base):
     ph = brute.phrases(base)
     want = {p: sum(1 for t in brute.turns(base) if p in brute.lower(t["text"])) for p in ph}
     assert got == want
+
+
+def test_classify_outcomes_small_rows(spark):
+    """Hand-built stage results: the first matching rule wins."""
+    from turnwise.operators import answering
+
+    rows = [
+        (1, "bad_request", None, None, None, None, None, None),
+        (2, None, "hangup", "bye", None, None, None, None),
+        (3, None, "answer", "  ", None, None, None, None),
+        (4, None, "answer", "q", True, None, None, None),
+        (5, None, "answer", "q", False, "timeout", None, None),
+        (6, None, "answer", "q", False, None, "", None),
+        (7, None, "answer", "q", False, None, "a b", False),
+        (8, None, "answer", "q", False, None, "a b", True),
+    ]
+    df = spark.createDataFrame(
+        rows, "id long, error string, action string, question string, hit boolean, agent_error string, answer string, tts_ok boolean"
+    )
+    from turnwise.functions import text
+
+    df = df.withColumn("question", text.strip_ws("question"))
+    got = {r["id"]: (r["outcome"], r["http_status"]) for r in answering.classify_outcomes(df).collect()}
+    assert got == {
+        1: ("bad_request", 400), 2: ("hangup", 200), 3: ("missing_question", 400), 4: ("hit", 200),
+        5: ("ai_error", 500), 6: ("empty_answer", 500), 7: ("tts_error", 500), 8: ("generated", 200),
+    }
+
+
+def test_key_questions_and_audio_requests(spark):
+    """Hand-built turns: padding, case, blank text and escaping."""
+    from urllib.parse import quote
+
+    from turnwise.operators import routing
+
+    df = spark.createDataFrame(
+        [(1, "h.example", "\t Hello?\u00a0", "answer"), (2, "h.example", "  ", "answer"), (3, None, "a b+c*~é&?", "answer"),
+         (4, "h.example", "bye", "hangup")],
+        "request_id long, host string, text string, action string",
+    )
+    keyed = {r["request_id"]: r["cache_key"] for r in routing.key_questions(df).collect()}
+    assert keyed == {1: "airesp:hello?", 3: "airesp:a b+c*~é&?", 4: "airesp:bye"}
+    urls = {r["request_id"]: r["audio_url"] for r in routing.build_audio_requests(df).collect()}
+    assert urls == {1: "https://h.example/audio?question=" + quote("\t Hello?\u00a0", safe="-_.~"),
+                    2: "https://h.example/audio?question=%20%20", 3: None}
+    assert quote("a b+c*~é&?", safe="-_.~") == "a%20b%2Bc%2A~%C3%A9%26%3F"

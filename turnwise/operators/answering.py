@@ -55,6 +55,32 @@ def http_status(outcome_col) -> F.Column:
     return expr.cast("int")
 
 
+def classify_outcomes(df: DataFrame) -> DataFrame:
+    """Give each request one outcome and HTTP status from its stage results.
+
+    Reads, where present, ``error`` (form decoding), ``action`` (routing),
+    ``question``, ``hit``, ``agent_error``, ``answer`` and ``tts_ok``; the first
+    matching rule wins: bad_request, hangup, missing_question, hit, ai_error,
+    empty_answer, tts_error, else generated.
+    """
+    cols = set(df.columns)
+
+    def col(name: str, default):
+        return F.col(name) if name in cols else F.lit(default)
+
+    outcome = (
+        F.when(col("error", None).isNotNull(), F.lit("bad_request"))
+        .when(col("action", None) == F.lit("hangup"), F.lit("hangup"))
+        .when(F.coalesce(col("question", ""), F.lit("")) == "", F.lit(MISSING_QUESTION))
+        .when(F.coalesce(col("hit", False), F.lit(False)), F.lit(HIT))
+        .when(col("agent_error", None).isNotNull(), F.lit(AI_ERROR))
+        .when(F.coalesce(col("answer", "x"), F.lit("")) == "", F.lit(EMPTY_ANSWER))
+        .when(~F.coalesce(col("tts_ok", True), F.lit(False)), F.lit(TTS_ERROR))
+        .otherwise(F.lit(GENERATED))
+    )
+    return df.withColumn("outcome", outcome).withColumn("http_status", http_status(F.col("outcome")))
+
+
 def replay_outcomes(replies: DataFrame, renders: DataFrame) -> DataFrame:
     """What generating an answer for each recorded question gives.
 

@@ -68,3 +68,18 @@ def reply_decisions(utterances: DataFrame, phrases: list[str]) -> DataFrame:
         "reply",
         F.when(F.col("reply") == PLAY, audio_url(F.col("host"), F.col("text"))).alias("audio_url"),
     )
+
+
+def key_questions(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Keep rows with a non-blank question and add ``question`` (trimmed) and ``cache_key``."""
+    q = text.strip_ws(F.col(text_col))
+    return (
+        df.withColumn("question", q)
+        .where(F.coalesce(F.col("question") != F.lit(""), F.lit(False)))
+        .withColumn("cache_key", text.store_key(F.col("question")))
+    )
+
+
+def build_audio_requests(routed: DataFrame) -> DataFrame:
+    """Keep 'answer' turns and add the ``audio_url`` their reply plays."""
+    return routed.where(F.col("action") == ANSWER).withColumn("audio_url", audio_url(F.col("host"), F.col("text")))

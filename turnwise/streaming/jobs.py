@@ -322,15 +322,11 @@ def answer_questions(
         final = ingest.decode_webhooks(rows.where("_final").drop("_final"))
         write_once(final.where(F.col("error").isNotNull()).select(*hook_cols, "error"), f"{out}/quarantine/epoch={epoch}")
         routed = routing.route_utterances(final.where(F.col("error").isNull()), phrases)
-        decided = final.select("hook_id", "error").join(
-            routed.select("hook_id", "action", "text"), "hook_id", "left"
-        ).select(
-            "hook_id",
-            F.when(F.col("error").isNotNull(), F.lit("bad_request"))
-            .when(F.col("action") == routing.HANGUP, F.lit("hangup"))
-            .when(F.coalesce(F.col("text"), F.lit("")) == "", F.lit(answering.MISSING_QUESTION))
-            .alias("outcome"),
-        ).where(F.col("outcome").isNotNull())
+        decided = answering.classify_outcomes(
+            final.select("hook_id", "error").join(
+                routed.select("hook_id", "action", F.col("text").alias("question")), "hook_id", "left"
+            )
+        ).where(F.col("outcome").isin("bad_request", "hangup", answering.MISSING_QUESTION))
         requests = routed.where((F.col("action") == routing.ANSWER) & (F.col("text") != "")).select(
             F.col("hook_id").alias("request_id"),
             F.col("received_at").alias("ts"),
@@ -362,7 +358,7 @@ def answer_questions(
             F.col("request_id").alias("hook_id"), "outcome", "http_status", "cache_key", "audio_length"
         ).unionByName(
             decided.select(
-                "hook_id", "outcome", answering.http_status(F.col("outcome")).alias("http_status"),
+                "hook_id", "outcome", "http_status",
                 F.lit(None).cast("string").alias("cache_key"), F.lit(None).cast("int").alias("audio_length"),
             )
         )
