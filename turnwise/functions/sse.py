@@ -56,14 +56,12 @@ def _parsed_chunks(data: Column) -> Column:
             F.try_variant_get(x["w"], "$[0]", "variant").alias("value"),
         ),
     )
+    # A member path finds nothing in a non-object, so no separate object check.
     texts = F.transform(
         valued,
         lambda x: F.struct(
             x["pos"].alias("pos"),
-            F.when(
-                x["complete"] & F.schema_of_variant(x["value"]).startswith("OBJECT"),
-                F.try_variant_get(x["value"], "$.text", "variant"),
-            ).alias("tv"),
+            F.when(x["complete"], F.try_variant_get(x["value"], "$.text", "variant")).alias("tv"),
         ),
     )
     chunks = F.transform(

@@ -5,10 +5,12 @@ fill f covers it (f.ts <= ts < f.ts + ttl), in which case it is a 'hit' of f.
 Hits do not extend the window. This is a recurrence over fills, not over rows: a
 gap test against the previous row gives wrong answers.
 
-Spark hash-partitions by key and sorts within partitions; a Python scan then
-streams each partition in Arrow batches, carrying one key's state across batches,
-and jumps from fill to fill with binary search, so its Python work grows with the
-number of fills, not rows. Only key, time and id cross into Python.
+For ordinary keys Spark hash-partitions by key and sorts within partitions; a
+Python scan then streams each partition in Arrow batches, carrying one key's
+state across batches, and jumps from fill to fill with binary search, so its
+Python work grows with the number of fills, not rows. Only key, time and id cross
+into Python. Keys with very many requests are decided in parallel by
+``ttl_chain`` instead, so no task holds a hot key's rows.
 """
 
 from __future__ import annotations
