@@ -5,7 +5,7 @@ Spark deduplicates the inputs, spreads the calls over ``parallelism`` tasks
 data and joins results back. The functions run in Python workers on Arrow
 batches; filters and projections happen before them, in the JVM.
 
-Function contracts:
+Function signatures:
 - ``agent_fn(payload: str) -> str``: payload is the JSON object {"message": q}.
 - ``tts_fn(payload: str, voice_id: str) -> (status: int, audio: bytes)``: payload
   is the JSON object {"text": answer}.
