@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from turnwise.functions import text
 from turnwise.operators import calls
@@ -77,9 +76,12 @@ def repeat_questions_in_call(spark: SparkSession, base_dir: str, gap_seconds: in
     t = call_turns(spark, base_dir, gap_seconds).where(
         (F.col("action") == ANSWER) & ~text.is_blank(F.col("text"))
     ).withColumn("cache_key", text.key_of_raw(F.col("text")))
-    w = Window.partitionBy("caller", "call_no", "cache_key")
+    # A partial aggregate finds each (call, key)'s first turn, so a long call of a
+    # busy line is never buffered whole as one window group.
+    keys = ["caller", "call_no", "cache_key"]
+    first = t.groupBy(*keys).agg(F.min("turn").alias("first_turn"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
     return (
-        t.withColumn("first_turn", F.min("turn").over(w))
+        t.join(first, keys)
         .where(F.col("turn") > F.col("first_turn"))
         .select("request_id", "caller", "call_no", "turn", "cache_key", "first_turn")
     )
