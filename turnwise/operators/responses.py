@@ -142,9 +142,10 @@ def lookup(requests: DataFrame, history: DataFrame) -> DataFrame:
     when it is not, and that spreads a hot key over its days.
     """
     # Spans only matter where requests are; clip them to the requests' time range.
-    lo = requests.select(F.min(F.unix_micros("ts"))).scalar()
-    hi = requests.select(F.max(F.unix_micros("ts"))).scalar()
-    spans = _explode_days(serving_spans(history), "start", "end", lo, hi).select(
+    span = requests.select(
+        F.struct(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi"))
+    ).scalar()
+    spans = _explode_days(serving_spans(history), "start", "end", span["lo"], span["hi"]).select(
         F.col("cache_key").alias("_k"),
         "_day",
         "start",
@@ -246,9 +247,12 @@ def masked_writes(history: DataFrame, bucket_seconds: int = DAY_SECONDS) -> Data
 def _masked_by_join(empty: DataFrame, good: DataFrame) -> DataFrame:
     """Exact search for the rare empty writes whose latest earlier good write has expired."""
     empty = empty.withColumn("_day", F.floor(F.unix_seconds("written_at") / DAY_SECONDS).cast("long"))
-    lo = empty.select(F.min(F.unix_micros("written_at"))).scalar()
-    hi = empty.select(F.max(F.unix_micros("written_at"))).scalar()
-    good = _explode_days(good.where(F.col("written_at") < F.col("expires_at")), "written_at", "expires_at", lo, hi).select(
+    span = empty.select(
+        F.struct(F.min(F.unix_micros("written_at")).alias("lo"), F.max(F.unix_micros("written_at")).alias("hi"))
+    ).scalar()
+    good = _explode_days(
+        good.where(F.col("written_at") < F.col("expires_at")), "written_at", "expires_at", span["lo"], span["hi"]
+    ).select(
         F.col("cache_key").alias("_k"), "_day", F.col("written_at").alias("g_written_at"),
         F.col("source_request_id").alias("g_src"), F.col("expires_at").alias("g_expires_at"),
     )
