@@ -54,3 +54,34 @@ def test_redundant_agent_calls(spark, base):
                 want[day][1] += 1
     got = {r["day"]: [r["calls"], r["redundant"]] for r in reply_jobs.redundant_agent_calls(spark, base).collect()}
     assert got == dict(want)
+
+
+def test_sse_edge_cases_small_rows(spark):
+    """Hand-built reply bodies covering each reading rule."""
+    from turnwise.operators import answers
+
+    def chunk(text):
+        return 'data: {"text": "' + text + '"}\n'
+
+    filler = "x" * 70_000
+    bodies = {
+        1: 'data: {"text":"Hel"}\n\ndata: {"text":"lo"}\n',
+        2: 'data: {"text":" a  b "}\r\ndata:  {"text":"c"}',
+        3: 'data:{"text":"a"}\n data: {"text":"b"}\nevent: x\n',
+        4: chunk("a") + "data: [DONE]\n" + chunk("b"),
+        5: chunk("a") + ": " + filler[: 65_535 - 2] + "\n" + chunk("b"),
+        6: chunk("a") + ": " + filler[: 65_536 - 2] + "\n" + chunk("b"),
+        7: 'data: {"text":"a","text":"b"}\n',
+        8: 'data: {"text":5}\ndata: {"text":null}\ndata: {"text":{"a":1}}\ndata: {"Text":"a"}\n',
+        9: "data: {'text':'a'}\ndata: {\"text\":\"a\"} x\ndata: [{\"text\":\"a\"}]\ndata: null\n",
+        10: None,
+        11: "<html>error</html>",
+    }
+    df = spark.createDataFrame(list(bodies.items()), "reply_id long, body string")
+    got = {r["reply_id"]: (r["answer"], r["chunks"]) for r in answers.assemble_answers(df, ["reply_id"]).collect()}
+    assert got == {
+        1: ("Hel lo", 2), 2: ("a  b c", 2), 3: ("", 0), 4: ("a b", 2), 5: ("a b", 2), 6: ("a", 1),
+        7: ("b", 1), 8: ("", 0), 9: ("", 0), 10: ("", 0), 11: ("", 0),
+    }
+    pos = {(r["reply_id"], r["pos"]) for r in answers.extract_chunks(df, ["reply_id"]).collect()}
+    assert {(1, 1), (1, 3), (4, 1), (4, 3), (6, 1)} <= pos
