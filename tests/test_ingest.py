@@ -112,3 +112,36 @@ def test_key_questions_and_audio_requests(spark):
     assert urls == {1: "https://h.example/audio?question=" + quote("\t Hello?\u00a0", safe="-_.~"),
                     2: "https://h.example/audio?question=%20%20", 3: None}
     assert quote("a b+c*~é&?", safe="-_.~") == "a%20b%2Bc%2A~%C3%A9%26%3F"
+
+
+def test_log_lines_small_rows(spark):
+    """Hand-built log lines (made up for the test) covering each parsing rule."""
+    import datetime as dt
+
+    from turnwise.sources import ingest
+
+    lines = [
+        "2024/01/01 00:00:07 🗣️ Received from +15550000001: time: now?",
+        "2024/01/01 00:00:08 🔵 Cache miss: TTS error: why",
+        "2024/01/01 00:00:00 .env file loaded successfully",
+        "2024/02/30 00:00:00 Cache miss: x",
+        "continuation of a transcript",
+        '2024/01/01 00:00:09 Calling VoxLab with text: "hi"',
+        "2024/01/01 00:00:09 Calling nobody",
+        "2024/01/01 00:00:09 Received from x",
+        "2024/01/01 00:00:10 💾 Cached response for: q",
+    ]
+    df = spark.createDataFrame([("i", v) for v in lines], "instance string, value string")
+    got = [(r["ts"], r["kind"], r["caller"], r["detail"]) for r in ingest.ingest_service_log(df).collect()]
+    t = lambda s: dt.datetime(2024, 1, 1, 0, 0, s)
+    assert got == [
+        (t(7), "utterance", "+15550000001", "time: now?"),
+        (t(8), "miss", None, "TTS error: why"),
+        (t(0), "other", None, ".env file loaded successfully"),
+        (None, "other", None, "2024/02/30 00:00:00 Cache miss: x"),
+        (None, "other", None, "continuation of a transcript"),
+        (t(9), "tts_call", None, '"hi"'),
+        (t(9), "other", None, "Calling nobody"),
+        (t(9), "other", None, "Received from x"),
+        (t(10), "stored", None, "q"),
+    ]
