@@ -218,3 +218,18 @@ def test_lookup_small_rows_far_expiry(spark):
     got = {r["request_id"]: (r["hit"], r["hit_source_request_id"]) for r in responses.lookup(reqs, store).collect()}
     assert got == {1: (False, None), 2: (True, 7), 3: (True, 7), 4: (False, None), 5: (False, None),
                    6: (True, 1), 7: (True, None), 8: (False, None)}
+
+
+def test_ttl_small_rows_both_paths(spark):
+    """Hand-built requests: hits do not extend the window; at equal times the lower id fills."""
+    from turnwise.operators import dedup
+
+    t = lambda h: dt.datetime(2024, 3, 1) + dt.timedelta(hours=h)
+    rows = [(1, t(0), "k"), (2, t(23), "k"), (3, t(24), "k"), (4, t(47), "k"), (5, t(49), "k"),
+            (7, t(5), "j"), (6, t(5), "j"), (8, t(29), "j"), (9, None, None)]
+    df = spark.createDataFrame(rows, "request_id long, ts timestamp, cache_key string")
+    want = {1: ("fill", 1), 2: ("hit", 1), 3: ("fill", 3), 4: ("hit", 3), 5: ("fill", 5),
+            6: ("fill", 6), 7: ("hit", 6), 8: ("fill", 8)}
+    for hot in (10**9, 1):
+        got = {r["request_id"]: (r["status"], r["source_request_id"]) for r in dedup.dedup_within_ttl(df, 24, hot_rows=hot).collect()}
+        assert got == want, hot
