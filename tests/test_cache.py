@@ -233,3 +233,20 @@ def test_ttl_small_rows_both_paths(spark):
     for hot in (10**9, 1):
         got = {r["request_id"]: (r["status"], r["source_request_id"]) for r in dedup.dedup_within_ttl(df, 24, hot_rows=hot).collect()}
         assert got == want, hot
+
+
+def test_write_order_ties_small_rows(spark):
+    """Hand-built writes at the same time: a NULL source id is the older write."""
+    from turnwise.operators import responses
+
+    t = lambda h: dt.datetime(2024, 3, 1) + dt.timedelta(hours=h)
+    store = spark.createDataFrame(
+        [("a", b"x", t(0), t(24), None, 1), ("a", b"", t(0), t(24), 5, 1),
+         ("b", b"", t(0), t(24), None, 1), ("b", b"x", t(0), t(24), 5, 1)],
+        "cache_key string, audio binary, written_at timestamp, expires_at timestamp, source_request_id long, batch_id long",
+    )
+    reqs = spark.createDataFrame([(1, t(1), "a"), (2, t(1), "b")], "request_id long, ts timestamp, cache_key string")
+    got = {r["request_id"]: (r["hit"], r["hit_source_request_id"]) for r in responses.lookup(reqs, store).collect()}
+    assert got == {1: (False, None), 2: (True, 5)}
+    view = {r["cache_key"]: (r["source_request_id"], r["audio_length"]) for r in responses.current_view(store).collect()}
+    assert view == {"a": (5, 0), "b": (5, 1)}
