@@ -145,3 +145,45 @@ def test_log_lines_small_rows(spark):
         (t(9), "other", None, "Received from x"),
         (t(10), "stored", None, "q"),
     ]
+
+
+def test_form_decoding_small_rows(spark):
+    """Hand-built webhook bodies and fetch URLs covering the decoding rules."""
+    import datetime as dt
+
+    from turnwise.sources import ingest
+
+    t = dt.datetime(2024, 3, 1)
+    bodies = [
+        (1, "From=%2B15550000001&SpeechResult=+Hi+there+"),
+        (2, "SpeechResult=a&SpeechResult=b"),
+        (3, "From=x"),
+        (4, "SpeechResult=a&x=%zz"),
+        (5, "SpeechResult=a;b"),
+        (6, "SpeechResult=%+1"),
+        (7, None),
+        (8, "Speech%52esult=%C3%A9%FF&From"),
+    ]
+    hooks = spark.createDataFrame(
+        [(i, t, "h", "/speech-result", b) for i, b in bodies] + [(1, t, "h", "/speech-result", bodies[0][1])],
+        "hook_id long, received_at timestamp, host string, path string, body string",
+    )
+    got = {r["request_id"]: (r["caller"], r["text"], r["error"]) for r in ingest.ingest_utterances(hooks).collect()}
+    assert got == {
+        1: ("+15550000001", "Hi there", None), 2: ("", "a", None), 3: ("x", "", None),
+        4: (None, None, "bad_request"), 5: (None, None, "bad_request"), 6: (None, None, "bad_request"),
+        7: ("", "", None), 8: ("", "é�", None),
+    }
+    urls = [
+        (1, "https://h/audio?question=%zz&question=c"),
+        (2, "https://h/audio?question=%20"),
+        (3, "https://h/audio?text=hi"),
+        (4, "http://h:443/audio?x=1&question=+Where+is%3F+#frag"),
+        (5, "https://h/audio"),
+    ]
+    fetches = spark.createDataFrame([(i, t, u) for i, u in urls], "fetch_id long, fetched_at timestamp, url string")
+    got = {r["request_id"]: (r["question"], r["cache_key"], r["error"]) for r in ingest.ingest_audio_requests(fetches).collect()}
+    assert got == {
+        1: ("c", "airesp:c", None), 2: ("", None, "missing_question"), 3: ("", None, "missing_question"),
+        4: ("Where is?", "airesp:where is?", None), 5: ("", None, "missing_question"),
+    }
