@@ -302,3 +302,28 @@ def test_call_outcomes(spark, base):
         w[3] += o in failed
     got = {(r["caller"], r["call_no"]): [r["questions"], r["hits"], r["generated"], r["failed"], r["unfetched"]] for r in answer_jobs.call_outcomes(spark, base).collect()}
     assert got == dict(want)
+
+
+def test_more_approx_reports(spark, base):
+    keys = defaultdict(set)
+    for r in brute.requests(base):
+        if r["cache_key"]:
+            keys[day(r["ts"])].add(r["cache_key"])
+    got = {r["day"]: r["keys_est"] for r in approx_jobs.approx_distinct_questions_daily(spark, base).collect()}
+    assert set(got) == set(keys)
+    assert all(abs(got[d] - len(k)) <= 0.05 * len(k) for d, k in keys.items())
+
+    fetched = {f["fetch_id"]: f["fetched_at"] for f in brute.rows(base, "audio_fetches")}
+    reply_fetch = {r["reply_id"]: r["fetch_id"] for r in brute.rows(base, "agent_replies")}
+    lat = defaultdict(list)
+    for t in brute.rows(base, "tts_renders"):
+        if t["status"] == 200 and t["audio"] and t["reply_id"] in reply_fetch and reply_fetch[t["reply_id"]] in fetched:
+            lat[day(t["requested_at"])].append((t["requested_at"] - fetched[reply_fetch[t["reply_id"]]]).total_seconds())
+    got = {r["day"]: r for r in approx_jobs.approx_generation_latency_quantiles(spark, base).collect()}
+    assert set(got) == set(lat)
+    for d, values in lat.items():
+        values.sort()
+        n = len(values)
+        for q, name in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - got[d][name]) < 1e-6]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1, (d, name)
