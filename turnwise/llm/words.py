@@ -41,10 +41,16 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and offsets: row i has words[offsets[i]:offsets[i + 1]]."""
+    (words,), offsets = word_start_hashes(texts, (None,))
+    return words, offsets
+
+
+def word_start_hashes(texts: pa.Array, lengths: tuple) -> tuple[list[np.ndarray], np.ndarray]:
+    """As ``word_hashes``, of the first n bytes of each word for every n in ``lengths``; None takes whole words."""
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(texts) or ends[0] == ends[-1]:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return [np.zeros(0, np.uint64) for _ in lengths], np.zeros(len(texts) + 1, np.int64)
     data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[ends[0] : ends[-1]]
     ends = ends - ends[0]
     size = len(data)
@@ -58,8 +64,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     capacity = 1 << max(16, int(size).bit_length())
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(_byte_values()[data] * _powers(_BASE, capacity)[:size], out=sums[1:])
-    hashes = (sums[stops] - sums[starts]) * _powers(_BASE_INVERSE, capacity)[starts]
-    return mix(hashes + (stops - starts).astype(np.uint64)), np.searchsorted(starts, ends)
+    back = _powers(_BASE_INVERSE, capacity)[starts]
+    hashes = []
+    for length in lengths:
+        cut = stops if length is None else np.minimum(stops, starts + length)
+        hashes.append(mix((sums[cut] - sums[starts]) * back + (cut - starts).astype(np.uint64)))
+    return hashes, np.searchsorted(starts, ends)
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
