@@ -77,7 +77,10 @@ class TokenCounter:
         return [sum(map(self.known.__getitem__, p)) for p in parts]
 
 
-_counter = lru_cache(maxsize=2)(TokenCounter)
+@lru_cache(maxsize=2)
+def _counter(definition: str, cut: bool) -> TokenCounter:
+    """One counter for each worker process, so that what it remembers serves later tasks."""
+    return TokenCounter(definition, cut)
 
 
 def safe_parts(text: str) -> list[str]:
