@@ -102,7 +102,8 @@ def _revealing() -> Column:
 
 def hide_disclosures(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and terms replaced by their kind, as in [EMAIL], and
-    identifiers removed. Texts without any stay as they are, null included; other columns stay."""
+    identifiers removed. Texts without any stay as they are, null included; other columns
+    stay, and n_chars, if there, follows the text."""
     spans = disclosing_spans(docs).select("doc_id", _apart(F.concat("personal", "revealing")).alias("_spans")).where(F.size("_spans") > 0)
     names = docs.columns
 
@@ -113,7 +114,11 @@ def hide_disclosures(docs: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     hidden = F.aggregate("_spans", start, put, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    return docs.join(spans, "doc_id", "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(hidden)).select(names)
+    changed = docs.join(spans, "doc_id", "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(hidden))
+    if "n_chars" in names:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changed = changed.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(length))
+    return changed.select(names)
 
 
 def _apart(spans: Column) -> Column:
