@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwise.llm.tables import keep
+from turnwise.llm.tables import keep, passing_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,21 +19,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     aggregates, so a node with very many links is no obstacle. Nodes without links,
     and links of a node to itself, give no row.
     """
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, state = keep(edges, "components"), None
-    while True:
-        new = _state(edges)
-        if new == state or new[0] == 0:
-            break
-        state = new
-        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
-        lowest = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        edges = keep(smaller.select("e.a", "e.b").where("a != b").distinct(), "components")
-    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(roots)
+    with passing_tables(links.sparkSession) as hold:
+        edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        edges, state = hold(edges, "components"), None
+        while (new := _state(edges)) != state and new[0]:
+            edges, state = hold(_nearer(edges), "components"), new
+        roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+        return keep(edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(roots), "components")
+
+
+def _nearer(edges: DataFrame) -> DataFrame:
+    both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+    larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
+    lowest = larger.groupBy("a").agg(F.min("b").alias("m"))
+    ends = F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))
+    return larger.join(lowest, "a").select(F.explode(ends).alias("e")).select("e.a", "e.b").where("a != b").distinct()
 
 
 def _state(edges: DataFrame) -> tuple:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from turnwise.llm.tables import slices
+from turnwise.llm.tables import keep, slices
 
 GRAM = 16
 EDIT_SHARE = 0.04
@@ -53,7 +53,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark text."""
-    return docs.join(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    found = keep(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "contaminated")
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 
 def _scan(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:

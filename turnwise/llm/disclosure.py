@@ -20,7 +20,7 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 WORD = r"\p{L}{3,}+"
-_BYTE = "0*+(?:[0-9]{1,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
+_BYTE = "0*+(?:[1-9][0-9]?|1[0-9][0-9]|2[0-4][0-9]|25[0-5])?"
 
 # Texts that must name an entity, and hold a word with it, before the word can be judged.
 LEAST_TEXTS = 3
@@ -105,6 +105,7 @@ def hide_disclosures(docs: DataFrame) -> DataFrame:
     identifiers removed. Texts without any stay as they are, null included; other columns
     stay, and n_chars, if there, follows the text."""
     spans = disclosing_spans(docs).select("doc_id", _apart(F.concat("personal", "revealing")).alias("_spans")).where(F.size("_spans") > 0)
+    spans = keep(spans, "hidden-spans")
     names = docs.columns
 
     def put(state: Column, span: Column) -> Column:

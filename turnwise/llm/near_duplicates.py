@@ -15,7 +15,7 @@ threshold shares none of the ``BANDS`` bands with a probability of 5 in a millio
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from turnwise.llm.components import connected_components
-from turnwise.llm.tables import keep, slices
+from turnwise.llm.tables import keep, passing_tables, slices
 from turnwise.llm.words import mix, shingle_sets
 
 COORDINATES, ROWS, BANDS = 256, 4, 32
@@ -34,7 +34,9 @@ SIMILARITY_PERCENT = 75
 # half standard deviations under the threshold.
 LEAST_ESTIMATE = 0.63
 SLICE_BYTES = 1 << 20
-BLOCK = 512
+# Nodes, and shingles of all of them, in a block of a band's members.
+BLOCK, BLOCK_SHINGLES = 512, 500_000
+UNIT = ("band", "row", "col")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -49,15 +51,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     sketches = keep(docs.select("doc_id", "text").mapInArrow(_sketch, SKETCH_SCHEMA), "sketches")
     filled = sketches.where("n_shingles > 0")
-    classes = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
-    nodes = keep(
-        filled.join(classes, ["set_a", "set_b"]).where("doc_id = node").select("node", "n_shingles", "sketch", "bands"), "nodes"
-    )
-    shared = _shared_bands(nodes)
-    links = _confirm(_star_pairs(shared, nodes), docs)
-    groups = connected_components(links)
-    more = _confirm(_cross_pairs(shared, nodes, groups), docs)
-    groups = connected_components(links.unionAll(more))
+    classes = keep(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node")), "shingle-classes")
+    with passing_tables(docs.sparkSession) as hold:
+        first = filled.join(classes, ["set_a", "set_b"]).where("doc_id = node")
+        nodes = hold(first.select("node", "n_shingles", "sketch", "bands"), "nodes")
+        shared = hold(_shared_bands(nodes), "shared-bands")
+        # Written first, so that Spark knows its size when it plans the joins with it.
+        wanted = hold(shared.select("node").distinct(), "band-nodes")
+        nodes = hold(nodes.drop("bands").join(wanted, "node", "left_semi"), "nodes")
+        texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "left_semi")
+        sets = hold(texts.mapInArrow(_sets, "node bigint, shingles array<bigint>"), "shingle-sets")
+        links = hold(_confirm(hold(_star_pairs(shared, nodes), "pairs"), sets), "links")
+        units = hold(_units(shared, nodes, connected_components(links)), "band-blocks")
+        groups = connected_components(links.unionAll(_cross_links(units, nodes, sets)))
     classes = classes.join(groups, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc_id")
     return sketches.join(classes, ["set_a", "set_b"], "left").select(
@@ -79,8 +85,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             full = pa.array(sizes == 0)
             # Sets differ in their sums; a row without shingles has no set.
             a, b = ((x[offsets[1:]] - x[offsets[:-1]]).view(np.int64) for x in (sums, twice))
-            keys = mix(sketches.view(np.uint64)[:, :BANDS] + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            bands = pa.ListArray.from_arrays(np.arange(0, len(sizes) * BANDS + 1, BANDS, dtype=np.int32), keys.view(np.int64).ravel())
+            bands = pa.ListArray.from_arrays(np.arange(0, len(sizes) * BANDS + 1, BANDS, dtype=np.int32), band_keys(sketches).ravel())
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
@@ -94,6 +99,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def band_keys(sketches: np.ndarray) -> np.ndarray:
+    """A row of ``BANDS`` keys for each sketch, each of ``ROWS`` coordinates."""
+    bands = sketches.view(np.uint64)[:, :BANDS] + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return mix(bands).view(np.int64)
+
+
 def similarity_sketches(elements: np.ndarray, offsets: np.ndarray, size: int = COORDINATES) -> np.ndarray:
     """A row of ``size`` 16-bit coordinates for each set elements[offsets[i]:offsets[i + 1]].
 
@@ -106,7 +117,7 @@ def similarity_sketches(elements: np.ndarray, offsets: np.ndarray, size: int = C
     for k in range(2 * size):
         if not len(elements):
             break
-        hashed = mix(elements + np.uint64(k + 1) * np.uint64(0xA24BAED4963EE407))
+        hashed = mix(elements + np.uint64((k + 1) * 0xA24BAED4963EE407 % (1 << 64)))
         value = (hashed >> np.uint64(16)) | np.uint64(k << 48)
         bins = (hashed % np.uint64(size)).astype(np.int64) if k < size else k - size
         np.minimum.at(cells, owner * size + bins, value)
@@ -117,10 +128,10 @@ def similarity_sketches(elements: np.ndarray, offsets: np.ndarray, size: int = C
 
 
 def _shared_bands(nodes: DataFrame) -> DataFrame:
-    """Bands that several nodes have: band, node, members."""
-    rows = nodes.select("node", F.explode("bands").alias("band"))
-    common = rows.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    return keep(rows.join(common, "band"), "shared-bands")
+    """Bands that several nodes have: band, node, members, and shingles of all of them."""
+    rows = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
+    common = rows.groupBy("band").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles")).where("members > 1")
+    return rows.drop("n_shingles").join(common, "band")
 
 
 def _star_pairs(shared: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -148,83 +159,110 @@ def _estimate(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((left == right).mean(axis=1))
 
 
-def _cross_pairs(shared: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """All likely pairs that share a band but are not yet in one component: a, b.
+def _units(shared: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of bands that still hold several components, dealt out to units of work.
 
-    The members of a band are compared by their sketches inside tasks, and only pairs
-    near the threshold leave them. A band with many members is cut into blocks, and
-    each pair of blocks is a unit of work of its own.
+    A band with many members or long texts is cut into blocks, and each pair of blocks
+    is a unit: band, row, col. ``own`` is the block of the node.
     """
     placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.least("members", F.col("shingles") / BLOCK_SHINGLES))).cast("int")
     cells = F.transform(
         F.sequence(F.lit(0), blocks - 1),
         lambda other: F.struct(F.least("own", other).alias("row"), F.greatest("own", other).alias("col")),
     )
-    units = (
-        placed.join(split.select("band"), "band")
-        .withColumn("own", own)
-        .withColumn("cell", F.explode(cells))
-        .join(nodes.select("node", "sketch", "bands"), "node")
-        .select("band", "cell.row", "cell.col", "own", "node", "component", "sketch", "bands")
-    )
-    units = units.repartition("band", "row", "col").sortWithinPartitions("band", "row", "col")
-    return units.mapInArrow(_compare, "a bigint, b bigint").distinct()
+    rows = placed.join(split.select("band"), "band").withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    return rows.withColumn("cell", F.explode(cells)).select("band", "cell.row", "cell.col", "own", "node", "component")
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rest = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if rest is None else pa.concat_tables([rest, table])
-        last = _unit_starts(table)[-1]
-        if last:
-            yield from _compare_units(table.slice(0, last))
-        rest = table.slice(last)
-    if rest is not None and rest.num_rows:
-        yield from _compare_units(rest)
-
-
-def _unit_starts(table: pa.Table) -> np.ndarray:
-    keys = np.stack([table.column(c).to_numpy().astype(np.int64) for c in ("band", "row", "col")])
-    return np.concatenate(([0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1))
-
-
-def _compare_units(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    table = table.combine_chunks()
-    column = {c: table.column(c).to_numpy() for c in ("band", "row", "col", "own", "node", "component")}
-    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint16).reshape(-1, COORDINATES)
-    bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
-    starts = _unit_starts(table)
-    found = []
-    for start, end in zip(starts, [*starts[1:], table.num_rows]):
-        component, own, band = column["component"][start:end], column["own"][start:end], column["band"][start]
-        apart = column["row"][start] != column["col"][start]
-        for i in range(end - start - 1):
-            others = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
-            if apart:
-                others = others[own[others] != own[i]]
-            if not len(others):
-                continue
-            others = others[(sketches[start + others] == sketches[start + i]).mean(axis=1) >= LEAST_ESTIMATE]
-            if len(others):  # the first band that a pair shares reports it
-                first = (bands[start + others] == bands[start + i]).argmax(axis=1)
-                others = others[bands[start + i][first] == band]
-                found.append(np.stack((np.full(len(others), column["node"][start + i]), column["node"][start + others])))
-    a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-
-def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _cross_links(units: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that connect components within the units: a, b.
+
+    Sketches alone tell which nodes of a unit have a likely partner there. Only those
+    come together again with their full sets, which decide. Pairs never leave a task
+    unless they are links, and then no more of them than connect the unit's nodes.
+    """
+    likely = _by_unit(units.join(nodes.select("node", "sketch"), "node"))
+    likely = likely.mapInArrow(_each_unit(_likely), "band bigint, row int, col int, own int, node bigint, component bigint")
+    full = _by_unit(likely.join(nodes.select("node", "sketch"), "node").join(sets, "node"))
+    return full.mapInArrow(_each_unit(_linked), "a bigint, b bigint")
+
+
+def _by_unit(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*UNIT).sortWithinPartitions(*UNIT)
+
+
+def _each_unit(work: Callable[[pa.Table], pa.Table]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Calls ``work`` with the rows of one unit after the other."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if rest is None else pa.concat_tables([rest, table])
+            keys = np.stack([table.column(c).to_numpy().astype(np.int64) for c in UNIT])
+            starts = [0, *np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1]
+            for start, end in zip(starts, starts[1:]):
+                yield from work(table.slice(start, end - start)).to_batches()
+            rest = table.slice(starts[-1])
+        if rest is not None and rest.num_rows:
+            yield from work(rest).to_batches()
+
+    return run
+
+
+def _candidates(unit: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row with the later ones that it may be linked with: those of other components
+    and similar sketches, if no earlier band brings the two together."""
+    own, component = (unit.column(c).to_numpy() for c in ("own", "component"))
+    sketches = np.frombuffer(b"".join(unit.column("sketch").to_pylist()), dtype=np.uint16).reshape(-1, COORDINATES)
+    bands, band = band_keys(sketches), unit.column("band")[0].as_py()
+    apart = unit.column("row")[0] != unit.column("col")[0]
+    for i in range(unit.num_rows - 1):
+        others = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
+        if apart:
+            others = others[own[others] != own[i]]
+        others = others[(sketches[others] == sketches[i]).mean(axis=1) >= LEAST_ESTIMATE]
+        if len(others):
+            first = (bands[others] == bands[i]).argmax(axis=1)
+            yield i, others[bands[i][first] == band]
+
+
+def _likely(unit: pa.Table) -> pa.Table:
+    wanted = np.zeros(unit.num_rows, dtype=bool)
+    for i, others in _candidates(unit):
+        wanted[others] = True
+        wanted[i] |= len(others) > 0
+    return unit.filter(pa.array(wanted)).select([*UNIT, "own", "node", "component"])
+
+
+def _linked(unit: pa.Table) -> pa.Table:
+    nodes, groups = unit.column("node").to_numpy(), unit.column("component").to_numpy().copy()
+    sets = [s.values.to_numpy() for s in unit.column("shingles")]
+    pairs = []
+    for i, others in _candidates(unit):
+        for j in others:
+            if groups[i] != groups[j] and _similar(sets[i], sets[j]):
+                pairs.append((nodes[i], nodes[j]))
+                groups[groups == groups[j]] = groups[i]
+    return pa.table({k: pa.array(v, pa.int64()) for k, v in zip("ab", np.array(pairs, dtype=np.int64).reshape(-1, 2).T)})
+
+
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted sets are similar enough."""
+    if 100 * min(len(a), len(b)) < SIMILARITY_PERCENT * max(len(a), len(b)):
+        return False
+    both = np.sort(np.concatenate((a, b)))
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= SIMILARITY_PERCENT * (len(both) - shared)
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    pairs = keep(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = keep(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "node bigint, shingles array<bigint>"), "sets")
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return keep(both.where(100 * shared >= SIMILARITY_PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"), "links")
+    return both.where(100 * shared >= SIMILARITY_PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,4 +270,4 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "text", SLICE_BYTES):
             shingles, offsets = shingle_sets(part.column("text"))
             lists = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], names=["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([part.column("node"), lists], names=["node", "shingles"])

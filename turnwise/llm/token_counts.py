@@ -25,7 +25,6 @@ _ALONE = re.compile(r"(?<!\s) (?!\s)")
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Bytes and tokens of every text: the id column, n_bytes, n_tokens.
 
-    Counts equal those of the ``tokenizers`` library for the given .json file, without
     Counts equal those of the ``tokenizers`` library for the given .json file, without
     added special tokens, truncation or padding. Only lengths leave the workers. Texts
     are encoded in batches of about equal size in bytes. They are cut at white space
@@ -62,7 +61,7 @@ class TokenCounter:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.parts = safe_parts if cut else lambda text: [text]
+        self.parts = safe_parts if cut else lambda text: ["\0" + text]
         self.known: dict[str, int] = {}
         self.held = 0
 
