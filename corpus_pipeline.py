@@ -25,7 +25,7 @@ def select_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
+    copies = keep(near_duplicates(docs).where("not kept").select("doc_id"), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
