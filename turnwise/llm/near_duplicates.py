@@ -56,8 +56,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         first = filled.join(classes, ["set_a", "set_b"]).where("doc_id = node")
         nodes = hold(first.select("node", "n_shingles", "sketch", "bands"), "nodes")
         shared = hold(_shared_bands(nodes), "shared-bands")
-        # Written first, so that Spark knows its size when it plans the joins with it.
-        wanted = hold(shared.select("node").distinct(), "band-nodes")
+        # Written first, so that Spark knows its size when it plans the joins with it. The
+        # condition holds for all; given one, Spark filters texts before it shuffles them.
+        wanted = hold(shared.groupBy("node").agg(F.count("*").alias("shared")), "band-nodes").where("shared > 0").select("node")
         nodes = hold(nodes.drop("bands").join(wanted, "node", "left_semi"), "nodes")
         texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "left_semi")
         sets = hold(texts.mapInArrow(_sets, "node bigint, shingles array<bigint>"), "shingle-sets")
