@@ -287,7 +287,7 @@ def test_call_outcomes(spark, base):
     links = brute_links(base)
     ans = brute.answer_questions(base)
     s = brute.sessionize(base, GAP)
-    want = defaultdict(lambda: [0, 0, 0, 0, 0])
+    want = {(row[0], row[1]): [0, 0, 0, 0, 0] for row in s.values()}
     failed = {"missing_question", "ai_error", "empty_answer", "tts_error"}
     for rid, fid in links.items():
         caller, call = s[rid][0], s[rid][1]
@@ -301,7 +301,7 @@ def test_call_outcomes(spark, base):
         w[2] += o == "generated"
         w[3] += o in failed
     got = {(r["caller"], r["call_no"]): [r["questions"], r["hits"], r["generated"], r["failed"], r["unfetched"]] for r in answer_jobs.call_outcomes(spark, base).collect()}
-    assert got == dict(want)
+    assert got == want
 
 
 def test_more_approx_reports(spark, base):

@@ -25,9 +25,6 @@ from turnwise.functions.text import WHITE_SPACE
 # Lines of this many bytes or more end the scan of a reply body.
 MAX_LINE_BYTES = 65536
 DATA_PREFIX = "data: "
-# Appended after the payload inside a JSON array; if the parser reaches it, the
-# payload was one complete JSON value with nothing after it.
-_SENTINEL = '"\\u0000"'
 
 
 def _parsed_chunks(data: Column) -> Column:
@@ -35,24 +32,23 @@ def _parsed_chunks(data: Column) -> Column:
 
     Inside lambdas Spark does not share repeated subexpressions, so each stage
     keeps its results in a struct that the next stage reads.
+
+    A payload is put into a JSON array before its own hash. If the hash is the second
+    element, the payload was one complete JSON value with nothing after it.
     """
     wrapped = F.transform(
         data,
         lambda x: F.struct(
             x["pos"].alias("pos"),
-            x["payload"].contains(_SENTINEL).alias("has_sentinel"),
-            F.try_parse_json(F.concat(F.lit("["), x["payload"], F.lit("," + _SENTINEL + "]"))).alias("w"),
+            F.xxhash64(x["payload"]).alias("hash"),
+            F.try_parse_json(F.concat(F.lit("["), x["payload"], F.lit(","), F.xxhash64(x["payload"]).cast("string"), F.lit("]"))).alias("w"),
         ),
     )
     valued = F.transform(
         wrapped,
         lambda x: F.struct(
             x["pos"].alias("pos"),
-            (
-                (F.try_variant_get(x["w"], "$[1]", "string") == F.lit("\u0000"))
-                & F.try_variant_get(x["w"], "$[2]", "variant").isNull()
-                & ~x["has_sentinel"]
-            ).alias("complete"),
+            (F.try_variant_get(x["w"], "$[1]", "bigint") == x["hash"]).alias("complete"),
             F.try_variant_get(x["w"], "$[0]", "variant").alias("value"),
         ),
     )

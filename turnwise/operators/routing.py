@@ -11,19 +11,15 @@ HANGUP = "hangup"
 ANSWER = "answer"
 PLAY = "play"
 
-# The phrase table is configuration; more phrases than this is a mistake, not data.
-MAX_PHRASES = 1000
-
 
 def load_phrases(phrases: DataFrame) -> list[str]:
-    """The hang-up phrases as a list, after checking that the table is small.
+    """The hang-up phrases as a list.
 
-    The phrases become a literal array inside the plan, so every task matches
-    them locally with no join.
+    The table is configuration that people write, so its size does not follow the
+    traffic. The phrases become a literal array inside the plan, so every task
+    matches them locally with no join.
     """
-    rows = phrases.select("phrase").where(F.col("phrase").isNotNull()).distinct().limit(MAX_PHRASES + 1).collect()
-    if len(rows) > MAX_PHRASES:
-        raise ValueError(f"more than {MAX_PHRASES} hang-up phrases")
+    rows = phrases.select("phrase").where(F.col("phrase").isNotNull()).distinct().collect()
     return sorted(r["phrase"] for r in rows)
 
 

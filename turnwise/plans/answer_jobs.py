@@ -50,7 +50,7 @@ def run_answering(spark: SparkSession, base_dir: str, batch_id: int = NEW_BATCH_
     return {
         "outcomes": outcomes,
         "audio": audio,
-        "store_batches": spark.read.parquet(batches_path),
+        "store_batches": spark.read.schema(writes.schema).parquet(batches_path),
         "dead_letters": spark.read.parquet(f"{folder}/dead_letters"),
     }
 
@@ -143,7 +143,7 @@ def upsert_response_store(spark: SparkSession, base_dir: str, batch_id: int = NE
     history_path = f"{folder}/history"
     batch = run["store_batches"].where(F.col("batch_id") == batch_id)
     responses.append_batch(history_path, batch)
-    history = inp.raw("response_store").unionByName(spark.read.parquet(history_path).select(*inp.raw("response_store").columns))
+    history = inp.raw("response_store").unionByName(spark.read.schema(batch.schema).parquet(history_path).select(*inp.raw("response_store").columns))
     view = responses.current_view(history)
     view.write.parquet(f"{folder}/current")
     return spark.read.parquet(f"{folder}/current").select(*responses.VIEW_COLUMNS)
@@ -155,7 +155,7 @@ def call_outcomes(spark: SparkSession, base_dir: str, gap_seconds: int = 300, ma
     Calls come from sessionizing turns (``gap_seconds``); each played question is
     linked to the first fetch of its audio URL (``operators.linking``) and takes
     that fetch's read-through outcome. Questions whose audio was never fetched
-    count as ``unfetched``.
+    count as ``unfetched``. A call without played questions has zeros.
 
     Columns: caller, call_no, questions, hits, generated, failed, unfetched.
     """
@@ -166,12 +166,12 @@ def call_outcomes(spark: SparkSession, base_dir: str, gap_seconds: int = 300, ma
     numbered = calls.sessionize_calls(turns.select("request_id", "ts", "caller", "action", "text"), gap_seconds)
     links = linking.link_turns_to_fetches(turns, inp.requests(), inp.raw("audio_fetches"), max_wait_seconds)
     outcomes = _answer(inp).select(F.col("request_id").alias("fetch_id"), "outcome")
-    played = links.join(outcomes, "fetch_id", "left").select(F.col("turn_id").alias("request_id"), "fetch_id", "outcome")
-    per_turn = numbered.join(played, "request_id")
+    played = links.join(outcomes, "fetch_id", "left").select(F.col("turn_id").alias("request_id"), "fetch_id", "outcome", F.lit(True).alias("played"))
+    per_turn = numbered.join(played, "request_id", "left")
     return per_turn.groupBy("caller", "call_no").agg(
-        F.count(F.lit(1)).alias("questions"),
+        F.count("played").alias("questions"),
         F.count(F.when(F.col("outcome") == answering.HIT, 1)).alias("hits"),
         F.count(F.when(F.col("outcome") == answering.GENERATED, 1)).alias("generated"),
         F.count(F.when(F.col("outcome").isin(FAILED), 1)).alias("failed"),
-        F.count(F.when(F.col("fetch_id").isNull(), 1)).alias("unfetched"),
+        F.count(F.when(F.col("played") & F.col("fetch_id").isNull(), 1)).alias("unfetched"),
     )

@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows that a join would drop are filtered before the shuffle, also in tables under 10 GB.
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "32MB",
 }
 
 OUTPUT_CONF = "spark.turnwise.output.dir"
@@ -37,6 +39,9 @@ def configure_session(spark: SparkSession) -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     _ship_package_locally(spark)
+    context = spark.sparkContext
+    if not context.getCheckpointDir() and (spark.conf.get(OUTPUT_CONF, None) or context.master.startswith("local")):
+        context.setCheckpointDir(shared_root(spark))
     return spark
 
 
