@@ -76,12 +76,13 @@ def test_sse_edge_cases_small_rows(spark):
         9: "data: {'text':'a'}\ndata: {\"text\":\"a\"} x\ndata: [{\"text\":\"a\"}]\ndata: null\n",
         10: None,
         11: "<html>error</html>",
+        12: 'data: {"text":"hi","x":"\\u0000"}\ndata: {"text":"a"},"\\u0000"],[\n',
     }
     df = spark.createDataFrame(list(bodies.items()), "reply_id long, body string")
     got = {r["reply_id"]: (r["answer"], r["chunks"]) for r in answers.assemble_answers(df, ["reply_id"]).collect()}
     assert got == {
         1: ("Hel lo", 2), 2: ("a  b c", 2), 3: ("", 0), 4: ("a b", 2), 5: ("a b", 2), 6: ("a", 1),
-        7: ("b", 1), 8: ("", 0), 9: ("", 0), 10: ("", 0), 11: ("", 0),
+        7: ("b", 1), 8: ("", 0), 9: ("", 0), 10: ("", 0), 11: ("", 0), 12: ("hi", 1),
     }
     pos = {(r["reply_id"], r["pos"]) for r in answers.extract_chunks(df, ["reply_id"]).collect()}
     assert {(1, 1), (1, 3), (4, 1), (4, 3), (6, 1)} <= pos
