@@ -4,11 +4,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from turnwise.llm.components import connected_components
 from turnwise.llm.embedding_groups import embedding_groups
-from turnwise.llm.near_duplicates import near_duplicates
+from turnwise.llm.near_duplicates import _sketch, near_duplicates
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -65,6 +66,14 @@ def test_crowded_bands_are_split_without_losing_links(spark, monkeypatch):
     check_documents(spark, list(enumerate(texts())))
 
 
+def test_copies_share_a_set_id_wherever_they_stand():
+    texts = ["a long text of seven plain words", *(" ".join(WORDS[i : i + 90]) for i in range(200))]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(402)), "text": texts + texts})
+    (out,) = _sketch([batch])
+    ids = list(zip(out.column("set_a").to_pylist(), out.column("set_b").to_pylist()))
+    assert ids[:201] == ids[201:] and len(set(ids)) == 201
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
 

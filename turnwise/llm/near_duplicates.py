@@ -20,9 +20,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from turnwise.llm.components import connected_components
 from turnwise.llm.tables import keep, passing_tables, slices
@@ -34,8 +35,8 @@ SIMILARITY_PERCENT = 75
 # half standard deviations under the threshold.
 LEAST_ESTIMATE = 0.63
 SLICE_BYTES = 1 << 20
-# Nodes, and shingles of all of them, in a block of a band's members.
-BLOCK, BLOCK_SHINGLES = 512, 500_000
+# Nodes, and bytes of all their texts, in a block of a band's members.
+BLOCK, BLOCK_BYTES = 512, 4_000_000
 UNIT = ("band", "row", "col")
 
 
@@ -49,30 +50,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     smallest doc_id, so a text repeated a million times costs no more than one.
     Should rows share a doc_id, each is returned, and they count as linked.
     """
-    sketches = keep(docs.select("doc_id", "text").mapInArrow(_sketch, SKETCH_SCHEMA), "sketches")
-    filled = sketches.where("n_shingles > 0")
-    classes = keep(filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node")), "shingle-classes")
     with passing_tables(docs.sparkSession) as hold:
-        first = filled.join(classes, ["set_a", "set_b"]).where("doc_id = node")
-        nodes = hold(first.select("node", "n_shingles", "sketch", "bands"), "nodes")
-        shared = hold(_shared_bands(nodes), "shared-bands")
+        sketches = hold(docs.select("doc_id", "text").mapInArrow(_sketch, SKETCH_SCHEMA), "sketches")
+        documents = keep(sketches.select("doc_id", "n_shingles", "set_a", "set_b"), "shingle-sets")
+        classes = documents.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
+        classes = keep(classes, "shingle-classes")
+        shared = hold(_shared_bands(sketches, classes, hold), "shared-bands")
         # Written first, so that Spark knows its size when it plans the joins with it. The
-        # condition holds for all; given one, Spark filters texts before it shuffles them.
+        # condition holds for all; given one, Spark filters rows before it shuffles them.
         wanted = hold(shared.groupBy("node").agg(F.count("*").alias("shared")), "band-nodes").where("shared > 0").select("node")
-        nodes = hold(nodes.drop("bands").join(wanted, "node", "left_semi"), "nodes")
-        texts = docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "left_semi")
-        sets = hold(texts.mapInArrow(_sets, "node bigint, shingles array<bigint>"), "shingle-sets")
-        links = hold(_confirm(hold(_star_pairs(shared, nodes), "pairs"), sets), "links")
-        units = hold(_units(shared, nodes, connected_components(links)), "band-blocks")
-        groups = connected_components(links.unionAll(_cross_links(units, nodes, sets)))
+        nodes = hold(sketches.select(F.col("doc_id").alias("node"), "sketch").join(wanted, "node", "left_semi"), "nodes")
+        texts = hold(docs.select(F.col("doc_id").alias("node"), "text").join(wanted, "node", "left_semi"), "texts")
+        links = hold(_confirm(hold(_star_pairs(shared, nodes), "pairs"), texts), "links")
+        units = hold(_units(shared, connected_components(links)), "band-blocks")
+        groups = connected_components(links.unionAll(_cross_links(units, nodes, texts)))
     classes = classes.join(groups, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc_id")
-    return sketches.join(classes, ["set_a", "set_b"], "left").select(
+    return documents.join(classes, ["set_a", "set_b"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
 
 
-SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch binary, bands array<bigint>"
+SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, n_bytes bigint, set_a bigint, set_b bigint, sketch binary"
+
+SKETCH_COLUMNS = ["doc_id", "n_shingles", "n_bytes", "set_a", "set_b", "sketch"]
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,23 +81,24 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch, "text", SLICE_BYTES):
             shingles, offsets = shingle_sets(part.column("text"))
             sizes = np.diff(offsets)
-            sums = np.concatenate(([0], np.cumsum(shingles, dtype=np.uint64)))
-            twice = np.concatenate(([0], np.cumsum(mix(shingles + np.uint64(1)), dtype=np.uint64)))
+            # With a zero of their own type: mixed with signed integers, sums would turn into floats.
+            zero = np.zeros(1, dtype=np.uint64)
+            sums = np.concatenate((zero, np.cumsum(shingles, dtype=np.uint64)))
+            twice = np.concatenate((zero, np.cumsum(mix(shingles + np.uint64(1)), dtype=np.uint64)))
             sketches = similarity_sketches(shingles, offsets)
             full = pa.array(sizes == 0)
             # Sets differ in their sums; a row without shingles has no set.
             a, b = ((x[offsets[1:]] - x[offsets[:-1]]).view(np.int64) for x in (sums, twice))
-            bands = pa.ListArray.from_arrays(np.arange(0, len(sizes) * BANDS + 1, BANDS, dtype=np.int32), band_keys(sketches).ravel())
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
                     pa.array(sizes.astype(np.int64)),
+                    pc.fill_null(pc.binary_length(part.column("text")), 0).cast(pa.int64()),
                     pa.array(a, mask=np.asarray(full)),
                     pa.array(b, mask=np.asarray(full)),
                     pa.array([s.tobytes() for s in sketches], pa.binary()),
-                    bands,
                 ],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "bands"],
+                names=SKETCH_COLUMNS,
             )
 
 
@@ -128,11 +130,29 @@ def similarity_sketches(elements: np.ndarray, offsets: np.ndarray, size: int = C
     return (mix(cells) & np.uint64(0xFFFF)).astype(np.uint16).reshape(count, size)
 
 
-def _shared_bands(nodes: DataFrame) -> DataFrame:
-    """Bands that several nodes have: band, node, members, and shingles of all of them."""
-    rows = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
-    common = rows.groupBy("band").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles")).where("members > 1")
-    return rows.drop("n_shingles").join(common, "band")
+@F.arrow_udf(ArrayType(LongType()))
+def _bands(sketches: pa.Array) -> pa.Array:
+    keys = band_keys(_stacked(sketches))
+    return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
+
+
+def _stacked(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), dtype=np.uint16).reshape(-1, COORDINATES)
+
+
+def _shared_bands(sketches: DataFrame, classes: DataFrame, hold: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Bands that several nodes have: band, node, members, and bytes of all their texts.
+
+    Bands that only copies of one set have are left out before anything is joined.
+    """
+    filled = sketches.where("n_shingles > 0")
+    rows = filled.select(F.col("doc_id").alias("node"), "n_bytes", "set_a", F.explode(_bands("sketch")).alias("band"))
+    common = rows.groupBy("band").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high")).where("low != high")
+    common = hold(common, "common-bands").where("low != high").select("band")
+    several = rows.drop("set_a").join(common, "band", "left_semi").join(classes.select("node"), "node", "left_semi")
+    several = hold(several, "band-members")
+    members = several.groupBy("band").agg(F.count("*").alias("members"), F.sum("n_bytes").alias("bytes"))
+    return several.drop("n_bytes").join(members, "band")
 
 
 def _star_pairs(shared: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -160,7 +180,7 @@ def _estimate(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((left == right).mean(axis=1))
 
 
-def _units(shared: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
+def _units(shared: DataFrame, groups: DataFrame) -> DataFrame:
     """Members of bands that still hold several components, dealt out to units of work.
 
     A band with many members or long texts is cut into blocks, and each pair of blocks
@@ -168,7 +188,7 @@ def _units(shared: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
     """
     placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.least("members", F.col("shingles") / BLOCK_SHINGLES))).cast("int")
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.least("members", F.col("bytes") / BLOCK_BYTES))).cast("int")
     cells = F.transform(
         F.sequence(F.lit(0), blocks - 1),
         lambda other: F.struct(F.least("own", other).alias("row"), F.greatest("own", other).alias("col")),
@@ -177,16 +197,16 @@ def _units(shared: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.withColumn("cell", F.explode(cells)).select("band", "cell.row", "cell.col", "own", "node", "component")
 
 
-def _cross_links(units: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+def _cross_links(units: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Links that connect components within the units: a, b.
 
     Sketches alone tell which nodes of a unit have a likely partner there. Only those
-    come together again with their full sets, which decide. Pairs never leave a task
+    come together again with their texts, whose full sets decide. Pairs never leave a task
     unless they are links, and then no more of them than connect the unit's nodes.
     """
     likely = _by_unit(units.join(nodes.select("node", "sketch"), "node"))
     likely = likely.mapInArrow(_each_unit(_likely), "band bigint, row int, col int, own int, node bigint, component bigint")
-    full = _by_unit(likely.join(nodes.select("node", "sketch"), "node").join(sets, "node"))
+    full = _by_unit(likely.join(nodes.select("node", "sketch"), "node").join(texts, "node"))
     return full.mapInArrow(_each_unit(_linked), "a bigint, b bigint")
 
 
@@ -217,7 +237,7 @@ def _candidates(unit: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
     """Each row with the later ones that it may be linked with: those of other components
     and similar sketches, if no earlier band brings the two together."""
     own, component = (unit.column(c).to_numpy() for c in ("own", "component"))
-    sketches = np.frombuffer(b"".join(unit.column("sketch").to_pylist()), dtype=np.uint16).reshape(-1, COORDINATES)
+    sketches = _stacked(unit.column("sketch"))
     bands, band = band_keys(sketches), unit.column("band")[0].as_py()
     apart = unit.column("row")[0] != unit.column("col")[0]
     for i in range(unit.num_rows - 1):
@@ -240,7 +260,7 @@ def _likely(unit: pa.Table) -> pa.Table:
 
 def _linked(unit: pa.Table) -> pa.Table:
     nodes, groups = unit.column("node").to_numpy(), unit.column("component").to_numpy().copy()
-    sets = [s.values.to_numpy() for s in unit.column("shingles")]
+    sets = _sets(unit.column("text"))
     pairs = []
     for i, others in _candidates(unit):
         for j in others:
@@ -259,16 +279,28 @@ def _similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * shared >= SIMILARITY_PERCENT * (len(both) - shared)
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * shared >= SIMILARITY_PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough.
+
+    Texts travel rather than their sets, which take about twice the room.
+    """
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return both.mapInArrow(_similar_pairs, "a bigint, b bigint")
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        for rows in slices(batch, "text_a", SLICE_BYTES):
+            for part in slices(rows, "text_b", SLICE_BYTES):
+                alike = [_similar(a, b) for a, b in zip(_sets(part.column("text_a")), _sets(part.column("text_b")))]
+                yield part.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+
+def _sets(texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The sorted shingle set of each text."""
+    sets = []
+    for batch in pa.table({"text": texts}).to_batches():
         for part in slices(batch, "text", SLICE_BYTES):
             shingles, offsets = shingle_sets(part.column("text"))
-            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
-            yield pa.RecordBatch.from_arrays([part.column("node"), lists], names=["node", "shingles"])
+            sets += [shingles[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
+    return sets
