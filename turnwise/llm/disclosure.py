@@ -39,14 +39,26 @@ def personal_spans(text: Column) -> Column:
     def is_ip(value: Column) -> Column:
         return value.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")
 
+    email, ip, card, phone = _hints(text)
     return F.concat(
-        spans_if(text.contains("@"), find_spans(text, EMAIL, "email", 0)),
-        spans_if(text.rlike(r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"), find_spans(text, IP, "ip", 1, is_ip)),
-        spans_if(text.rlike(r"[0-9](?:[ -]?[0-9]){11}"), find_spans(text, CARD, "card", 2, is_card)),
-        spans_if(text.rlike(r"\+[0-9]"), find_spans(text, PHONE, "phone", 3, lambda v: F.length(digits(v)).between(9, 15))),
+        spans_if(email, find_spans(text, EMAIL, "email", 0)),
+        spans_if(ip, find_spans(text, IP, "ip", 1, is_ip)),
+        spans_if(card, find_spans(text, CARD, "card", 2, is_card)),
+        spans_if(phone, find_spans(text, PHONE, "phone", 3, lambda v: F.length(digits(v)).between(9, 15))),
     )
 
 
+def _hints(text: Column) -> list[Column]:
+    """Quick tests, one for each kind, that every text with personal data of the kind passes."""
+    return [text.rlike(r"@[A-Za-z0-9-]++\."), text.rlike(r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"), text.rlike(r"[0-9](?:[ -]?[0-9]){11}"), text.rlike(r"\+[0-9]")]
+
+
+def _split(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents that may hold personal data, and those that surely hold none."""
+    email, ip, card, phone = _hints(F.coalesce("text", F.lit("")))
+    return docs.where(email | ip | card | phone), docs.where(~(email | ip | card | phone))
+
+
 def _passes_luhn(digits: Column) -> Column:
     """From the right, every second digit counts double, less 9 above 9; the sum ends in 0."""
 
@@ -62,34 +74,49 @@ def disclosing_spans(docs: DataFrame) -> DataFrame:
 
     Both are arrays of spans. Revealing words have kind "term" (to be generalised) or
     "identifier" (to be removed) and never overlap personal data. ``docs`` needs doc_id
-    (unique) and text; null texts count as empty. Copies of a text count as one text, so
-    repetition alone makes no word revealing.
+    and text; null texts count as empty, and repeated rows are returned each. Copies of a
+    text name an entity only once, so repetition alone makes no word revealing.
+    """
+    some, none = _split(docs.select("doc_id", "text"))
+    found = some.select("doc_id", "text", personal_spans(F.col("text")).alias("personal"))
+    found = found.join(revealing_words(docs), "doc_id", "left").select("doc_id", "personal", _revealing().alias("revealing"))
+    nothing = F.array().cast(f"array<{SPAN}>")
+    return found.unionAll(none.select("doc_id", nothing, nothing))
+
+
+def revealing_words(docs: DataFrame) -> DataFrame:
+    """Words to hide, with their share of disclosure, in documents that name an entity.
+
+    Columns doc_id (unique) and words (map of word to share). Only texts that may hold
+    personal data are written or shuffled; of all others just their words are counted.
     """
-    text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", text.alias("text")).withColumn("personal", personal_spans(F.col("text")))
-    # Only texts with personal data are needed again.
-    found = keep(found.withColumns({"copy": F.xxhash64("text"), "text": F.when(F.size("personal") > 0, F.col("text"))}), "personal-spans")
-    named = found.where(F.size("personal") > 0).withColumn("entity", F.explode(F.array_distinct(F.transform("personal", lambda s: F.lower(s["value"])))))
-    total = docs.select(F.greatest(F.count("*"), F.lit(2)).alias("texts"))
-    entities = named.select("entity", "copy").distinct().groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= LEAST_TEXTS)
+    entities = F.array_distinct(F.transform(personal_spans(F.col("text")), lambda s: F.lower(s["value"])))
+    named = _split(docs)[0].select("doc_id", "text", F.xxhash64("text").alias("copy"), entities.alias("entities"))
+    named = keep(named.where(F.size("entities") > 0), "entity-texts")
+    texts = keep(named.select("copy", "text", "entities").dropDuplicates(["copy"]), "distinct-entity-texts")
+    entity = F.explode("entities").alias("entity")
+    known = texts.select(entity).groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= LEAST_TEXTS)
+    known = keep(known, "entities")
+    judged = texts.select("copy", entity).join(known, "entity").groupBy("copy").agg(F.collect_list("entity").alias("known"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    seen = named.join(entities, "entity").select("entity", "n_entity", "copy", F.explode(words).alias("word"))
-    both = seen.distinct().groupBy("entity", "n_entity", "word").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= LEAST_TEXTS)
-    both = keep(both, "entity-words")
-    corpus = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
-    spread = corpus.join(both.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("n_word"))
-    known = F.log(F.col("texts") * F.col("n_both") / (F.col("n_entity") * F.greatest("n_word", "n_both"))) / F.log(F.col("texts") / F.col("n_entity"))
-    revealing = both.join(spread, "word").crossJoin(total).where("texts > n_entity").withColumn("share", known).where(F.col("share") >= GENERALISE_AT)
-    hidden = (
-        named.select("doc_id", "entity")
-        .join(revealing.groupBy("entity").agg(F.collect_list(F.struct("word", "share")).alias("words")), "entity")
+    seen = texts.select("copy", "text").join(judged, "copy").select(F.explode("known").alias("entity"), words.alias("words"))
+    both = seen.select("entity", F.explode("words").alias("word")).groupBy("entity", "word").agg(F.count("*").alias("n_both"))
+    both = both.where(F.col("n_both") >= LEAST_TEXTS).join(known, "entity")
+    # Counted before the join, so that words are added up where they are read.
+    spread = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
+    total = docs.select(F.greatest(F.count("*"), F.lit(2))).scalar()
+    gain = F.log(F.col("texts") * F.col("n_both") / (F.col("n_entity") * F.greatest("n_word", "n_both")))
+    shares = both.join(spread, "word").withColumn("texts", total).where("texts > n_entity")
+    shares = shares.withColumn("share", gain / F.log(F.col("texts") / F.col("n_entity"))).where(F.col("share") >= GENERALISE_AT)
+    return (
+        named.select("doc_id", entity)
+        .join(shares.groupBy("entity").agg(F.collect_list(F.struct("word", "share")).alias("words")), "entity")
         .select("doc_id", F.explode("words").alias("w"))
         .groupBy("doc_id", "w.word")
         .agg(F.max("w.share").alias("share"))
         .groupBy("doc_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("word", "share"))).alias("words"))
     )
-    return found.join(hidden, "doc_id", "left").select("doc_id", "personal", _revealing().alias("revealing"))
 
 
 def _revealing() -> Column:
@@ -103,10 +130,12 @@ def _revealing() -> Column:
 def hide_disclosures(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and terms replaced by their kind, as in [EMAIL], and
     identifiers removed. Texts without any stay as they are, null included; other columns
-    stay, and n_chars, if there, follows the text."""
-    spans = disclosing_spans(docs).select("doc_id", _apart(F.concat("personal", "revealing")).alias("_spans")).where(F.size("_spans") > 0)
-    spans = keep(spans, "hidden-spans")
-    names = docs.columns
+    stay, and n_chars, if there, follows the text. Only texts that may hold personal data
+    are shuffled."""
+    names, others = docs.columns, [F.col(c).alias(f"_{c}") for c in docs.columns if c not in ("doc_id", "text")]
+    some, none = _split(docs)
+    found = some.select("doc_id", "text", *others, personal_spans(F.col("text")).alias("personal")).join(revealing_words(docs), "doc_id", "left")
+    found = found.withColumn("spans", _apart(F.concat("personal", _revealing())))
 
     def put(state: Column, span: Column) -> Column:
         before = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
@@ -114,12 +143,13 @@ def hide_disclosures(docs: DataFrame) -> DataFrame:
         return F.struct(span["end"].alias("at"), F.concat(state["parts"], F.array(before, sign)).alias("parts"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    hidden = F.aggregate("_spans", start, put, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    changed = docs.join(spans, "doc_id", "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(hidden))
+    hidden = F.aggregate("spans", start, put, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+    changed = found.withColumn("hidden", F.when(F.size("spans") > 0, hidden).otherwise(F.col("text")))
+    values = {c: F.col(f"_{c}") for c in names} | {"doc_id": F.col("doc_id"), "text": F.col("hidden")}
     if "n_chars" in names:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(length))
-    return changed.select(names)
+        length = F.length("hidden").cast(docs.schema["n_chars"].dataType)
+        values["n_chars"] = F.when(F.size("spans") > 0, length).otherwise(F.col("_n_chars"))
+    return changed.select(*[values[c].alias(c) for c in names]).unionAll(none)
 
 
 def _apart(spans: Column) -> Column:
