@@ -228,16 +228,16 @@ def answer_requests(
     spark = requests.sparkSession
     if replay is None:
         replay = replay_outcomes(replies, renders)
-    keyed = requests.where(F.col("cache_key").isNotNull())
-    with_replay = keyed.join(replay, "question", "left").withColumn(
+    joined = requests.select("request_id", "ts", "question", "cache_key").join(replay, "question", "left").withColumn(
         "q_outcome", F.coalesce(F.col("q_outcome"), F.lit(AI_ERROR))
     )
-    # Read three times below (hot-key split, scan input, final join); a reliable
-    # checkpoint computes the decoding and replay join once.
+    # All steps below read this; a reliable checkpoint decodes the requests and joins
+    # their replay once.
     from turnwise.session import shared_root
 
     shared_root(spark)
-    with_replay = with_replay.checkpoint()
+    joined = joined.checkpoint()
+    with_replay = joined.where(F.col("cache_key").isNotNull())
     req_events = with_replay.select(
         "cache_key",
         F.unix_micros("ts").alias("_t"),
@@ -248,16 +248,19 @@ def answer_requests(
         F.coalesce("gen_length", F.lit(0)).cast("int").alias("_len"),
         (F.col("q_outcome") == GENERATED).alias("_ok"),
     )
-    # Only keys that are requested matter; the semi-join prunes the store first.
-    wanted = keyed.select("cache_key").distinct()
-    store_events = store.join(wanted, "cache_key", "left_semi").select(
+    # Only keys that are requested matter. Of the audio just its length enters the join.
+    wanted = with_replay.select("cache_key").distinct()
+    lengths = store.select(
+        "cache_key", "written_at", "expires_at", "source_request_id", F.octet_length("audio").cast("int").alias("_len")
+    )
+    store_events = lengths.join(wanted, "cache_key", "left_semi").select(
         "cache_key",
         F.unix_micros("written_at").alias("_t"),
         F.lit(0).alias("_kind"),
         F.coalesce("source_request_id", F.lit(0)).alias("_id"),
         F.col("source_request_id").isNotNull().alias("_has_id"),
         F.unix_micros("expires_at").alias("_exp"),
-        F.octet_length("audio").cast("int").alias("_len"),
+        "_len",
         F.lit(False).alias("_ok"),
     )
     n = partitions or spark.sparkContext.defaultParallelism
@@ -305,7 +308,7 @@ def answer_requests(
         F.when(~F.col("hit"), F.col("reply_id")).alias("reply_id"),
         F.when(~F.col("hit"), F.col("render_id")).alias("render_id"),
     )
-    blank = requests.where(F.col("cache_key").isNull()).select(
+    blank = joined.where(F.col("cache_key").isNull()).select(
         "request_id",
         "ts",
         "question",

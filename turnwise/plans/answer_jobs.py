@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnwise.operators import answering, responses
 from turnwise.plans.common import Inputs, keep, utc_day
-from turnwise.session import run_dir
+from turnwise.session import path_exists, run_dir
 
 NEW_BATCH_ID = 20240401
 FAILED = [answering.MISSING_QUESTION, answering.AI_ERROR, answering.EMPTY_ANSWER, answering.TTS_ERROR]
@@ -20,28 +20,53 @@ def _answer(inp: Inputs) -> DataFrame:
     )
 
 
-def run_answering(spark: SparkSession, base_dir: str, batch_id: int = NEW_BATCH_ID) -> dict[str, DataFrame]:
+def stored_writes(inp: Inputs, store_dir: str | None, batch_id: int) -> DataFrame:
+    """The captured store writes and those that earlier runs added to ``store_dir``.
+
+    Rows of ``batch_id`` itself are left out, so that answering a batch again starts
+    from the same store and gives the same writes.
+    """
+    store = inp.raw("response_store")
+    if not store_dir or not path_exists(store.sparkSession, store_dir):
+        return store
+    earlier = store.sparkSession.read.schema(store.schema).parquet(store_dir).where(F.col("batch_id") != batch_id)
+    return store.unionByName(earlier)
+
+
+def run_answering(
+    spark: SparkSession,
+    base_dir: str,
+    batch_id: int = NEW_BATCH_ID,
+    store_dir: str | None = None,
+    replies: DataFrame | None = None,
+    renders: DataFrame | None = None,
+) -> dict[str, DataFrame]:
     """Answer every audio request and keep the results.
 
     Writes ``outcomes`` (one row per request), ``dead_letters`` (failed requests)
     and the new store writes as batch ``batch_id`` of ``store_batches``
     (partitioned by batch_id). Returns those tables plus ``audio``, the bytes
     returned to each hit or generated request, computed lazily from them.
+
+    With ``store_dir``, a folder that lasts between runs, the batches go there and
+    later runs answer from them too. ``replies`` and ``renders`` take the place of the
+    recorded ones.
     """
     inp = Inputs(spark, base_dir)
     folder = run_dir(spark, "answer_questions")
     outcomes_path = f"{folder}/outcomes"
-    _answer(inp).write.parquet(outcomes_path)
+    replies = inp.raw("agent_replies") if replies is None else replies
+    renders = inp.raw("tts_renders") if renders is None else renders
+    store = stored_writes(inp, store_dir, batch_id)
+    answering.answer_requests(inp.requests(), store, replies, renders).write.parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
-    renders = inp.raw("tts_renders")
-    store = inp.raw("response_store")
     audio = answering.answer_audio(outcomes, store, renders)
     # New writes are generated answers only, so their bytes come from their renders.
     generated_audio = outcomes.where(F.col("written")).select("request_id", "render_id").join(
         renders.select("render_id", "audio"), "render_id"
     ).select("request_id", "audio")
     writes = responses.batch_writes(outcomes, generated_audio, batch_id)
-    batches_path = f"{folder}/store_batches"
+    batches_path = store_dir or f"{folder}/store_batches"
     responses.append_batch(batches_path, writes)
     dead = outcomes.where(F.col("outcome").isin(FAILED)).select(
         "request_id", "ts", "question", "outcome", "http_status"
@@ -130,21 +155,20 @@ def dead_letter_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return keep(spark, "dead_letter_requests", {"dead_letters": hooks.unionByName(fetches)})["dead_letters"]
 
 
-def upsert_response_store(spark: SparkSession, base_dir: str, batch_id: int = NEW_BATCH_ID) -> DataFrame:
+def upsert_response_store(
+    spark: SparkSession, base_dir: str, batch_id: int = NEW_BATCH_ID, store_dir: str | None = None
+) -> DataFrame:
     """Merge this run's new writes, as batch ``batch_id``, into the store's current view.
 
     The batch is written into a history folder partitioned by batch_id with
     dynamic partition overwrite, so writing it again replaces only that batch.
-    The view is the latest write per key over the given store and the batch.
+    ``store_dir`` names a history that lasts between runs; without it the run has one
+    of its own. The view is the latest write per key over the given store and the history.
     """
-    run = run_answering(spark, base_dir, batch_id)
-    inp = Inputs(spark, base_dir)
+    run = run_answering(spark, base_dir, batch_id, store_dir)
+    store = Inputs(spark, base_dir).raw("response_store")
     folder = run_dir(spark, "upsert_response_store")
-    history_path = f"{folder}/history"
-    batch = run["store_batches"].where(F.col("batch_id") == batch_id)
-    responses.append_batch(history_path, batch)
-    history = inp.raw("response_store").unionByName(spark.read.schema(batch.schema).parquet(history_path).select(*inp.raw("response_store").columns))
-    view = responses.current_view(history)
+    view = responses.current_view(store.unionByName(run["store_batches"].select(*store.columns)))
     view.write.parquet(f"{folder}/current")
     return spark.read.parquet(f"{folder}/current").select(*responses.VIEW_COLUMNS)
 

@@ -7,10 +7,43 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnwise.operators import answers, enrich
+from turnwise.operators import answers, enrich, responses
+from turnwise.plans import answer_jobs
 from turnwise.plans.common import Inputs, keep
 
 
+def answer_through_backends(
+    spark: SparkSession,
+    base_dir: str,
+    agent_fn: Callable[[str], str],
+    tts_fn: Callable[[str, str], tuple[int, bytes]],
+    voice_id: str,
+    parallelism: int,
+    batch_id: int = answer_jobs.NEW_BATCH_ID,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Outcome of every audio request, with new answers where the store has none to serve.
+
+    Only questions that some request asks while no stored write serves it are sent to
+    the agent, each once, and only their non-empty answers to speech. New audio enters
+    the store as batch ``batch_id``; with a lasting ``store_dir`` the next run serves it.
+    """
+    inp = Inputs(spark, base_dir)
+    asked = inp.requests().where(F.col("cache_key").isNotNull()).select("request_id", "ts", "question", "cache_key")
+    missed = responses.lookup(asked, answer_jobs.stored_writes(inp, store_dir, batch_id)).where(~F.col("hit"))
+    # Replies and renders take the form of recorded ones, one for each question.
+    no_time = F.lit(None).cast("timestamp").alias("requested_at")
+    replies = enrich.generate_answers(missed, agent_fn, parallelism)
+    replies = replies.select(F.monotonically_increasing_id().alias("reply_id"), no_time, "question", "body", "error")
+    replies = keep(spark, "backend_replies", {"replies": replies})["replies"]
+    spoken = answers.assemble_answers(replies.where(F.col("error").isNull()), ["reply_id"])
+    renders = enrich.synthesize_audio(spoken, tts_fn, voice_id, parallelism)
+    renders = renders.select(F.col("reply_id").alias("render_id"), "reply_id", no_time, "status", "audio")
+    renders = keep(spark, "backend_renders", {"renders": renders})["renders"]
+    run = answer_jobs.run_answering(spark, base_dir, batch_id, store_dir, replies, renders)
+    return run["outcomes"].select(*answer_jobs.OUTCOME_COLUMNS)
+
+
 def generate_agent_replies(
     spark: SparkSession, base_dir: str, agent_fn: Callable[[str], str], parallelism: int
 ) -> DataFrame:
