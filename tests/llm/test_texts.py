@@ -3,11 +3,13 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
 
 from turnwise.llm.contamination import benchmark_matches, without_contamination
+from turnwise.llm.ordinal import fit
 from turnwise.llm.piece_bpe import encode_and_decode, read_vocabulary
 from turnwise.llm.quality import select_documents
 from turnwise.llm.token_counts import count_tokens
@@ -76,3 +78,13 @@ def test_grades_carry_over_to_unrated_documents(spark):
     right = sum((i in kept) != poor for i, _, poor, _ in rows[400:])
     assert right >= 190
     assert select_documents(docs, labels.limit(0)).count() == len(rows)
+
+
+def test_features_common_in_poor_texts_mark_them():
+    rng = np.random.default_rng(8)
+    grades = np.repeat([0, 2], [100, 200])
+    everywhere, poor = 1000, 1001
+    texts = [np.append(rng.choice(900, 20, replace=False), [everywhere, poor][: 2 - grade // 2]) for grade in grades]
+    model = fit(np.concatenate(texts), np.cumsum([0, *map(len, texts)]), grades)
+    got = model.positions(np.array([everywhere, poor]), np.arange(3))
+    assert got[0] == 0 and got[1] < -1

@@ -38,35 +38,61 @@ class OrdinalModel:
         return 1 - _share(self.thresholds[None, :] - positions[:, None])
 
 
-def fit(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, steps: int = 150, rate: float = 0.5, sparsity: float = 1e-3, common: float = 0.1) -> OrdinalModel:
+def _alike(owner: np.ndarray, features: np.ndarray, count: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Groups of features that the same texts have: one feature of each, each feature's group, and sizes.
+
+    Such features always get the same weight, so one can stand for all of its group.
+    """
+    marks = np.random.default_rng(0).integers(0, 1 << 32, (2, count)).astype(np.float64)
+    sums = np.stack([np.bincount(features, m[owner], size) for m in marks])
+    _, one, group, copies = np.unique(sums, axis=1, return_index=True, return_inverse=True, return_counts=True)
+    return one, group.ravel(), copies
+
+
+def fit(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, steps: int = 600, rate: float = 0.5, sparsity: float = 1e-3, common: float = 0.1) -> OrdinalModel:
     """Fit the cumulative-link model to texts given as runs of distinct features.
 
-    ``grades`` are 0, 1, ... Each step follows the whole gradient, with a step length
+    ``grades`` are 0, 1, ... Each step follows the gradient over all texts, with a step length
     for each weight, and then pulls weights towards zero, so words that say little
     about the grade get no weight and long texts gather no noise from them. Features of
-    more than a share of ``common`` of the texts are left out, like stop words.
+    more than a share of ``common`` both of all texts and of those of the highest grade
+    are left out, like stop words; what is common only in poor texts marks them.
     """
     count, levels = len(grades), int(grades.max(initial=1)) + 1
     owner = np.repeat(np.arange(count), np.diff(offsets))
     used, features, seen = np.unique(features, return_inverse=True, return_counts=True)
-    rare = (seen <= common * count)[features]
-    owner, features = owner[rare], features[rare]
+    top = grades == levels - 1
+    seen_top = np.bincount(features[top[owner]], minlength=len(used))
+    # A gradient is at most the share of texts with the feature, so below ``sparsity`` no weight ever leaves zero.
+    useful = ((seen <= common * count) | (seen_top <= common * top.sum())) & (seen > sparsity * count)
+    used, owner, features = used[useful], owner[useful[features]], (np.cumsum(useful) - 1)[features[useful[features]]]
+    one, group, copies = _alike(owner, features, count, len(used))
+    stands = np.isin(np.arange(len(used)), one)[features]
+    owner, features = owner[stands], group[features[stands]]
     below = np.array([(np.sum(grades <= k) + 0.5) / (count + 1) for k in range(levels - 1)])
     thresholds = np.log(below / (1 - below))
-    weights, squares, threshold_squares = np.zeros(len(used)), np.full(len(used), 1e-8), np.full(levels - 1, 1e-8)
-    for _ in range(steps if count else 0):
-        at = np.bincount(owner, weights[features], count)
+    weights, squares, threshold_squares = np.zeros(len(copies)), np.full(len(copies), 1e-8), np.full(levels - 1, 1e-8)
+    for turn in range(steps if count else 0):
+        # Between full turns, features that are at zero and not pulled away from it are skipped.
+        full = turn % 20 == 0
+        if full:
+            some_owner, some = owner, features
+        at = np.bincount(some_owner, (weights * copies)[some], count)
         cuts = np.concatenate(([-np.inf], thresholds, [np.inf]))
         high, low = _share(cuts[grades + 1] - at), _share(cuts[grades] - at)
         slope = (high + low - 1) / count
-        gradient = np.bincount(features, slope[owner], len(used))
+        gradient = np.bincount(some, slope[some_owner], len(copies))
         squares += gradient**2
         step = rate / np.sqrt(squares)
         weights += step * gradient
         weights = np.sign(weights) * np.maximum(np.abs(weights) - step * sparsity, 0)
+        if full:
+            moving = ((weights != 0) | (np.abs(gradient) > sparsity))[features]
+            some_owner, some = owner[moving], features[moving]
         chance = np.maximum(high - low, 1e-9)
         moves = np.bincount(grades, high * (1 - high) / chance, levels)[:-1] - np.bincount(grades, low * (1 - low) / chance, levels)[1:]
         threshold_squares += (moves / count) ** 2
         thresholds = np.maximum.accumulate(thresholds + rate * moves / count / np.sqrt(threshold_squares))
+    weights = weights[group]
     kept = weights != 0
     return OrdinalModel(used[kept], weights[kept], thresholds)
