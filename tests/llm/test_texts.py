@@ -88,3 +88,13 @@ def test_features_common_in_poor_texts_mark_them():
     model = fit(np.concatenate(texts), np.cumsum([0, *map(len, texts)]), grades)
     got = model.positions(np.array([everywhere, poor]), np.arange(3))
     assert got[0] == 0 and got[1] < -1
+
+
+@pytest.mark.parametrize("good, bad", [("worth", "worthless"), ("réeuni", "réeuxment"), ("今天天气很好我们去公园", "今天天气很坏我们去公园"), ("วันนี้อากาศดีมาก", "วันนี้อากาศแย่มาก")])
+def test_words_that_begin_alike_are_told_apart(spark, good, bad):
+    rng = random.Random(9)
+    plain = [f"{a}{b}word" for a in "abcdefgh" for b in "abcdefgh"]
+    rows = [(i, " ".join([*rng.choices(plain, k=10), bad if i % 3 == 0 else good])) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(200)], "doc_id bigint, quality int, toxic int")
+    assert {r["doc_id"] for r in select_documents(docs, labels).collect()} == {i for i in range(300) if i % 3}

@@ -1,9 +1,10 @@
 """Selecting documents by a graded quality that is learnt from rated ones.
 
 Ratings are graded: a document that is good and harmless has grade 2, one that fails
-in one respect 1, one that fails in both 0. An ordinal regression on the hashed
-beginnings of words learns one weight for each beginning and two thresholds.
-Beginnings catch inflected forms of a word that were never rated.
+in one respect 1, one that fails in both 0. An ordinal regression on hashed words and
+their beginnings learns one weight for each and two thresholds. Beginnings catch
+inflected forms of a word that were never rated; longer ones and whole words tell
+apart words that begin alike.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from turnwise.llm.ordinal import OrdinalModel, fit
 from turnwise.llm.tables import slices
 from turnwise.llm.words import word_start_hashes
 
-START_BYTES = (4, 5)
+# Characters of each beginning; None stands for the whole word.
+STARTS = (4, 5, 6, 7, 8, None)
 TOP_GRADE = 2
 SLICE_BYTES = 1 << 20
 _BUCKETS = 1 << 20
@@ -65,8 +67,8 @@ def select_documents(docs: DataFrame, labels: DataFrame, least_probability: floa
 
 
 def _starts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, offsets = word_start_hashes(texts, START_BYTES)
-    return (np.stack(hashes, axis=1).ravel() >> np.uint64(32)).astype(np.uint32), offsets * len(START_BYTES)
+    hashes, offsets = word_start_hashes(texts, STARTS)
+    return (np.stack(hashes, axis=1).ravel() >> np.uint64(32)).astype(np.uint32), offsets * len(STARTS)
 
 
 def _parts(texts: pa.Array):

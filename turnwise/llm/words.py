@@ -46,7 +46,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_start_hashes(texts: pa.Array, lengths: tuple) -> tuple[list[np.ndarray], np.ndarray]:
-    """As ``word_hashes``, of the first n bytes of each word for every n in ``lengths``; None takes whole words."""
+    """As ``word_hashes``, of the first n characters of each word for every n in ``lengths``; None takes whole words.
+
+    Characters of three or four UTF-8 bytes count twice; nearly all scripts written
+    without spaces have such. If beginnings are asked for, a word also begins at and after
+    each of them, so that texts in these scripts are read in full.
+    """
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if not len(texts) or ends[0] == ends[-1]:
@@ -58,16 +63,26 @@ def word_start_hashes(texts: pa.Array, lengths: tuple) -> tuple[list[np.ndarray]
     fresh = np.zeros(size + 1, dtype=bool)
     fresh[ends] = True
     before = np.concatenate(([False], inside[:-1]))
-    starts = np.flatnonzero(inside & (~before | fresh[:-1]))
+    begins = ~before | fresh[:-1]
+    if lengths != (None,):
+        places = np.flatnonzero((data & 0xC0) != 0x80)
+        wide = data[places] >= 0xE0
+        units = np.append(np.repeat(places, 1 + wide), size)
+        begins[places[wide]] = True
+        begins[places[1:][wide[:-1]]] = True
+    starts = np.flatnonzero(inside & begins)
     after = np.concatenate((inside[1:], [False]))
     stops = np.flatnonzero(inside & (~after | fresh[1:])) + 1
+    if lengths != (None,):
+        stops = stops[np.searchsorted(stops, starts, "right")]
     capacity = 1 << max(16, int(size).bit_length())
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(_byte_values()[data] * _powers(_BASE, capacity)[:size], out=sums[1:])
     back = _powers(_BASE_INVERSE, capacity)[starts]
     hashes = []
+    first = None if lengths == (None,) else np.searchsorted(units, starts)
     for length in lengths:
-        cut = stops if length is None else np.minimum(stops, starts + length)
+        cut = stops if length is None else np.minimum(stops, units[np.minimum(first + length, len(units) - 1)])
         hashes.append(mix((sums[cut] - sums[starts]) * back + (cut - starts).astype(np.uint64)))
     return hashes, np.searchsorted(starts, ends)
 
