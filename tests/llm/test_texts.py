@@ -65,6 +65,14 @@ def test_benchmark_texts_are_found_despite_edits(spark):
     assert benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_texts_are_found_in_upper_case(spark):
+    items = ["él añadió así más énfasis según él, ñandú", "ο λόγος του ανθρώπου είναι μεγάλος"]
+    docs = spark.createDataFrame([(i, "𝒳É " + "".join(c.upper() for c in t)) for i, t in enumerate(items)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    got = {tuple(r) for r in benchmark_matches(docs, benchmark).collect()}
+    assert got == {(i, i, 3, 3 + len(items[i]), 0) for i in range(len(items))}
+
+
 def test_grades_carry_over_to_unrated_documents(spark):
     rng = random.Random(6)
     plain, good, bad = ([f"{p}{a}{b}word" for a in "abcdefgh" for b in "abcdefgh"] for p in "pgb")

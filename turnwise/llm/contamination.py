@@ -9,6 +9,7 @@ bands of diagonals, and only bands that reach this bound are aligned.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Columns doc_id, item_id, match_start and match_end (characters, end exclusive) and
     edits, one row for each document and item, the closest and then first place.
-    A-Z count as a-z, and any white space as a space. Items of fewer than 16 characters
-    are too short to tell and are not looked for; null and empty texts match nothing.
+    Upper and lower case count as the same, and any ASCII white space as a space. Items
+    of fewer than 16 characters are too short to tell and are not looked for; null and
+    empty texts match nothing.
     The items are sent to the workers in parts of bounded size, with one scan of the
     documents for each part.
     """
@@ -73,11 +75,20 @@ def _scan(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, MATCHES)
 
 
+@lru_cache(maxsize=1)
+def _plain_points() -> np.ndarray:
+    """For each code point up to the last letter with case, the one that it counts as."""
+    folded = [(c.casefold(), c.lower()) for c in map(chr, range(0x20000))]
+    points = np.array([ord(fold if len(fold) == 1 else low[0]) for fold, low in folded], dtype=np.uint32)
+    points[9:14] = 32
+    return points
+
+
 def characters(text: str) -> np.ndarray:
-    """Code points, with A-Z as a-z and all ASCII white space as spaces."""
+    """Code points, one for each character, in lower case and with all ASCII white space as spaces."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    points = np.where((points >= 65) & (points <= 90), points + np.uint32(32), points)
-    return np.where((points >= 9) & (points <= 13), np.uint32(32), points)
+    plain = _plain_points()
+    return np.where(points < len(plain), plain[np.minimum(points, len(plain) - 1)], points)
 
 
 def gram_hashes(points: np.ndarray) -> np.ndarray:
