@@ -87,8 +87,8 @@ def disclosing_spans(docs: DataFrame) -> DataFrame:
 def revealing_words(docs: DataFrame) -> DataFrame:
     """Words to hide, with their share of disclosure, in documents that name an entity.
 
-    Columns doc_id (unique) and words (map of word to share). Only texts that may hold
-    personal data are written or shuffled; of all others just their words are counted.
+    Columns doc_id (unique) and words (map of word to share). Everything is counted over
+    distinct texts, so each text is shuffled once; only those that name an entity are written.
     """
     entities = F.array_distinct(F.transform(personal_spans(F.col("text")), lambda s: F.lower(s["value"])))
     named = _split(docs)[0].select("doc_id", "text", F.xxhash64("text").alias("copy"), entities.alias("entities"))
@@ -103,8 +103,8 @@ def revealing_words(docs: DataFrame) -> DataFrame:
     both = seen.select("entity", F.explode("words").alias("word")).groupBy("entity", "word").agg(F.count("*").alias("n_both"))
     both = both.where(F.col("n_both") >= LEAST_TEXTS).join(known, "entity")
     # Counted before the join, so that words are added up where they are read.
-    spread = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
-    total = docs.select(F.greatest(F.count("*"), F.lit(2))).scalar()
+    spread = docs.select("text").distinct().select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
+    total = docs.select(F.greatest(F.count_distinct(F.xxhash64("text")), F.lit(2))).scalar()
     gain = F.log(F.col("texts") * F.col("n_both") / (F.col("n_entity") * F.greatest("n_word", "n_both")))
     shares = both.join(spread, "word").withColumn("texts", total).where("texts > n_entity")
     shares = shares.withColumn("share", gain / F.log(F.col("texts") / F.col("n_entity"))).where(F.col("share") >= GENERALISE_AT)
@@ -130,8 +130,7 @@ def _revealing() -> Column:
 def hide_disclosures(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and terms replaced by their kind, as in [EMAIL], and
     identifiers removed. Texts without any stay as they are, null included; other columns
-    stay, and n_chars, if there, follows the text. Only texts that may hold personal data
-    are shuffled."""
+    stay, and n_chars, if there, follows the text."""
     names, others = docs.columns, [F.col(c).alias(f"_{c}") for c in docs.columns if c not in ("doc_id", "text")]
     some, none = _split(docs)
     found = some.select("doc_id", "text", *others, personal_spans(F.col("text")).alias("personal")).join(revealing_words(docs), "doc_id", "left")
