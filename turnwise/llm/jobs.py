@@ -22,6 +22,7 @@ from turnwise.llm.quality import select_documents
 from turnwise.llm.spans import count_of, written
 from turnwise.llm.tables import read_table
 from turnwise.llm.token_counts import count_tokens
+from turnwise.llm.whitening import whiten
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,6 +35,12 @@ def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     return embedding_groups(read_table(spark, base_dir, "embeddings"))
 
 
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vectors on their 32 leading principal components, each of variance one."""
+    white = whiten(read_table(spark, base_dir, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
 def document_token_counts(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 1,024 tokens."""
     counts = count_tokens(read_table(spark, base_dir, "documents"), tokenizer or tokenizer_file("byte_bpe_50k.json"))
