@@ -17,6 +17,7 @@ from turnwise.llm.credentials import credential_spans
 from turnwise.llm.disclosure import disclosing_spans
 from turnwise.llm.embedding_groups import embedding_groups
 from turnwise.llm.near_duplicates import near_duplicates
+from turnwise.llm.neighbour_search import nearest_neighbours
 from turnwise.llm.piece_bpe import encode_and_decode, read_vocabulary
 from turnwise.llm.quality import select_documents
 from turnwise.llm.spans import count_of, written
@@ -35,6 +36,11 @@ def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     return embedding_groups(read_table(spark, base_dir, "embeddings"))
 
 
+def embedding_neighbours(spark: SparkSession, base_dir: str, every: int = 50) -> DataFrame:
+    """The five nearest vectors of each vector whose id is a multiple of ``every``."""
+    return nearest_neighbours(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % every == 0)
+
+
 def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vectors on their 32 leading principal components, each of variance one."""
     white = whiten(read_table(spark, base_dir, "embeddings"))
