@@ -222,7 +222,8 @@ def _search(classes: DataFrame, count: int, recall: float, partition_rows: int)
     def blocks(df: DataFrame, size: int, name: str) -> DataFrame:
         return df.groupBy("partition").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
 
-    cuts = blocks(placed, BLOCK, "blocks").join(blocks(queries, QUERY_BLOCK, "query_blocks"), "partition")
+    # At most MAX_PARTITIONS rows and one for each other vector length.
+    cuts = F.broadcast(blocks(placed, BLOCK, "blocks").join(blocks(queries, QUERY_BLOCK, "query_blocks"), "partition"))
     own = {name: F.pmod(F.xxhash64("node"), name).cast("int") for name in ("blocks", "query_blocks")}
     every = {name: F.explode(F.sequence(F.lit(0), F.col(name) - 1)) for name in own}
     there = placed.join(cuts, "partition").withColumn("block", own["blocks"]).withColumn("query_block", every["query_blocks"])
