@@ -20,8 +20,8 @@ from turnwise.llm.components import connected_components
 from turnwise.llm.tables import keep
 
 COSINE = 0.95
-CELL_ROWS, MAX_CELLS, TRAINING_ROWS = 2_000, 4_096, 50_000
-BLOCK = 2_048
+CELL_ROWS, MAX_CELLS, TRAINING_ROWS = 8_192, 4_096, 50_000
+BLOCK = 8_192
 
 
 def embedding_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -109,30 +109,34 @@ def _place(classes: DataFrame, cosine: float) -> DataFrame:
 def _compare(placed: DataFrame, cosine: float) -> DataFrame:
     """Links of each vector (a, links) and enough pairs (a, b) to connect what is linked.
 
-    A cell is cut into blocks, and each block of vectors at home is compared with each
-    block of all, so a crowded cell becomes many units of work of bounded size.
+    The vectors at home in a cell are cut into rows of a grid and all vectors in it into
+    columns, so a crowded cell becomes many units of work of bounded size. A vector is
+    copied once for each row or column that it has to meet.
     """
-    blocks = placed.groupBy("size", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    rows = placed.join(F.broadcast(blocks), ["size", "cell"])  # at most MAX_CELLS rows for each vector length
-    own, every = F.pmod(F.xxhash64("node"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    counts = {"rows": F.count_if("home"), "cols": F.count("*")}
+    grid = placed.groupBy("size", "cell").agg(*[F.ceil(F.greatest(count, F.lit(1)) / BLOCK).cast("int").alias(name) for name, count in counts.items()])
+    rows = placed.join(F.broadcast(grid), ["size", "cell"])  # at most MAX_CELLS rows for each vector length
+    own = {name: F.pmod(F.xxhash64("node"), name).cast("int") for name in counts}
+    every = {name: F.explode(F.sequence(F.lit(0), F.col(name) - 1)) for name in counts}
     columns = ["size", "cell", "row", "col", "asks", "node", "copies", "embedding"]
-    asking = rows.where("home").withColumns({"row": own, "asks": F.lit(True)}).withColumn("col", every).select(columns)
-    asked = rows.withColumns({"col": own, "asks": F.lit(False)}).withColumn("row", every).select(columns)
+    asking = rows.where("home").withColumns({"row": own["rows"], "asks": F.lit(True)}).withColumn("col", every["cols"]).select(columns)
+    asked = rows.withColumns({"col": own["cols"], "asks": F.lit(False)}).withColumn("row", every["rows"]).select(columns)
 
     def links(table: pa.Table) -> pa.Table:
         asks = table.column("asks").combine_chunks()
         left, right = table.filter(asks), table.filter(pc.invert(asks))
         if not left.num_rows or not right.num_rows:
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()), "links": pa.array([], pa.int64())})
-        close = _units(left.column("embedding").combine_chunks()) @ _units(right.column("embedding").combine_chunks()).T >= cosine
-        a, b = left.column("node").to_numpy(), right.column("node").to_numpy()
-        counts = close @ right.column("copies").to_numpy().astype(np.float64)
+        x, y = (_units(side.column("embedding").combine_chunks()) for side in (left, right))
+        a, b, copies = left.column("node").to_numpy(), right.column("node").to_numpy(), right.column("copies").to_numpy()
+        close = np.concatenate([x[start : start + 256] @ y.T >= cosine for start in range(0, len(x), 256)])
+        counts = np.array([copies[row].sum() for row in close])
         pairs = np.array(_spanning_pairs(close, a, b), dtype=np.int64).reshape(-1, 2)
         return pa.table(
             {
                 "a": np.concatenate((a, pairs[:, 0])),
                 "b": pa.concat_arrays([pa.nulls(len(a), pa.int64()), pa.array(pairs[:, 1])]),
-                "links": np.concatenate((counts.astype(np.int64), np.zeros(len(pairs), np.int64))),
+                "links": np.concatenate((counts, np.zeros(len(pairs), np.int64))),
             }
         )
 
