@@ -6,6 +6,19 @@ from dataclasses import dataclass
 
 import numpy as np
 
+SPARSITY, COMMON = 1e-3, 0.1
+
+
+def tells_grades(seen, seen_top, count: int, count_top: int):
+    """Whether a feature can get a weight, from how many of all texts and of the top grade's have it.
+
+    Works on arrays and on Spark columns. A gradient is at most the share of texts with the
+    feature, so below ``SPARSITY`` no weight ever leaves zero. Features of more than a share
+    of ``COMMON`` both of all texts and of the top grade's are left out, like stop words;
+    what is common only in poor texts marks them.
+    """
+    return ((seen <= COMMON * count) | (seen_top <= COMMON * count_top)) & (seen > SPARSITY * count)
+
 
 def _share(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
@@ -49,22 +62,19 @@ def _alike(owner: np.ndarray, features: np.ndarray, count: int, size: int) -> tu
     return one, group.ravel(), copies
 
 
-def fit(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, steps: int = 600, rate: float = 0.5, sparsity: float = 1e-3, common: float = 0.1) -> OrdinalModel:
+def fit(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, steps: int = 600, rate: float = 0.5) -> OrdinalModel:
     """Fit the cumulative-link model to texts given as runs of distinct features.
 
     ``grades`` are 0, 1, ... Each step follows the gradient over all texts, with a step length
     for each weight, and then pulls weights towards zero, so words that say little
-    about the grade get no weight and long texts gather no noise from them. Features of
-    more than a share of ``common`` both of all texts and of those of the highest grade
-    are left out, like stop words; what is common only in poor texts marks them.
+    about the grade get no weight and long texts gather no noise from them.
     """
     count, levels = len(grades), int(grades.max(initial=1)) + 1
     owner = np.repeat(np.arange(count), np.diff(offsets))
     used, features, seen = np.unique(features, return_inverse=True, return_counts=True)
     top = grades == levels - 1
     seen_top = np.bincount(features[top[owner]], minlength=len(used))
-    # A gradient is at most the share of texts with the feature, so below ``sparsity`` no weight ever leaves zero.
-    useful = ((seen <= common * count) | (seen_top <= common * top.sum())) & (seen > sparsity * count)
+    useful = tells_grades(seen, seen_top, count, top.sum())
     used, owner, features = used[useful], owner[useful[features]], (np.cumsum(useful) - 1)[features[useful[features]]]
     one, group, copies = _alike(owner, features, count, len(used))
     stands = np.isin(np.arange(len(used)), one)[features]
@@ -85,9 +95,9 @@ def fit(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray, steps: in
         squares += gradient**2
         step = rate / np.sqrt(squares)
         weights += step * gradient
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * sparsity, 0)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * SPARSITY, 0)
         if full:
-            moving = ((weights != 0) | (np.abs(gradient) > sparsity))[features]
+            moving = ((weights != 0) | (np.abs(gradient) > SPARSITY))[features]
             some_owner, some = owner[moving], features[moving]
         chance = np.maximum(high - low, 1e-9)
         moves = np.bincount(grades, high * (1 - high) / chance, levels)[:-1] - np.bincount(grades, low * (1 - low) / chance, levels)[1:]
