@@ -8,6 +8,7 @@ import json
 import brute
 
 from turnwise.plans import answer_jobs, enrich_jobs
+from turnwise.plans.common import Inputs
 
 KINDS = ["ai_error", "empty_answer", "tts_error", "generated", "generated"]
 
@@ -47,7 +48,8 @@ def test_misses_go_to_the_backends_and_stay_in_the_store(spark, base, tmp_path,
         return by_request(enrich_jobs.answer_through_backends(spark, base, *backends(), batch_id=batch_id, store_dir=store).collect())
 
     def written():
-        return sorted((r["batch_id"], r["source_request_id"]) for r in spark.read.parquet(store).select("batch_id", "source_request_id").collect())
+        rows = answer_jobs.store_batches(Inputs(spark, base), store).read()
+        return sorted((r["batch_id"], r["source_request_id"]) for r in rows.select("batch_id", "source_request_id").collect())
 
     assert run(1) == want
     first = written()

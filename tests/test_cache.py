@@ -180,20 +180,27 @@ def test_upsert_response_store(spark, base):
     assert got == want
 
 
-def test_append_batch_twice_changes_nothing(spark, tmp_path):
-    from turnwise.operators import responses
-
-    t = dt.datetime(2024, 3, 1)
-    schema = "cache_key string, audio binary, written_at timestamp, expires_at timestamp, source_request_id long, batch_id long"
-    other = spark.createDataFrame([("k", b"a", t, t + dt.timedelta(days=1), 1, 1)], schema)
-    batch = spark.createDataFrame([("k", b"b", t + dt.timedelta(hours=1), t + dt.timedelta(days=1), 2, 2)], schema)
-    path = str(tmp_path / "history")
-    responses.append_batch(path, other)
-    responses.append_batch(path, batch)
-    first = sorted(map(tuple, spark.read.parquet(path).collect()))
-    responses.append_batch(path, batch)
-    assert sorted(map(tuple, spark.read.parquet(path).collect())) == first
-    assert len(first) == 2
+def test_writing_a_batch_again_replaces_it_alone(spark, tmp_path):
+    from turnwise.operators.batches import BatchTable
+
+    table = BatchTable(spark, str(tmp_path / "history"), "k string, n long")
+
+    def rows():
+        return sorted(map(tuple, table.read().collect()))
+
+    assert rows() == [] and table.finished() == {}
+    one, two = (spark.createDataFrame([(k, n)], "k string, n long") for k, n in (("a", 1), ("b", 2)))
+    table.write(1, one)
+    table.write(2, two)
+    assert rows() == [("a", 1), ("b", 2)]
+    table.write(2, two)
+    assert rows() == [("a", 1), ("b", 2)] and set(table.finished()) == {1, 2}
+    # A stopped write: rows without a record of its end.
+    two.write.parquet(str(tmp_path / "history/rows/batch_id=1/write=stopped"))
+    assert rows() == [("a", 1), ("b", 2)]
+    table.write(2, two.where("n > 5"))
+    assert rows() == [("a", 1)] and set(table.finished()) == {1, 2}
+    assert [r["k"] for r in table.read(before=1).collect()] == [] and [r["k"] for r in table.read(without=2).collect()] == ["a"]
 
 
 def test_lookup_small_rows_far_expiry(spark):

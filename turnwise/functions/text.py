@@ -67,3 +67,8 @@ def query_escape(c) -> Column:
 def count_words(c) -> Column:
     """Number of maximal runs of non-white-space code points."""
     return F.regexp_count(_col(c), F.lit(f"[^{WHITE_SPACE_CLASS}]+")).cast("int")
+
+
+def words(c) -> Column:
+    """Maximal runs of letters, marks and numbers, in order."""
+    return F.regexp_extract_all(_col(c), F.lit(r"([\p{L}\p{M}\p{N}]+)"), F.lit(1))

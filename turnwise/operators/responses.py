@@ -187,20 +187,6 @@ def batch_writes(outcomes: DataFrame, audio: DataFrame, batch_id: int, ttl_hours
     )
 
 
-def append_batch(history_dir: str, writes: DataFrame) -> None:
-    """Write one batch into a history folder partitioned by batch_id.
-
-    Only the batch's own partition is replaced, so writing the same batch again
-    changes nothing and other batches are untouched.
-    """
-    (
-        writes.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(history_dir)
-    )
-
-
 def masked_writes(history: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Empty writes that hide an older write that would still be serving.
 

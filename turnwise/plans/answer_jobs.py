@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnwise.operators import answering, responses
+from turnwise.operators.batches import BatchTable
 from turnwise.plans.common import Inputs, keep, utc_day
-from turnwise.session import path_exists, run_dir
+from turnwise.session import run_dir
 
 NEW_BATCH_ID = 20240401
 FAILED = [answering.MISSING_QUESTION, answering.AI_ERROR, answering.EMPTY_ANSWER, answering.TTS_ERROR]
@@ -20,6 +23,11 @@ def _answer(inp: Inputs) -> DataFrame:
     )
 
 
+def store_batches(inp: Inputs, store_dir: str) -> BatchTable:
+    """The store writes that runs add to the folder ``store_dir``, by batch."""
+    return BatchTable(inp.spark, store_dir, inp.raw("response_store").schema)
+
+
 def stored_writes(inp: Inputs, store_dir: str | None, batch_id: int) -> DataFrame:
     """The captured store writes and those that earlier runs added to ``store_dir``.
 
@@ -27,10 +35,7 @@ def stored_writes(inp: Inputs, store_dir: str | None, batch_id: int) -> DataFram
     from the same store and gives the same writes.
     """
     store = inp.raw("response_store")
-    if not store_dir or not path_exists(store.sparkSession, store_dir):
-        return store
-    earlier = store.sparkSession.read.schema(store.schema).parquet(store_dir).where(F.col("batch_id") != batch_id)
-    return store.unionByName(earlier)
+    return store.unionByName(store_batches(inp, store_dir).read(without=batch_id)) if store_dir else store
 
 
 def run_answering(
@@ -45,7 +50,7 @@ def run_answering(
 
     Writes ``outcomes`` (one row per request), ``dead_letters`` (failed requests)
     and the new store writes as batch ``batch_id`` of ``store_batches``
-    (partitioned by batch_id). Returns those tables plus ``audio``, the bytes
+    (an ``operators.batches`` table). Returns those tables plus ``audio``, the bytes
     returned to each hit or generated request, computed lazily from them.
 
     With ``store_dir``, a folder that lasts between runs, the batches go there and
@@ -61,13 +66,8 @@ def run_answering(
     answering.answer_requests(inp.requests(), store, replies, renders).write.parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
     audio = answering.answer_audio(outcomes, store, renders)
-    # New writes are generated answers only, so their bytes come from their renders.
-    generated_audio = outcomes.where(F.col("written")).select("request_id", "render_id").join(
-        renders.select("render_id", "audio"), "render_id"
-    ).select("request_id", "audio")
-    writes = responses.batch_writes(outcomes, generated_audio, batch_id)
-    batches_path = store_dir or f"{folder}/store_batches"
-    responses.append_batch(batches_path, writes)
+    batches = store_batches(inp, store_dir or f"{folder}/store_batches")
+    batches.write(batch_id, new_writes(outcomes, renders, batch_id))
     dead = outcomes.where(F.col("outcome").isin(FAILED)).select(
         "request_id", "ts", "question", "outcome", "http_status"
     )
@@ -75,11 +75,65 @@ def run_answering(
     return {
         "outcomes": outcomes,
         "audio": audio,
-        "store_batches": spark.read.schema(writes.schema).parquet(batches_path),
+        "store_batches": batches.read(),
         "dead_letters": spark.read.parquet(f"{folder}/dead_letters"),
     }
 
 
+def new_writes(outcomes: DataFrame, renders: DataFrame, batch_id: int) -> DataFrame:
+    """Store rows for the answers that were generated; their bytes come from their renders."""
+    audio = outcomes.where("written").select("request_id", "render_id").join(renders.select("render_id", "audio"), "render_id")
+    return responses.batch_writes(outcomes, audio.select("request_id", "audio"), batch_id)
+
+
+BACKFILL_OUTCOMES = (
+    "request_id bigint, ts timestamp, cache_key string, outcome string, http_status int, source_request_id bigint, "
+    "audio_length int, written boolean, carried boolean"
+)
+
+
+def backfill_answers_daily(spark: SparkSession, base_dir: str, store_dir: str | None = None, again: tuple[date, ...] = ()) -> DataFrame:
+    """Answer the recorded requests in one run per UTC day, on one store that lasts.
+
+    Each run answers a day's requests from the captured store and what the runs of earlier
+    days stored, and adds its own writes under ``store_dir`` as the day's batch, with each
+    request's outcome. Days that are finished there are not run again, so a stopped series
+    goes on where it ended; ``again`` names days to repeat, which gives the same rows and
+    the same store. Without ``store_dir`` the series has a folder of its own.
+
+    One row per day with requests: run_date, requests, hits, carried_hits (served by what an
+    earlier day's run stored), generated, failed and writes.
+    """
+    inp = Inputs(spark, base_dir)
+    store_dir = store_dir or run_dir(spark, "backfill_answers_daily")
+    store, renders = inp.raw("response_store"), inp.raw("tts_renders")
+    writes, done = store_batches(inp, f"{store_dir}/writes"), BatchTable(spark, f"{store_dir}/outcomes", BACKFILL_OUTCOMES)
+    requests = inp.requests().withColumn("day", F.date_format("ts", "yyyyMMdd").cast("bigint"))
+    tables = keep(spark, "backfill", {"requests": requests, "replay": answering.replay_outcomes(inp.raw("agent_replies"), renders)}, {"requests": ["day"]})
+    days = {row["day"] for row in tables["requests"].select("day").distinct().collect()}
+    repeated = {int(f"{day:%Y%m%d}") for day in again}
+    for day in sorted(days - set(done.finished()) | days & repeated):
+        earlier = writes.read(before=day)
+        asked = tables["requests"].where(F.col("day") == day).drop("day")
+        answered = answering.answer_requests(asked, store.unionByName(earlier), inp.raw("agent_replies"), renders, replay=tables["replay"])
+        answered = keep(spark, "backfill", {f"answered-{day}": answered})[f"answered-{day}"]
+        writes.write(day, new_writes(answered, renders, day))
+        made = earlier.select("cache_key", F.col("written_at").alias("hit_written_at"), "source_request_id", F.lit(True).alias("made"))
+        served = answered.join(made, ["cache_key", "hit_written_at", "source_request_id"], "left")
+        carried = (F.col("outcome") == answering.HIT) & ~F.col("hit_from_run") & F.col("made").isNotNull()
+        # Recorded last: the day is finished when its outcomes are.
+        done.write(day, served.withColumn("carried", F.coalesce(carried, F.lit(False))))
+    outcome = F.col("outcome")
+    return done.read().groupBy(utc_day("ts").alias("run_date")).agg(
+        F.count("*").alias("requests"),
+        F.count_if(outcome == answering.HIT).alias("hits"),
+        F.count_if("carried").alias("carried_hits"),
+        F.count_if(outcome == answering.GENERATED).alias("generated"),
+        F.count_if(outcome.isin(FAILED)).alias("failed"),
+        F.count_if("written").alias("writes"),
+    )
+
+
 def answer_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outcome of every audio request read through the store: hit, generated or a failure."""
     return run_answering(spark, base_dir)["outcomes"].select(*OUTCOME_COLUMNS)
@@ -160,8 +214,7 @@ def upsert_response_store(
 ) -> DataFrame:
     """Merge this run's new writes, as batch ``batch_id``, into the store's current view.
 
-    The batch is written into a history folder partitioned by batch_id with
-    dynamic partition overwrite, so writing it again replaces only that batch.
+    Writing the batch again replaces only that batch, also if it has no rows now.
     ``store_dir`` names a history that lasts between runs; without it the run has one
     of its own. The view is the latest write per key over the given store and the history.
     """

@@ -168,3 +168,23 @@ def tts_retry_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     return a.join(per_reply.where(F.col("_any_ok") == 0), "reply_id").select(
         "reply_id", "answer", "attempts", F.col("_last.status").alias("last_status"), F.col("_last.error").alias("last_error")
     )
+
+
+def answer_drift_by_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How alike a fresh answer is to the previous one to the same question, by its age.
+
+    The similarity of two answers is the share of their distinct words, in lower case, that
+    both have; it tells how long stored answers may be reused. Each key's answers are
+    compared with the one just before, in time buckets, so a popular question is spread out.
+
+    Columns: age_hours (whole hours between the two), pairs, similarity (their mean).
+    """
+    replies = Inputs(spark, base_dir).raw("agent_replies")
+    answered = answers.assemble_answers(replies, ["reply_id", "requested_at", "question"]).where("answer != ''")
+    found = answered.select("reply_id", "requested_at", reply_key(F.col("question")).alias("key"), F.array_distinct(text.words(text.simple_lower("answer"))).alias("words"))
+    found = found.withColumn("day", timeline.time_bucket("requested_at", 86_400))
+    pairs = timeline.with_previous(found, ["key"], "day", ["requested_at", "reply_id"], ["requested_at", "words"]).where("prev_words is not null")
+    either = F.size(F.array_union("words", "prev_words"))
+    alike = F.when(either == 0, 1.0).otherwise(F.size(F.array_intersect("words", "prev_words")) / either)
+    age = F.floor((F.unix_micros("requested_at") - F.unix_micros("prev_requested_at")) / F.lit(3_600_000_000)).cast("bigint")
+    return pairs.groupBy(age.alias("age_hours")).agg(F.count("*").alias("pairs"), F.avg(alike).alias("similarity"))

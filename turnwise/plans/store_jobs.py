@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from turnwise.functions import text
 from turnwise.operators import responses
+from turnwise.operators.answers import assemble_answers
 from turnwise.plans.common import Inputs, keep
 
 
@@ -110,3 +111,57 @@ def replayed_store_writes(spark: SparkSession, base_dir: str) -> DataFrame:
         .where(F.col("copies") >= 2)
         .select("cache_key", "written_at", "source_request_id", "batch_id", "copies")
     )
+
+
+def store_write_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time from each cache miss to the store write that was made for it.
+
+    A write belongs to a miss by its source request and key; of several, the first
+    non-empty one after the miss counts. A miss whose answer failed or was empty has none.
+    Columns: request_id, cache_key, missed_at, written_at, latency_seconds.
+    """
+    inp = Inputs(spark, base_dir)
+    store = inp.raw("response_store")
+    asked = responses.lookup(inp.keyed_requests().select("request_id", "ts", "cache_key"), store)
+    misses = asked.where("not hit").select("request_id", "cache_key", F.col("ts").alias("missed_at"))
+    made = store.where(F.octet_length("audio") > 0).select(F.col("source_request_id").alias("request_id"), F.col("cache_key").alias("key"), "written_at")
+    own = (misses["request_id"] == made["request_id"]) & (misses["cache_key"] == made["key"]) & (made["written_at"] >= misses["missed_at"])
+    filled = misses.join(made, own, "left").select(misses["request_id"], "cache_key", "missed_at", "written_at")
+    first = filled.groupBy("request_id", "cache_key", "missed_at").agg(F.min("written_at").alias("written_at"))
+    took = (F.unix_micros("written_at") - F.unix_micros("missed_at")) / F.lit(1e6)
+    return first.withColumn("latency_seconds", took)
+
+
+def rebuild_response_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history of store writes, rebuilt from recorded agent and speech calls.
+
+    Every render that gave audio for a usable answer was written to the store when it was
+    made, for 24 hours. Writes ``history`` with the audio, partitioned by batch_id (the UTC
+    day as yyyymmdd), and ``current`` with each key's latest write, expired or empty or not.
+
+    Columns: render_id, cache_key, written_at, expires_at, source_request_id, audio_length,
+    batch_id, latest.
+    """
+    inp = Inputs(spark, base_dir)
+    replies = inp.raw("agent_replies").where(F.col("error").isNull() & ~text.is_blank("question"))
+    answered = assemble_answers(replies, ["reply_id", "fetch_id", "question"]).where("answer != ''")
+    spoken = inp.raw("tts_renders").where((F.col("status") == 200) & F.col("audio").isNotNull())
+    written = F.col("requested_at")
+    history = spoken.join(answered, "reply_id").select(
+        "render_id",
+        text.key_of_raw("question").alias("cache_key"),
+        "audio",
+        written.alias("written_at"),
+        (written + F.expr(f"INTERVAL {responses.TTL_HOURS} HOURS")).alias("expires_at"),
+        F.col("fetch_id").alias("source_request_id"),
+        F.date_format(written, "yyyyMMdd").cast("bigint").alias("batch_id"),
+    )
+    history = keep(spark, "rebuild_response_store", {"history": history}, {"history": ["batch_id"]})["history"]
+    columns = ["render_id", "expires_at", F.octet_length("audio").cast("int").alias("audio_length"), "batch_id"]
+    last = history.groupBy("cache_key").agg(F.max(F.struct("written_at", "source_request_id", *columns)).alias("last"))
+    current = keep(spark, "rebuild_response_store", {"current": last.select("cache_key", "last.*")})["current"]
+    # Joined by render, not by key, so a key with very many writes stays spread out.
+    latest = current.select("render_id", F.lit(True).alias("latest"))
+    return history.join(latest, "render_id", "left").select(
+        "render_id", "cache_key", "written_at", "expires_at", "source_request_id", columns[2], "batch_id", F.coalesce("latest", F.lit(False)).alias("latest")
+    )
