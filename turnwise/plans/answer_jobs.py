@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnwise.operators import answering, responses
+from turnwise.functions import text
+from turnwise.operators import answering, answers, calls, responses, routing
 from turnwise.operators.batches import BatchTable
 from turnwise.plans.common import Inputs, keep, utc_day
 from turnwise.session import run_dir
@@ -236,7 +237,7 @@ def call_outcomes(spark: SparkSession, base_dir: str, gap_seconds: int = 300, ma
 
     Columns: caller, call_no, questions, hits, generated, failed, unfetched.
     """
-    from turnwise.operators import calls, linking
+    from turnwise.operators import linking
 
     inp = Inputs(spark, base_dir)
     turns = inp.turns()
@@ -252,3 +253,39 @@ def call_outcomes(spark: SparkSession, base_dir: str, gap_seconds: int = 300, ma
         F.count(F.when(F.col("outcome").isin(FAILED), 1)).alias("failed"),
         F.count(F.when(F.col("played") & F.col("fetch_id").isNull(), 1)).alias("unfetched"),
     )
+
+
+def export_call_log(spark: SparkSession, base_dir: str, gap_seconds: int = 300) -> DataFrame:
+    """Every turn of every call with what was said, how it was answered and the answer heard.
+
+    Turns ask the store as audio requests do, in the order in which they came. The answer of
+    a generated one is what was sent to speech. A hit repeats the answer that made its audio:
+    that of an earlier turn or, for audio from the captured store, that of the latest agent
+    call for the request that stored it, if one was recorded. Writes ``call_log``.
+
+    Columns: request_id, caller, call_no, turn, ts, text, outcome, answer.
+    """
+    inp = Inputs(spark, base_dir)
+    turns = keep(spark, "export_call_log", {"turns": inp.turns().select("request_id", "ts", "caller", "action", "text")})["turns"]
+    numbered = calls.sessionize_calls(turns, gap_seconds).select("request_id", "caller", "call_no", "turn", "ts", "text", "action")
+    replies = inp.raw("agent_replies")
+    asked = turns.where((F.col("action") == routing.ANSWER) & (F.col("text") != ""))
+    asked = asked.select("request_id", "ts", F.col("text").alias("question"), text.store_key(F.col("text")).alias("cache_key"))
+    answered = answering.answer_requests(asked, inp.raw("response_store"), replies, inp.raw("tts_renders"))
+    answered = keep(spark, "export_call_log", {"answered": answered.select("request_id", "outcome", "source_request_id", "hit_from_run", "written", "reply_id")})["answered"]
+
+    said = answers.assemble_answers(replies, ["reply_id", "fetch_id", "requested_at"]).where("answer != ''")
+    said = keep(spark, "export_call_log", {"answers": said})["answers"]
+    generated = answered.where(F.col("outcome") == answering.GENERATED).join(said, "reply_id").select("request_id", "answer")
+    hits = answered.where(F.col("outcome") == answering.HIT).select("request_id", "source_request_id", "hit_from_run")
+    filled = answered.where("written").select(F.col("request_id").alias("source_request_id"), F.lit(True).alias("hit_from_run"))
+    filled = filled.join(generated.withColumnRenamed("request_id", "source_request_id"), "source_request_id")
+    # Which call was the latest is settled before empty answers are left out.
+    last = replies.groupBy("fetch_id").agg(F.max(F.struct("requested_at", "reply_id")).alias("last")).select("last.reply_id")
+    stored = said.join(last, "reply_id").select(F.col("fetch_id").alias("source_request_id"), F.lit(False).alias("hit_from_run"), "answer")
+    reused = hits.join(filled.unionByName(stored), ["source_request_id", "hit_from_run"]).select("request_id", "answer")
+
+    heard = answered.select("request_id", "outcome").join(generated.unionByName(reused), "request_id", "left")
+    other = F.when(F.col("action") == routing.HANGUP, routing.HANGUP).otherwise(answering.MISSING_QUESTION)
+    log = numbered.join(heard, "request_id", "left").select("request_id", "caller", "call_no", "turn", "ts", "text", F.coalesce("outcome", other).alias("outcome"), "answer")
+    return keep(spark, "export_call_log", {"call_log": log})["call_log"]
