@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from turnwise.operators import answering, routing
 from turnwise.session import configure_session
 from turnwise.sources import ingest
-from turnwise.streaming import state
+from turnwise.streaming import state, timed
 from turnwise.streaming.sources import DEFAULT_LATENESS, table_stream, to_parquet, write_once
 
 LATENESS_US = 3 * 86_400_000_000
@@ -89,22 +89,19 @@ def ttl_dedup_requests(
 ) -> DataFrame:
     """Time-to-live deduplication of keyed fetch requests on a stream.
 
-    Per key, rows wait in state until the watermark passes them and are then
-    decided in event-time order; a key's state is dropped once its fill has
-    expired and nothing waits. Repeated captures of a fetch_id count once.
+    Per key, rows wait until the watermark passes them and are then decided in
+    event-time order. Each waits as a timed entry of its own, so a popular key is
+    never read or written as a whole. A fill is dropped once it has expired.
+    Repeated captures of a fetch_id count once.
     """
     configure_session(spark)
     fetches = table_stream(spark, source, "audio_fetches", max_files).withWatermark("fetched_at", lateness)
     reqs = ingest.decode_audio_requests(fetches).where(F.col("cache_key").isNotNull())
-    rows = reqs.select("cache_key", F.unix_micros("ts").alias("_t"), "request_id", "ts")
-    decided = rows.groupBy("cache_key").applyInPandasWithState(
-        state.ttl_dedup_state(ttl_hours),
-        StructType.fromDDL(state.TTL_OUTPUT),
-        StructType.fromDDL(state.TTL_STATE),
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    _await(to_parquet(decided, f"{out}/decisions", f"{out}/_checkpoints/decisions"))
+    rows = reqs.select("cache_key", F.unix_micros("ts").alias("t"), "request_id", "ts")
+    decided = rows.groupBy("cache_key").transformWithState(timed.TtlDedup(ttl_hours), timed.TTL_OUTPUT, "append", "eventTime")
+    with timed.entry_state(spark):
+        query = to_parquet(decided, f"{out}/decisions", f"{out}/_checkpoints/decisions")
+    _await(query)
     return spark.read.parquet(f"{out}/decisions")
 
 

@@ -1,4 +1,4 @@
-"""Per-key stateful logic for ``applyInPandasWithState``.
+"""Per-caller stateful logic for ``applyInPandasWithState``.
 
 Rows wait in state until the event-time watermark passes them; only then are
 they decided, in event-time order. Every later row is at or after the watermark
@@ -13,8 +13,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
-HOUR_US = 3_600_000_000
-
 
 def _pending(state: GroupState, n_fixed: int) -> tuple[list, list]:
     if not state.exists:
@@ -30,55 +28,6 @@ def _set_timeout(state: GroupState, at_us: int) -> None:
     state.setTimeoutTimestamp(max(at_us // 1000, wm_ms + 1))
 
 
-TTL_STATE = "fill_t long, fill_id long, p_t array<long>, p_id array<long>"
-TTL_OUTPUT = "request_id long, cache_key string, status string, source_request_id long"
-
-
-def ttl_dedup_state(ttl_hours: float):
-    """State function: decide 'fill' or 'hit' per key once rows pass the watermark."""
-    ttl_us = int(ttl_hours * HOUR_US)
-
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (fill_t, fill_id), pend = _pending(state, 2)
-        seen = {p[1] for p in pend}
-        for pdf in batches:
-            for t, rid in zip(pdf["_t"].tolist(), pdf["request_id"].tolist()):
-                if rid not in seen:
-                    seen.add(rid)
-                    pend.append((t, rid))
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        pend.sort()
-        out_id, out_status, out_src = [], [], []
-        keep = []
-        for t, rid in pend:
-            if t >= wm_us:
-                keep.append((t, rid))
-                continue
-            if fill_t is not None and fill_t <= t < fill_t + ttl_us:
-                out_id.append(rid)
-                out_status.append("hit")
-                out_src.append(fill_id)
-            else:
-                fill_t, fill_id = t, rid
-                out_id.append(rid)
-                out_status.append("fill")
-                out_src.append(rid)
-        if keep:
-            state.update((fill_t, fill_id, [p[0] for p in keep], [p[1] for p in keep]))
-            _set_timeout(state, keep[0][0])
-        elif fill_t is not None and fill_t + ttl_us > wm_us:
-            state.update((fill_t, fill_id, [], []))
-            _set_timeout(state, fill_t + ttl_us)
-        else:
-            state.remove()
-        if out_id:
-            yield pd.DataFrame(
-                {"request_id": out_id, "cache_key": key[0], "status": out_status, "source_request_id": out_src}
-            )
-
-    return fn
-
-
 CALL_STATE = (
     "call_no long, last_t long, last_action string, "
     "o_id array<long>, o_turn array<int>, o_action array<string>, "

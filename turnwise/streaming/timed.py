@@ -1,0 +1,84 @@
+"""Per-key stream logic that keeps each waiting row as a state entry of its own."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Row, SparkSession
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
+
+HOUR_US = 3_600_000_000
+PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+TTL_OUTPUT = "request_id long, cache_key string, status string, source_request_id long"
+
+
+@contextmanager
+def entry_state(spark: SparkSession) -> Iterator[None]:
+    """Queries that start inside use the state store that can read and write single entries."""
+    before = spark.conf.get(PROVIDER_CONF, None)
+    spark.conf.set(PROVIDER_CONF, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(PROVIDER_CONF)
+        else:
+            spark.conf.set(PROVIDER_CONF, before)
+
+
+class TtlDedup(StatefulProcessor):
+    """Marks a key's requests as 'fill' or 'hit' in event-time order.
+
+    A request waits until the watermark has passed it, so none that comes before it can
+    still arrive. It is kept under its millisecond, with a timer, so neither a new row nor a
+    decision reads the others that wait for the same key. The last fill is dropped once it
+    has expired.
+    """
+
+    def __init__(self, ttl_hours: float):
+        self.ttl_us = int(ttl_hours * HOUR_US)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.fill = handle.getValueState("fill", "t long, id long")
+        self.waiting = handle.getMapState("waiting", "ms long, place int", "t long, id long")
+        self.counts = handle.getMapState("counts", "ms long", "count int")
+
+    def _at(self, ms: int) -> list[tuple[int, int]]:
+        count = self.counts.getValue((ms,))[0] if self.counts.containsKey((ms,)) else 0
+        return [tuple(self.waiting.getValue((ms, place))) for place in range(count)]
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        for row in rows:
+            ms, asked = row["t"] // 1000, (row["t"], row["request_id"])
+            there = self._at(ms)
+            if asked in there:  # a repeated capture
+                continue
+            self.waiting.updateValue((ms, len(there)), asked)
+            self.counts.updateValue((ms,), (len(there) + 1,))
+            if not there:
+                self.handle.registerTimer(ms + 1)
+        return iter(())
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+        ms = expiredTimerInfo.getExpiryTimeInMs() - 1
+        there = self._at(ms)
+        fill = tuple(self.fill.get()) if self.fill.exists() else None
+        for place, (t, request) in enumerate(sorted(there)):
+            hit = fill is not None and t < fill[0] + self.ttl_us
+            if not hit:
+                fill = (t, request)
+                self.fill.update(fill)
+                self.handle.registerTimer((t + self.ttl_us) // 1000 + 1)
+            self.waiting.removeKey((ms, place))
+            yield Row(request_id=request, cache_key=key[0], status="hit" if hit else "fill", source_request_id=fill[1])
+        if there:
+            self.counts.removeKey((ms,))
+        elif fill is not None and fill[0] + self.ttl_us <= (ms + 1) * 1000:
+            self.fill.clear()
+
+    def close(self) -> None:
+        pass
