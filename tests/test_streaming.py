@@ -89,6 +89,11 @@ def test_sessionize_stream(spark, base, folder):
     missing = set(want) - set(got)
     touched = {want[k][0] for k in missing}
     assert all(got[k] == want[k] for k in got if got[k][0] not in touched)
+    speech = read_table(spark, base, "speech_hooks").where("path = '/speech-result'").select("hook_id", "received_at").collect()
+    allowed = allowed_missing([(r["hook_id"], r["received_at"]) for r in speech], None)
+    # A call that is still open at the end is held back as a whole.
+    held = {want[k][:2] for k in missing & allowed}
+    assert got and all(k in allowed or want[k][:2] in held for k in missing)
 
 
 def test_upsert_stream(spark, base, folder):
@@ -163,8 +168,16 @@ def test_answer_questions_stream(spark, base, folder):
     assert set(got) <= set(want)
     missing = set(want) - set(got)
     touched = {want[k][2] for k in missing if want[k][2] is not None}
-    assert all(got[k] == want[k] for k in got if want[k][2] not in touched)
-    assert len(got) > 0
+    assert {k: v for k, v in got.items() if v != want[k] and want[k][2] not in touched} == {}
+    speech = inp.raw("speech_hooks").where("path = '/speech-result'").select("hook_id", "received_at").collect()
+    assert missing <= allowed_missing([(r["hook_id"], r["received_at"]) for r in speech], None)
+    assert {o for o, *_ in got.values()} >= {"hit", "generated", "ai_error", "hangup", "missing_question", "bad_request"}
+    # Store writes and dead letters hold what the outcomes say.
+    written = {r["source_request_id"]: len(r["audio"]) for r in spark.read.parquet(f"{folder}/out/store_batches").collect()}
+    assert written == {k: v[3] for k, v in got.items() if v[0] == "generated" and v[3]}
+    dead = {r["hook_id"]: r["outcome"] for r in spark.read.parquet(f"{folder}/out/dead_letters").collect()}
+    assert dead == {k: v[0] for k, v in got.items() if v[1] == 500}
+    assert spark.read.parquet(f"{folder}/out/quarantine").count() == sum(v[0] == "bad_request" for v in got.values())
 
 
 def test_late_row_quarantine(spark, base, folder):

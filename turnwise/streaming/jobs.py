@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from turnwise.functions import text
 from turnwise.operators import answering, routing
+from turnwise.plans import answer_jobs
 from turnwise.session import configure_session
 from turnwise.sources import ingest
 from turnwise.streaming import state, timed
 from turnwise.streaming.sources import DEFAULT_LATENESS, table_stream, to_parquet, write_once
 
-LATENESS_US = 3 * 86_400_000_000
+HOUR_US = 3_600_000_000
+LATENESS_US = 72 * HOUR_US
 
 
 def _await(*queries) -> None:
@@ -97,8 +100,10 @@ def ttl_dedup_requests(
     configure_session(spark)
     fetches = table_stream(spark, source, "audio_fetches", max_files).withWatermark("fetched_at", lateness)
     reqs = ingest.decode_audio_requests(fetches).where(F.col("cache_key").isNotNull())
-    rows = reqs.select("cache_key", F.unix_micros("ts").alias("t"), "request_id", "ts")
-    decided = rows.groupBy("cache_key").transformWithState(timed.TtlDedup(ttl_hours), timed.TTL_OUTPUT, "append", "eventTime")
+    filling = {"outcome": F.lit("fill"), "length": F.lit(1), "render_id": F.lit(None).cast("bigint")}
+    rows = reqs.select("cache_key", F.unix_micros("ts").alias("t"), "request_id", "question", "ts").withColumns(filling)
+    decided = rows.groupBy("cache_key").transformWithState(timed.ReadThrough(int(ttl_hours * HOUR_US)), timed.ANSWERED, "append", "eventTime")
+    decided = decided.select("request_id", "cache_key", F.col("outcome").alias("status"), "source_request_id")
     with timed.entry_state(spark):
         query = to_parquet(decided, f"{out}/decisions", f"{out}/_checkpoints/decisions")
     _await(query)
@@ -257,9 +262,6 @@ def late_row_quarantine(
     ).parquet(f"{out}/quarantine")
 
 
-ANSWER_COLUMNS = "hook_id long, outcome string, http_status int, cache_key string, audio_length int"
-
-
 def answer_questions(
     spark: SparkSession,
     source: str,
@@ -269,109 +271,60 @@ def answer_questions(
     renders: DataFrame,
     out: str,
     max_files: int | None = None,
-    lateness_us: int = LATENESS_US,
+    lateness: str = DEFAULT_LATENESS,
     ttl_hours: int = 24,
 ) -> DataFrame:
     """Run the webhook-to-audio flow incrementally, carrying the store across micro-batches.
 
-    Each micro-batch of speech webhooks joins the rows still waiting from the
-    previous one. Rows more than ``lateness_us`` behind the largest time seen
-    before are late and set aside; rows behind the new watermark are final and
-    are decided in (received_at, hook_id) order: 'bad_request' (malformed form,
-    also quarantined), 'hangup', 'missing_question' (blank text) or, for
-    questions, read-through answering against the given ``store`` plus every
-    earlier micro-batch's writes. New non-empty audio is written under
-    ``store_batches`` as batch_id = micro-batch id. Every output of a micro-batch
-    is written once, so a replayed micro-batch changes nothing; waiting rows
-    are carried in ``pending``.
-
-    Returns the decided rows: hook_id, outcome, http_status, cache_key,
-    audio_length.
+    Malformed, hang-up and blank webhooks are decided as they arrive. Questions wait until
+    the watermark has passed them and are then served in (received_at, hook_id) order, from
+    the latest write of their key. That write is all that is kept of the store: ``store`` is
+    read once, when the stream first starts, and no micro-batch reads what earlier ones
+    wrote. Webhooks that arrive more than ``lateness`` behind the newest are left out.
+
+    Every micro-batch writes its outcomes, store writes (``store_batches``, as batch_id =
+    micro-batch id), malformed webhooks (``quarantine``) and failed requests
+    (``dead_letters``) once, so a replayed micro-batch changes nothing.
+
+    Returns the decided rows: hook_id, outcome, http_status, cache_key, audio_length.
     """
     configure_session(spark)
-    from turnwise.functions import text as textf
-    from turnwise.session import path_exists
-
     hooks = table_stream(spark, source, "speech_hooks", max_files).where(F.col("path") == ingest.SPEECH_PATH)
+    hooks = hooks.withWatermark("received_at", lateness).dropDuplicates(["hook_id", "received_at"])
     write_once(answering.replay_outcomes(replies, renders), f"{out}/replay")
     replay = spark.read.parquet(f"{out}/replay")
-    hook_cols = ["hook_id", "received_at", "host", "path", "body"]
-    render_audio = renders.select("render_id", "audio")
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        prev = _progress_max(spark, f"{out}/progress", epoch)
-        t = F.unix_micros("received_at")
-        late = F.lit(False) if prev is None else t < F.lit(prev - lateness_us)
-        batch = batch.select(*hook_cols).withColumn("_late", late)
-        write_once(batch.where("_late").drop("_late"), f"{out}/late/epoch={epoch}")
-        fresh = batch.where(~F.col("_late")).drop("_late")
-        waiting = f"{out}/pending/epoch={epoch - 1}"
-        if epoch > 0 and path_exists(spark, waiting):
-            fresh = fresh.unionByName(spark.read.schema(fresh.schema).parquet(waiting))
-        rows = fresh.dropDuplicates(["hook_id"])
-        batch_max = batch.agg(F.max(t).alias("m")).collect()[0]["m"]
-        top = max([x for x in [prev, batch_max] if x is not None], default=None)
-        final_before = None if top is None else top - lateness_us
-        is_final = F.lit(False) if final_before is None else t < F.lit(final_before)
-        rows = rows.withColumn("_final", is_final)
-        write_once(rows.where(~F.col("_final")).drop("_final"), f"{out}/pending/epoch={epoch}")
-
-        final = ingest.decode_webhooks(rows.where("_final").drop("_final"))
-        write_once(final.where(F.col("error").isNotNull()).select(*hook_cols, "error"), f"{out}/quarantine/epoch={epoch}")
-        routed = routing.route_utterances(final.where(F.col("error").isNull()), phrases)
-        decided = answering.classify_outcomes(
-            final.select("hook_id", "error").join(
-                routed.select("hook_id", "action", F.col("text").alias("question")), "hook_id", "left"
-            )
-        ).where(F.col("outcome").isin("bad_request", "hangup", answering.MISSING_QUESTION))
-        requests = routed.where((F.col("action") == routing.ANSWER) & (F.col("text") != "")).select(
-            F.col("hook_id").alias("request_id"),
-            F.col("received_at").alias("ts"),
-            F.col("text").alias("question"),
-            textf.store_key(F.col("text")).alias("cache_key"),
-        )
-        history = store
-        if path_exists(spark, f"{out}/store_batches"):
-            earlier = spark.read.parquet(f"{out}/store_batches").where(F.col("batch_id") < epoch)
-            history = history.unionByName(earlier.select(*store.columns))
-        answered = answering.answer_requests(requests, history, replies, renders, ttl_hours, replay=replay)
-        answered_path = f"{out}/answered/epoch={epoch}"
-        write_once(answered, answered_path)
-        answered = spark.read.parquet(answered_path)
-        writes = (
-            answered.where("written")
-            .join(render_audio, "render_id")
-            .select(
-                "cache_key",
-                "audio",
-                F.col("ts").alias("written_at"),
-                (F.col("ts") + F.expr(f"INTERVAL {ttl_hours} HOURS")).alias("expires_at"),
-                F.col("request_id").alias("source_request_id"),
-                F.lit(epoch).cast("long").alias("batch_id"),
-            )
-        )
-        write_once(writes.drop("batch_id"), f"{out}/store_batches/batch_id={epoch}")
-        results = answered.select(
-            F.col("request_id").alias("hook_id"), "outcome", "http_status", "cache_key", "audio_length"
-        ).unionByName(
-            decided.select(
-                "hook_id", "outcome", "http_status",
-                F.lit(None).cast("string").alias("cache_key"), F.lit(None).cast("int").alias("audio_length"),
-            )
-        )
-        write_once(results, f"{out}/results/epoch={epoch}")
-        write_once(
-            answered.where(F.col("outcome").isin(answering.AI_ERROR, answering.EMPTY_ANSWER, answering.TTS_ERROR))
-            .select(F.col("request_id").alias("hook_id"), "ts", "question", "outcome", "http_status"),
-            f"{out}/dead_letters/epoch={epoch}",
-        )
-        write_once(spark.createDataFrame([(top,)], "max_t long"), f"{out}/progress/epoch={epoch}")
-
-    q = (
-        hooks.writeStream.option("checkpointLocation", f"{out}/_checkpoints/answers")
-        .foreachBatch(handle)
-        .trigger(availableNow=True)
-        .start()
+    decoded = ingest.decode_webhooks(hooks)
+    action = F.when(F.col("error").isNull(), F.when(routing.is_hangup(F.col("text"), phrases), routing.HANGUP).otherwise(routing.ANSWER))
+    turns = decoded.withColumn("action", action).withColumnsRenamed({"received_at": "ts", "text": "question"})
+    asking = (F.col("action") == routing.ANSWER) & (F.col("question") != "")
+    known = answering.classify_outcomes(turns.where(F.col("error").isNotNull() | ~asking))
+    known = known.select(F.col("hook_id").alias("request_id"), "ts", "question", "outcome", "host", "path", "body")
+    asked = turns.where(asking).select(F.col("hook_id").alias("request_id"), "ts", "question", text.store_key("question").alias("cache_key"))
+    asked = asked.join(replay, "question", "left").select(
+        "cache_key", F.unix_micros("ts").alias("t"), "request_id", "question", "ts",
+        F.coalesce("q_outcome", F.lit(answering.AI_ERROR)).alias("outcome"), F.col("gen_length").alias("length"), "render_id",
     )
-    _await(q)
-    return spark.read.schema(ANSWER_COLUMNS).parquet(f"{out}/results").select(*[c.split()[0] for c in ANSWER_COLUMNS.split(", ")])
+    writes = store.select(
+        "cache_key", F.unix_micros("written_at").alias("t"), "source_request_id", F.unix_micros("expires_at").alias("expires"),
+        F.octet_length("audio").cast("int").alias("length"),
+    )
+    answered = asked.groupBy("cache_key").transformWithState(
+        timed.ReadThrough(int(ttl_hours * HOUR_US)), timed.ANSWERED, "append", "eventTime", initialState=writes.groupBy("cache_key")
+    )
+    decided = answered.unionByName(known, allowMissingColumns=True).withColumn("http_status", answering.http_status(F.col("outcome")))
+
+    def save(batch: DataFrame, epoch: int) -> None:
+        write_once(batch, f"{out}/decided/epoch={epoch}")
+        rows = spark.read.schema(batch.schema).parquet(f"{out}/decided/epoch={epoch}")
+        write_once(answer_jobs.new_writes(rows, renders, epoch).drop("batch_id"), f"{out}/store_batches/batch_id={epoch}")
+        malformed = rows.where(F.col("outcome") == ingest.BAD_REQUEST)
+        write_once(malformed.select(F.col("request_id").alias("hook_id"), F.col("ts").alias("received_at"), "host", "path", "body"), f"{out}/quarantine/epoch={epoch}")
+        failed = rows.where(F.col("outcome").isin(answering.AI_ERROR, answering.EMPTY_ANSWER, answering.TTS_ERROR))
+        write_once(failed.select(F.col("request_id").alias("hook_id"), "ts", "question", "outcome", "http_status"), f"{out}/dead_letters/epoch={epoch}")
+
+    with timed.entry_state(spark):
+        query = decided.writeStream.option("checkpointLocation", f"{out}/_checkpoints/answers").foreachBatch(save).trigger(availableNow=True).start()
+    _await(query)
+    results = spark.read.schema(StructType.fromDDL(f"{timed.ANSWERED}, http_status int")).parquet(f"{out}/decided")
+    return results.select(F.col("request_id").alias("hook_id"), "outcome", "http_status", "cache_key", "audio_length")

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Row, SparkSession
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
-HOUR_US = 3_600_000_000
+NO_AUDIO = -1
 PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-TTL_OUTPUT = "request_id long, cache_key string, status string, source_request_id long"
+ANSWERED = (
+    "request_id long, ts timestamp, cache_key string, question string, outcome string, source_request_id long, "
+    "audio_length int, written boolean, render_id long"
+)
 
 
 @contextmanager
@@ -29,56 +33,84 @@ def entry_state(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(PROVIDER_CONF, before)
 
 
-class TtlDedup(StatefulProcessor):
-    """Marks a key's requests as 'fill' or 'hit' in event-time order.
+class ReadThrough(StatefulProcessor):
+    """Serves a key's requests from its latest store write, in event-time order.
+
+    Rows have t (event time in microseconds), request_id, question, outcome (what answering
+    the request afresh gives), length (of the audio that this stores, null if none) and
+    render_id. A request hits if the latest write at or before it has audio and has not
+    expired. Otherwise it takes its own outcome, and its audio becomes the latest write.
 
     A request waits until the watermark has passed it, so none that comes before it can
     still arrive. It is kept under its millisecond, with a timer, so neither a new row nor a
-    decision reads the others that wait for the same key. The last fill is dropped once it
-    has expired.
+    decision reads the others that wait for the same key. Of the writes only the latest is
+    kept, until it has expired. The initial state holds earlier store writes, which wait for
+    their time in the same way: cache_key, t, source_request_id, expires, length.
     """
 
-    def __init__(self, ttl_hours: float):
-        self.ttl_us = int(ttl_hours * HOUR_US)
+    def __init__(self, ttl_us: int):
+        self.ttl_us = ttl_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.fill = handle.getValueState("fill", "t long, id long")
-        self.waiting = handle.getMapState("waiting", "ms long, place int", "t long, id long")
+        self.latest = handle.getValueState("latest", "t long, known int, id long, expires long, length int")
+        self.waiting = handle.getMapState("waiting", "ms long, place int", "t long, asks int, known int, id long, expires long, length int, question string, outcome string, render_id long")
         self.counts = handle.getMapState("counts", "ms long", "count int")
 
-    def _at(self, ms: int) -> list[tuple[int, int]]:
+    def _at(self, ms: int) -> list[tuple]:
         count = self.counts.getValue((ms,))[0] if self.counts.containsKey((ms,)) else 0
         return [tuple(self.waiting.getValue((ms, place))) for place in range(count)]
 
+    def _wait(self, event: tuple) -> None:
+        ms = event[0] // 1000
+        there = self._at(ms)
+        if event[:4] in [other[:4] for other in there]:  # a repeated capture or store write
+            return
+        self.waiting.updateValue((ms, len(there)), event)
+        self.counts.updateValue((ms,), (len(there) + 1,))
+        if not there:
+            self.handle.registerTimer(ms + 1)
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
+        source = initialState["source_request_id"]
+        self._wait((initialState["t"], 0, int(source is not None), source or 0, initialState["expires"], initialState["length"], None, None, None))
+
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
         for row in rows:
-            ms, asked = row["t"] // 1000, (row["t"], row["request_id"])
-            there = self._at(ms)
-            if asked in there:  # a repeated capture
-                continue
-            self.waiting.updateValue((ms, len(there)), asked)
-            self.counts.updateValue((ms,), (len(there) + 1,))
-            if not there:
-                self.handle.registerTimer(ms + 1)
+            length = NO_AUDIO if row["length"] is None else row["length"]
+            self._wait((row["t"], 1, 1, row["request_id"], row["t"] + self.ttl_us, length, row["question"], row["outcome"], row["render_id"]))
         return iter(())
 
     def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
         ms = expiredTimerInfo.getExpiryTimeInMs() - 1
         there = self._at(ms)
-        fill = tuple(self.fill.get()) if self.fill.exists() else None
-        for place, (t, request) in enumerate(sorted(there)):
-            hit = fill is not None and t < fill[0] + self.ttl_us
-            if not hit:
-                fill = (t, request)
-                self.fill.update(fill)
-                self.handle.registerTimer((t + self.ttl_us) // 1000 + 1)
+        before = latest = tuple(self.latest.get()) if self.latest.exists() else None
+        for t, asks, known, ident, expires, length, question, outcome, render_id in sorted(there, key=lambda event: event[:4]):
+            hit = asks and latest is not None and latest[4] > 0 and t < latest[3]
+            written = not hit and (length > 0 or not asks)
+            if asks:
+                yield Row(
+                    request_id=ident,
+                    ts=datetime.fromtimestamp(t // 1_000_000, timezone.utc) + timedelta(microseconds=t % 1_000_000),
+                    cache_key=key[0],
+                    question=question,
+                    outcome="hit" if hit else outcome,
+                    source_request_id=(latest[2] if latest[1] else None) if hit else ident if written else None,
+                    audio_length=latest[4] if hit else None if length == NO_AUDIO else length,
+                    written=bool(written),
+                    render_id=None if hit else render_id,
+                )
+            if written and (latest is None or (t, known, ident) > latest[:3]):
+                latest = (t, known, ident, expires, length)
+        for place in range(len(there)):
             self.waiting.removeKey((ms, place))
-            yield Row(request_id=request, cache_key=key[0], status="hit" if hit else "fill", source_request_id=fill[1])
         if there:
             self.counts.removeKey((ms,))
-        elif fill is not None and fill[0] + self.ttl_us <= (ms + 1) * 1000:
-            self.fill.clear()
+        if latest is not None and latest[3] <= (ms + 1) * 1000:
+            self.latest.clear()
+        elif latest != before:
+            self.latest.update(latest)
+            self.handle.registerTimer(latest[3] // 1000 + 1)
 
     def close(self) -> None:
         pass
