@@ -51,6 +51,11 @@ def test_route_turns_stream_restart(spark, base, folder):
     g = sorted(tuple(r) for r in got.select("request_id", "caller", "action").collect())
     w = sorted(tuple(r) for r in want.select("request_id", "caller", "action").collect())
     assert g == w
+    # The first captures come again after all others, in another run.
+    first = spark.read.parquet(f"{folder}/src/chunk_000")
+    first.write.parquet(f"{folder}/src/chunk_100")
+    again = jobs.route_turns(spark, src, phrases, f"{folder}/out", max_files=1)
+    assert sorted(tuple(r) for r in again.select("request_id", "caller", "action").collect()) == w
 
 
 def test_service_log_stream(spark, base, folder):
@@ -96,12 +101,15 @@ def test_sessionize_stream(spark, base, folder):
     assert got and all(k in allowed or want[k][:2] in held for k in missing)
 
 
-def test_upsert_stream(spark, base, folder):
+@pytest.mark.parametrize("merge_every", [2, 10])
+def test_upsert_stream(spark, base, folder, merge_every, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGE_EVERY", merge_every)
     src = stage(spark, base, "response_store", f"{folder}/src", 3)
     got = jobs.upsert_response_store(spark, src, f"{folder}/out", max_files=1)
     want = store_jobs.compact_response_store(spark, base)
     cols = ["cache_key", "written_at", "source_request_id", "audio_length"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
+    assert set(jobs._view_versions(spark, f"{folder}/out").finished()) == ({1} if merge_every == 2 else set())
     hist = spark.read.parquet(f"{folder}/out/history")
     assert hist.count() == read_table(spark, base, "response_store").count()
 

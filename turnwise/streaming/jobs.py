@@ -16,13 +16,19 @@ from pyspark.sql.types import StructType
 
 from turnwise.functions import text
 from turnwise.operators import answering, routing
+from turnwise.operators.batches import BatchTable
 from turnwise.plans import answer_jobs
-from turnwise.session import configure_session
+from turnwise.session import configure_session, path_exists
 from turnwise.sources import ingest
 from turnwise.streaming import state, timed
 from turnwise.streaming.sources import DEFAULT_LATENESS, table_stream, to_parquet, write_once
 
 HOUR_US = 3_600_000_000
+MERGE_EVERY = 10
+VIEW_ENTRY = (
+    "cache_key string, w struct<written_at timestamp, _h boolean, _s bigint, expires_at timestamp, "
+    "source_request_id bigint, audio_length int, batch_id bigint>"
+)
 LATENESS_US = 72 * HOUR_US
 
 
@@ -31,28 +37,6 @@ def _await(*queries) -> None:
         q.awaitTermination()
 
 
-# How long, in arrival (processing) time, a hook id is remembered to drop later
-# copies of its capture.
-COPY_RETENTION = "7 days"
-
-
-def _distinct_captures(rows: DataFrame, id_col: str, retention: str = COPY_RETENTION) -> DataFrame:
-    """Drop repeated captures of an id that arrive within ``retention`` of each other.
-
-    The watermark is on arrival time, not event time, so no row is ever late
-    and the result equals a batch deduplication of everything, while state for
-    an id is dropped ``retention`` after it was last seen.
-    """
-    arrived = rows.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", retention)
-    return arrived.dropDuplicatesWithinWatermark([id_col]).drop("_arrived_at")
-
-
-def _speech_hooks(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    """Speech-result webhooks, each hook id once."""
-    hooks = table_stream(spark, source, "speech_hooks", max_files).where(F.col("path") == ingest.SPEECH_PATH)
-    return _distinct_captures(hooks, "hook_id")
-
-
 def _decoded_turns(hooks: DataFrame) -> DataFrame:
     return ingest.decode_webhooks(hooks).select(
         F.col("hook_id").alias("request_id"), F.col("received_at").alias("ts"), "caller", "host", "text", "error"
@@ -64,17 +48,32 @@ def route_turns(
 ) -> DataFrame:
     """Decode and route speech turns as webhooks arrive; malformed ones go to quarantine.
 
-    Every turn is kept however late it arrives; repeated captures of a hook id
-    are dropped. Writes ``turns`` (request_id, ts, caller, action) and
-    ``quarantine``.
+    Every turn is kept however late it arrives, and a repeated capture of a hook id gives no
+    second row however late the copy is. The ids seen are kept under ``seen`` by the day of
+    their webhooks; copies have the same day, so a micro-batch reads just the days that occur
+    in it. Writes ``turns`` (request_id, ts, caller, action) and ``quarantine``.
     """
     configure_session(spark)
-    decoded = _decoded_turns(_speech_hooks(spark, source, max_files))
-    turns = routing.route_utterances(decoded.where(F.col("error").isNull()), phrases)
-    q1 = to_parquet(turns.select("request_id", "ts", "caller", "action"), f"{out}/turns", f"{out}/_checkpoints/turns")
-    q2 = to_parquet(decoded.where(F.col("error").isNotNull()), f"{out}/quarantine", f"{out}/_checkpoints/quarantine")
-    _await(q1, q2)
-    return spark.read.parquet(f"{out}/turns")
+    hooks = table_stream(spark, source, "speech_hooks", max_files).where(F.col("path") == ingest.SPEECH_PATH)
+    ids = "hook_id long, epoch long, day date"
+
+    def save(batch: DataFrame, epoch: int) -> None:
+        batch = batch.withColumn("day", F.to_date("received_at"))
+        days = [row["day"] for row in batch.select("day").distinct().collect()]
+        fresh = batch.dropDuplicates(["hook_id"])
+        if path_exists(spark, f"{out}/seen"):
+            seen = spark.read.schema(ids).parquet(f"{out}/seen").where((F.col("epoch") < epoch) & F.col("day").isin(days))
+            fresh = fresh.join(seen, ["hook_id", "day"], "left_anti")
+        write_once(fresh, f"{out}/fresh/epoch={epoch}")
+        fresh = spark.read.schema(batch.schema).parquet(f"{out}/fresh/epoch={epoch}")
+        decoded = _decoded_turns(fresh)
+        turns = routing.route_utterances(decoded.where(F.col("error").isNull()), phrases)
+        write_once(turns.select("request_id", "ts", "caller", "action"), f"{out}/turns/epoch={epoch}")
+        write_once(decoded.where(F.col("error").isNotNull()), f"{out}/quarantine/epoch={epoch}")
+        write_once(fresh.select("hook_id", "day"), f"{out}/seen/epoch={epoch}", ["day"])
+
+    _await(hooks.writeStream.option("checkpointLocation", f"{out}/_checkpoints/turns").foreachBatch(save).trigger(availableNow=True).start())
+    return spark.read.schema("request_id long, ts timestamp, caller string, action string").parquet(f"{out}/turns")
 
 
 def ingest_service_log(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
@@ -139,8 +138,9 @@ def upsert_response_store(spark: SparkSession, source: str, out: str, max_files:
     History: every arriving row, appended under ``history`` partitioned by
     batch_id through an exactly-once file sink. View: a streaming max per key
     of (written_at, source_request_id with NULL lowest) in the state store; each
-    micro-batch's changed keys are written once under ``view_changes``, and the
-    current view is each key's latest change.
+    micro-batch's changed keys are written once under ``view_changes``. After every
+    ``MERGE_EVERY`` micro-batches they are merged into a new version of the view, so
+    reading it takes the last version and the few changes since.
     """
     configure_session(spark)
     writes = table_stream(spark, source, "response_store", max_files)
@@ -160,7 +160,9 @@ def upsert_response_store(spark: SparkSession, source: str, out: str, max_files:
     )
 
     def save(batch: DataFrame, epoch: int) -> None:
-        write_once(batch.withColumn("_epoch", F.lit(epoch)), f"{out}/view_changes/epoch={epoch}")
+        write_once(batch, f"{out}/view_changes/epoch={epoch}")
+        if (epoch + 1) % MERGE_EVERY == 0:
+            _view_versions(spark, out).write(epoch, _merged_view(spark, out, epoch))
 
     q2 = (
         latest.writeStream.outputMode("update")
@@ -175,11 +177,23 @@ def upsert_response_store(spark: SparkSession, source: str, out: str, max_files:
 
 def current_view(spark: SparkSession, out: str) -> DataFrame:
     """The current store view kept by ``upsert_response_store`` under ``out``."""
-    changes = spark.read.parquet(f"{out}/view_changes")
-    best = changes.groupBy("cache_key").agg(F.max("w").alias("w"))
-    return best.select(
-        "cache_key", "w.written_at", "w.expires_at", "w.source_request_id", "w.audio_length", "w.batch_id"
-    )
+    view = _merged_view(spark, out)
+    return view.select("cache_key", "w.written_at", "w.expires_at", "w.source_request_id", "w.audio_length", "w.batch_id")
+
+
+def _view_versions(spark: SparkSession, out: str) -> BatchTable:
+    return BatchTable(spark, f"{out}/view", VIEW_ENTRY)
+
+
+def _merged_view(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
+    """Each key's latest change, from the last version before ``upto`` and the changes after it."""
+    versions = _view_versions(spark, out)
+    last = max((epoch for epoch in versions.finished() if upto is None or epoch < upto), default=-1)
+    changes = spark.read.schema(f"{VIEW_ENTRY}, epoch bigint").parquet(f"{out}/view_changes").where(F.col("epoch") > last)
+    if upto is not None:
+        changes = changes.where(F.col("epoch") <= upto)
+    entries = changes.drop("epoch").unionByName(versions.read(only=last))
+    return entries.groupBy("cache_key").agg(F.max("w").alias("w"))
 
 
 def request_counts_hourly(
@@ -203,8 +217,6 @@ def request_counts_hourly(
 
 def _progress_max(spark: SparkSession, folder: str, before_epoch: int):
     """Largest event time (µs) recorded by micro-batches before ``before_epoch``, or None."""
-    from turnwise.session import path_exists
-
     if not path_exists(spark, folder):
         return None
     rows = (
