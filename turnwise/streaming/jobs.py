@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from turnwise.functions import text
@@ -20,7 +19,7 @@ from turnwise.operators.batches import BatchTable
 from turnwise.plans import answer_jobs
 from turnwise.session import configure_session, path_exists
 from turnwise.sources import ingest
-from turnwise.streaming import state, timed
+from turnwise.streaming import timed
 from turnwise.streaming.sources import DEFAULT_LATENESS, table_stream, to_parquet, write_once
 
 HOUR_US = 3_600_000_000
@@ -119,16 +118,12 @@ def sessionize_calls(
     hooks = hooks.withWatermark("received_at", lateness)
     decoded = _decoded_turns(hooks).where(F.col("error").isNull())
     turns = routing.route_utterances(decoded, phrases).select(
-        "caller", F.unix_micros("ts").alias("_t"), "request_id", "action", "ts"
+        "caller", F.unix_micros("ts").alias("t"), "request_id", "action", "ts"
     )
-    calls = turns.groupBy("caller").applyInPandasWithState(
-        state.call_state(gap_seconds),
-        StructType.fromDDL(state.CALL_OUTPUT),
-        StructType.fromDDL(state.CALL_STATE),
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    _await(to_parquet(calls, f"{out}/calls", f"{out}/_checkpoints/calls"))
+    calls = turns.groupBy("caller").transformWithState(timed.CallTurns(gap_seconds * 1_000_000), timed.CALLS, "append", "eventTime")
+    with timed.entry_state(spark):
+        query = to_parquet(calls, f"{out}/calls", f"{out}/_checkpoints/calls")
+    _await(query)
     return spark.read.parquet(f"{out}/calls")
 
 

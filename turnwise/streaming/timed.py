@@ -9,6 +9,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Row, SparkSession
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
+from turnwise.operators.routing import HANGUP
+
 NO_AUDIO = -1
 PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,6 +19,7 @@ ANSWERED = (
     "request_id long, ts timestamp, cache_key string, question string, outcome string, source_request_id long, "
     "audio_length int, written boolean, render_id long"
 )
+CALLS = "request_id long, caller string, call_no long, turn int, action string"
 
 
 @contextmanager
@@ -33,59 +36,91 @@ def entry_state(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(PROVIDER_CONF, before)
 
 
-class ReadThrough(StatefulProcessor):
-    """Serves a key's requests from its latest store write, in event-time order.
-
-    Rows have t (event time in microseconds), request_id, question, outcome (what answering
-    the request afresh gives), length (of the audio that this stores, null if none) and
-    render_id. A request hits if the latest write at or before it has audio and has not
-    expired. Otherwise it takes its own outcome, and its audio becomes the latest write.
+class TimedEntries(StatefulProcessor):
+    """Rows that wait until the watermark has passed them, so none before them can still arrive.
 
-    A request waits until the watermark has passed it, so none that comes before it can
-    still arrive. It is kept under its millisecond, with a timer, so neither a new row nor a
-    decision reads the others that wait for the same key. Of the writes only the latest is
-    kept, until it has expired. The initial state holds earlier store writes, which wait for
-    their time in the same way: cache_key, t, source_request_id, expires, length.
+    Each is kept under its millisecond, with a timer, so neither a new row nor a decision
+    reads the others that wait for the same key. Entries begin with their time in
+    microseconds; the first ``IDENTITY`` fields tell an entry from others, and rows that
+    repeat them are dropped while the entry waits.
     """
 
-    def __init__(self, ttl_us: int):
-        self.ttl_us = ttl_us
+    ENTRY: str
+    IDENTITY: int
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.latest = handle.getValueState("latest", "t long, known int, id long, expires long, length int")
-        self.waiting = handle.getMapState("waiting", "ms long, place int", "t long, asks int, known int, id long, expires long, length int, question string, outcome string, render_id long")
+        self.waiting = handle.getMapState("waiting", "ms long, place int", self.ENTRY)
         self.counts = handle.getMapState("counts", "ms long", "count int")
 
     def _at(self, ms: int) -> list[tuple]:
         count = self.counts.getValue((ms,))[0] if self.counts.containsKey((ms,)) else 0
         return [tuple(self.waiting.getValue((ms, place))) for place in range(count)]
 
-    def _wait(self, event: tuple) -> None:
-        ms = event[0] // 1000
+    def wait(self, entry: tuple) -> None:
+        ms = entry[0] // 1000
         there = self._at(ms)
-        if event[:4] in [other[:4] for other in there]:  # a repeated capture or store write
+        if entry[: self.IDENTITY] in [other[: self.IDENTITY] for other in there]:
             return
-        self.waiting.updateValue((ms, len(there)), event)
+        self.waiting.updateValue((ms, len(there)), entry)
         self.counts.updateValue((ms,), (len(there) + 1,))
         if not there:
-            self.handle.registerTimer(ms + 1)
+            self.wake(entry[0])
+
+    def wake(self, us: int) -> None:
+        """Call ``handleExpiredTimer`` once no row at or before the time ``us`` can arrive."""
+        self.handle.registerTimer(us // 1000 + 1)
+
+    def take(self, ms: int) -> list[tuple]:
+        """The entries of a millisecond, in order; they wait no longer."""
+        there = self._at(ms)
+        for place in range(len(there)):
+            self.waiting.removeKey((ms, place))
+        if there:
+            self.counts.removeKey((ms,))
+        return sorted(there, key=lambda entry: entry[: self.IDENTITY])
+
+    def close(self) -> None:
+        pass
+
+
+class ReadThrough(TimedEntries):
+    """Serves a key's requests from its latest store write, in event-time order.
+
+    Rows have t (event time in microseconds), request_id, question, outcome (what answering
+    the request afresh gives), length (of the audio that this stores, null if none) and
+    render_id. A request hits if the latest write at or before it has audio and has not
+    expired. Otherwise it takes its own outcome, and its audio becomes the latest write.
+
+    Of the writes only the latest is kept, until it has expired. The initial state holds
+    earlier store writes, which wait for their time like requests: cache_key, t,
+    source_request_id, expires, length.
+    """
+
+    ENTRY = "t long, asks int, known int, id long, expires long, length int, question string, outcome string, render_id long"
+    IDENTITY = 4
+
+    def __init__(self, ttl_us: int):
+        self.ttl_us = ttl_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.latest = handle.getValueState("latest", "t long, known int, id long, expires long, length int")
 
     def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
         source = initialState["source_request_id"]
-        self._wait((initialState["t"], 0, int(source is not None), source or 0, initialState["expires"], initialState["length"], None, None, None))
+        self.wait((initialState["t"], 0, int(source is not None), source or 0, initialState["expires"], initialState["length"], None, None, None))
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
         for row in rows:
             length = NO_AUDIO if row["length"] is None else row["length"]
-            self._wait((row["t"], 1, 1, row["request_id"], row["t"] + self.ttl_us, length, row["question"], row["outcome"], row["render_id"]))
+            self.wait((row["t"], 1, 1, row["request_id"], row["t"] + self.ttl_us, length, row["question"], row["outcome"], row["render_id"]))
         return iter(())
 
     def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
         ms = expiredTimerInfo.getExpiryTimeInMs() - 1
-        there = self._at(ms)
         before = latest = tuple(self.latest.get()) if self.latest.exists() else None
-        for t, asks, known, ident, expires, length, question, outcome, render_id in sorted(there, key=lambda event: event[:4]):
+        for t, asks, known, ident, expires, length, question, outcome, render_id in self.take(ms):
             hit = asks and latest is not None and latest[4] > 0 and t < latest[3]
             written = not hit and (length > 0 or not asks)
             if asks:
@@ -102,15 +137,58 @@ class ReadThrough(StatefulProcessor):
                 )
             if written and (latest is None or (t, known, ident) > latest[:3]):
                 latest = (t, known, ident, expires, length)
-        for place in range(len(there)):
-            self.waiting.removeKey((ms, place))
-        if there:
-            self.counts.removeKey((ms,))
         if latest is not None and latest[3] <= (ms + 1) * 1000:
             self.latest.clear()
         elif latest != before:
             self.latest.update(latest)
-            self.handle.registerTimer(latest[3] // 1000 + 1)
+            self.wake(latest[3])
 
-    def close(self) -> None:
-        pass
+
+class CallTurns(TimedEntries):
+    """Numbers a caller's calls and emits each call's turns when it has ended.
+
+    A call ends at a hang-up or once no turn can follow within the gap. Its turns are kept
+    one by one until then; of ended calls only the number and the last turn's time remain.
+    Rows have t (event time in microseconds), request_id and action.
+    """
+
+    ENTRY = "t long, id long, action string"
+    IDENTITY = 2
+
+    def __init__(self, gap_us: int):
+        self.gap_us = gap_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.call = handle.getValueState("call", "number long, turns int, t long")
+        self.turns = handle.getMapState("turns", "turn int", "id long, action string")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        for row in rows:
+            self.wait((row["t"], row["request_id"], row["action"]))
+            # Set now, as timers that are set while others expire wait for the next micro-batch.
+            self.wake(row["t"] + self.gap_us)
+        return iter(())
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+        now = expiredTimerInfo.getExpiryTimeInMs()
+        number, turns, last = tuple(self.call.get()) if self.call.exists() else (0, 0, 0)
+        for t, request, action in self.take(now - 1):
+            if turns and t - last >= self.gap_us:
+                yield from self._ended(key, number, turns)
+                turns = 0
+            number, turns, last = number + (not turns), turns + 1, t
+            self.turns.updateValue((turns,), (request, action))
+            if action == HANGUP:
+                yield from self._ended(key, number, turns)
+                turns = 0
+        if turns and now * 1000 - last >= self.gap_us:
+            yield from self._ended(key, number, turns)
+            turns = 0
+        self.call.update((number, turns, last))
+
+    def _ended(self, key: tuple, number: int, turns: int) -> Iterator[Row]:
+        for turn in range(1, turns + 1):
+            request, action = self.turns.getValue((turn,))
+            self.turns.removeKey((turn,))
+            yield Row(request_id=request, caller=key[0], call_no=number, turn=turn, action=action)
