@@ -45,8 +45,9 @@ def credential_spans(docs: DataFrame) -> DataFrame:
     """Secrets of every document: doc_id, secrets, linked.
 
     Both are arrays of spans: ``secrets`` by form alone, ``linked`` the weak candidates
-    that other parts complete. ``docs`` needs doc_id (unique) and text; null counts as
-    empty. Candidates are joined by document and stretch of text, so a document full of
+    that other parts complete; parts that overlap do not complete each other. ``docs``
+    needs doc_id and text; null counts as empty, and rows that repeat a doc_id count as one
+    document when parts are linked. Candidates are joined by document and stretch of text, so a document full of
     them is no more than many small groups.
     """
     text = F.coalesce("text", F.lit(""))
@@ -60,7 +61,9 @@ def credential_spans(docs: DataFrame) -> DataFrame:
     asking = found.select("doc_id", F.explode("weak").alias("s")).select("doc_id", "s", role.alias("role"), _cells(SCOPE).alias("cell")).alias("a")
     parts = parts.alias("p")
     close = (F.col("p.start") <= F.col("a.s.end") + SCOPE) & (F.col("a.s.start") <= F.col("p.end") + SCOPE)
+    # A long id inside a link is a part of that link and doesn't complete it.
+    apart = (F.col("p.end") <= F.col("a.s.start")) | (F.col("a.s.end") <= F.col("p.start"))
     same = (F.col("a.doc_id") == F.col("p.doc_id")) & (F.col("a.cell") == F.col("p.cell"))
-    linked = asking.join(parts, same & (F.col("a.role") != F.col("p.role")) & close, "left_semi")
+    linked = asking.join(parts, same & (F.col("a.role") != F.col("p.role")) & close & apart, "left_semi")
     linked = linked.groupBy("doc_id").agg(F.collect_set("s").alias("linked"))
     return found.join(linked, "doc_id", "left").select("doc_id", "secrets", F.coalesce("linked", F.array().cast(f"array<{SPAN}>")).alias("linked"))
