@@ -3,6 +3,7 @@
 import datetime as dt
 
 import brute
+import pytest
 from turnwise.plans import answer_jobs, cache_jobs, store_jobs
 
 
@@ -101,39 +102,33 @@ def test_masked_store_entries(spark, base):
     assert got == want
 
 
-def test_ttl_dedup_hot_key_path_matches(spark, base):
-    """With every key treated as hot, the parallel chain gives the same answer."""
+@pytest.mark.parametrize("slots", [1, 7, 100_000])
+def test_ttl_dedup_for_any_slots(spark, base, slots):
     from turnwise.operators import dedup
     from turnwise.plans.common import Inputs
 
     reqs = Inputs(spark, base).keyed_requests()
-    got = {r["request_id"]: (r["status"], r["source_request_id"]) for r in dedup.dedup_within_ttl(reqs, 24, hot_rows=1).collect()}
+    got = {r["request_id"]: (r["status"], r["source_request_id"]) for r in dedup.dedup_within_ttl(reqs, 24, slots).collect()}
     assert got == brute.ttl_dedup(brute.requests(base), dt.timedelta(hours=24))
-    mixed = {r["request_id"]: (r["status"], r["source_request_id"]) for r in dedup.dedup_within_ttl(reqs, 24, hot_rows=5).collect()}
-    assert mixed == got
-    counts = {r["ttl_hours"]: (r["fills"], r["hits"]) for r in dedup.ttl_fill_counts(reqs, [1, 24], hot_rows=3).collect()}
+    counts = {r["ttl_hours"]: (r["fills"], r["hits"]) for r in dedup.ttl_fill_counts(reqs, [1, 24], slots).collect()}
     for h in [1, 24]:
         res = brute.ttl_dedup(brute.requests(base), dt.timedelta(hours=h))
         fills = sum(1 for s, _ in res.values() if s == "fill")
         assert counts[h] == (fills, len(res) - fills)
 
 
-def test_answer_questions_hot_key_path_matches(spark, base):
-    """With every key treated as hot, parallel read-through answering gives the same outcomes."""
+@pytest.mark.parametrize("slots", [1, 7, 100_000])
+def test_answer_questions_for_any_slots(spark, base, slots):
     from turnwise.operators import answering
     from turnwise.plans.common import Inputs
 
     inp = Inputs(spark, base)
     out = answering.answer_requests(
-        inp.requests(), inp.raw("response_store"), inp.raw("agent_replies"), inp.raw("tts_renders"), hot_rows=1
+        inp.requests(), inp.raw("response_store"), inp.raw("agent_replies"), inp.raw("tts_renders"), slots=slots
     )
     got = {r["request_id"]: (r["outcome"], r["source_request_id"], r["audio_length"]) for r in out.collect()}
     want = {k: (v["outcome"], v["source_request_id"], v["audio_length"]) for k, v in brute.answer_questions(base).items()}
     assert got == want
-    mixed = answering.answer_requests(
-        inp.requests(), inp.raw("response_store"), inp.raw("agent_replies"), inp.raw("tts_renders"), hot_rows=4
-    )
-    assert {r["request_id"]: (r["outcome"], r["source_request_id"], r["audio_length"]) for r in mixed.collect()} == want
 
 
 def test_masked_writes_small_rows(spark):
@@ -227,7 +222,7 @@ def test_lookup_small_rows_far_expiry(spark):
                    6: (True, 1), 7: (True, None), 8: (False, None)}
 
 
-def test_ttl_small_rows_both_paths(spark):
+def test_ttl_small_rows(spark):
     """Hand-built requests: hits do not extend the window; at equal times the lower id fills."""
     from turnwise.operators import dedup
 
@@ -237,9 +232,9 @@ def test_ttl_small_rows_both_paths(spark):
     df = spark.createDataFrame(rows, "request_id long, ts timestamp, cache_key string")
     want = {1: ("fill", 1), 2: ("hit", 1), 3: ("fill", 3), 4: ("hit", 3), 5: ("fill", 5),
             6: ("fill", 6), 7: ("hit", 6), 8: ("fill", 8)}
-    for hot in (10**9, 1):
-        got = {r["request_id"]: (r["status"], r["source_request_id"]) for r in dedup.dedup_within_ttl(df, 24, hot_rows=hot).collect()}
-        assert got == want, hot
+    for slots in (1, 24, 1440):
+        got = {r["request_id"]: (r["status"], r["source_request_id"]) for r in dedup.dedup_within_ttl(df, 24, slots).collect()}
+        assert got == want, slots
 
 
 def test_write_order_ties_small_rows(spark):

@@ -48,9 +48,9 @@ def test_ttl_dedup_ignores_order_and_partitioning(spark, data_root):
     from turnwise.plans.common import Inputs
 
     reqs = Inputs(spark, f"{data_root}/odd").keyed_requests()
-    a = {r["request_id"]: (r["status"], r["source_request_id"]) for r in dedup.dedup_within_ttl(reqs, 24, partitions=3).collect()}
+    a = {r["request_id"]: (r["status"], r["source_request_id"]) for r in dedup.dedup_within_ttl(reqs, 24).collect()}
     shuffled = reqs.repartition(11, F.rand(3)).orderBy(F.rand(5))
-    b = {r["request_id"]: (r["status"], r["source_request_id"]) for r in dedup.dedup_within_ttl(shuffled, 24, partitions=17).collect()}
+    b = {r["request_id"]: (r["status"], r["source_request_id"]) for r in dedup.dedup_within_ttl(shuffled, 24).collect()}
     assert a == b
     # Fills of a key are at least 24 hours apart, and a key's first request fills.
     info = {r["request_id"]: r for r in brute.requests(f"{data_root}/odd") if r["cache_key"]}

@@ -10,21 +10,21 @@ replaying the recorded agent reply and speech render for its exact question:
     tts_error     no render of that reply, or its latest render is not 200 or has no audio
     generated     otherwise; non-empty audio is written at ts for 24 hours
 
-The replay outcome of a question is a join; whether a request hits depends on
-earlier requests of its key, so that part is a per-key sequential scan over a
-hash-partitioned, sorted stream of writes and requests (only ids, times, lengths
-and flags cross into Python).
+The replay outcome of a question is a join. The latest store write before a request is
+a running maximum over time slots of its key. Between two store writes, the requests that
+would write and are not served form a chain of fills, each live for the time-to-live;
+``fills`` finds them with no key's requests in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnwise.operators import timeline
 from turnwise.operators.answers import assemble_answers
+from turnwise.operators.fills import SLOTS, with_fills
+from turnwise.session import shared_root
 
 HOUR_US = 3_600_000_000
 
@@ -112,96 +112,25 @@ def replay_outcomes(replies: DataFrame, renders: DataFrame) -> DataFrame:
     )
 
 
-_SCAN_SCHEMA = (
-    "request_id long, hit boolean, hit_from_run boolean, hit_written_at_us long, "
-    "hit_source_request_id long, hit_audio_length int, written boolean"
-)
-
-
-def _scan(batches: Iterator[pd.DataFrame], ttl_us: int) -> Iterator[pd.DataFrame]:
-    key = None
-    latest = None  # (order tuple, expires_us, length, source id or None, from_run, written_at_us)
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        keys = pdf["cache_key"].tolist()
-        ts = pdf["_t"].tolist()
-        kind = pdf["_kind"].tolist()
-        ident = pdf["_id"].tolist()
-        has_id = pdf["_has_id"].tolist()
-        exp = pdf["_exp"].tolist()
-        length = pdf["_len"].tolist()
-        ok = pdf["_ok"].tolist()
-        out_id, out_hit, out_run, out_wt, out_src, out_len, out_written = [], [], [], [], [], [], []
-        for i in range(len(keys)):
-            if keys[i] != key:
-                key = keys[i]
-                latest = None
-            t = ts[i]
-            if kind[i] == 0:
-                order = (t, has_id[i], ident[i] if has_id[i] else 0)
-                if latest is None or order > latest[0]:
-                    latest = (order, exp[i], length[i], ident[i] if has_id[i] else None, False, t)
-                continue
-            out_id.append(ident[i])
-            if latest is not None and latest[2] > 0 and t < latest[1]:
-                out_hit.append(True)
-                out_run.append(latest[4])
-                out_wt.append(latest[5])
-                out_src.append(latest[3])
-                out_len.append(latest[2])
-                out_written.append(False)
-                continue
-            out_hit.append(False)
-            out_run.append(None)
-            out_wt.append(None)
-            out_src.append(None)
-            out_len.append(None)
-            if ok[i] and length[i] > 0:
-                out_written.append(True)
-                order = (t, True, ident[i])
-                if latest is None or order > latest[0]:
-                    latest = (order, t + ttl_us, length[i], ident[i], True, t)
-            else:
-                out_written.append(False)
-        yield pd.DataFrame(
-            {
-                "request_id": pd.array(out_id, dtype="Int64"),
-                "hit": pd.array(out_hit, dtype="boolean"),
-                "hit_from_run": pd.array(out_run, dtype="boolean"),
-                "hit_written_at_us": pd.array(out_wt, dtype="Int64"),
-                "hit_source_request_id": pd.array(out_src, dtype="Int64"),
-                "hit_audio_length": pd.array(out_len, dtype="Int32"),
-                "written": pd.array(out_written, dtype="boolean"),
-            }
-        )
-
-
-# Keys with at least this many requests are decided in parallel (answering_chain).
-HOT_KEY_ROWS = 2_000_000
-
-
-def _hot_keys(req_events: DataFrame, store_events: DataFrame, hot_rows: int, ttl_us: int) -> tuple[DataFrame, int]:
-    """Hot keys and a bound on generated writes per hot key (0 if there is none).
-
-    Between two generated writes of a key either a ttl passes or a store write
-    lands, so (time span / ttl) + 2 + the key's store writes bounds them.
-    """
-    from turnwise.session import shared_root
-
-    stats = req_events.groupBy("cache_key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("_t").alias("lo"), F.max("_t").alias("hi")
-    ).where(F.col("n") >= hot_rows)
-    writes = store_events.join(stats.select("cache_key"), "cache_key", "left_semi").groupBy("cache_key").agg(
-        F.count(F.lit(1)).alias("w")
+def _latest_writes(requests: DataFrame, store: DataFrame, slot_us: int) -> DataFrame:
+    """Add ``stored``, the key's latest store write at or before each request, or null."""
+    # Only keys that are requested matter. Of the audio just its length enters the join.
+    lengths = store.select("cache_key", "written_at", "expires_at", "source_request_id", F.octet_length("audio").cast("int").alias("size"))
+    writes = lengths.join(requests.select("cache_key").distinct(), "cache_key", "left_semi").select(
+        "cache_key",
+        F.unix_micros("written_at").alias("t"),
+        F.lit(False).alias("asks"),
+        F.struct(
+            F.unix_micros("written_at").alias("t"),
+            "source_request_id",  # null is the lowest
+            F.unix_micros("expires_at").alias("until"),
+            "size",
+        ).alias("write"),
     )
-    bound_row = stats.join(writes, "cache_key", "left").agg(
-        F.max(F.floor((F.col("hi") - F.col("lo")) / F.lit(ttl_us)) + 2 + F.coalesce("w", F.lit(0))).alias("m")
-    ).collect()[0]
-    bound = int(bound_row["m"] or 0)
-    if bound:
-        shared_root(req_events.sparkSession)
-    return stats.select("cache_key"), bound
+    events = requests.withColumn("asks", F.lit(True)).unionByName(writes, allowMissingColumns=True)
+    events = events.withColumn("slot", F.floor(F.col("t") / F.lit(slot_us)).cast("long"))
+    latest = timeline.with_running(events, ["cache_key"], "slot", ["t", "asks"], maxes={"stored": "write"})
+    return latest.where("asks").drop("asks", "write", "slot")
 
 
 def answer_requests(
@@ -210,9 +139,8 @@ def answer_requests(
     replies: DataFrame,
     renders: DataFrame,
     ttl_hours: int = 24,
-    partitions: int | None = None,
     replay: DataFrame | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
+    slots: int = SLOTS,
 ) -> DataFrame:
     """Outcome of every request, read through the store.
 
@@ -220,12 +148,10 @@ def answer_requests(
     questions). Returns request_id, ts, question, cache_key, outcome,
     http_status, source_request_id, audio_length, written (a new store write),
     hit_from_run, hit_written_at, reply_id and render_id (of the replayed answer).
-    ``replay`` may pass a precomputed ``replay_outcomes`` table. Keys with at
-    least ``hot_rows`` requests are decided by ``answering_chain`` in parallel;
-    the others by a per-key scan.
+    ``replay`` may pass a precomputed ``replay_outcomes`` table. ``slots`` is the number
+    of time slots in one time-to-live; it changes the work, not the result.
     """
     ttl_us = int(ttl_hours * HOUR_US)
-    spark = requests.sparkSession
     if replay is None:
         replay = replay_outcomes(replies, renders)
     joined = requests.select("request_id", "ts", "question", "cache_key").join(replay, "question", "left").withColumn(
@@ -233,80 +159,50 @@ def answer_requests(
     )
     # All steps below read this; a reliable checkpoint decodes the requests and joins
     # their replay once.
-    from turnwise.session import shared_root
-
-    shared_root(spark)
+    shared_root(requests.sparkSession)
     joined = joined.checkpoint()
-    with_replay = joined.where(F.col("cache_key").isNotNull())
-    req_events = with_replay.select(
-        "cache_key",
-        F.unix_micros("ts").alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.col("request_id").alias("_id"),
-        F.lit(True).alias("_has_id"),
-        F.lit(0).cast("long").alias("_exp"),
-        F.coalesce("gen_length", F.lit(0)).cast("int").alias("_len"),
-        (F.col("q_outcome") == GENERATED).alias("_ok"),
-    )
-    # Only keys that are requested matter. Of the audio just its length enters the join.
-    wanted = with_replay.select("cache_key").distinct()
-    lengths = store.select(
-        "cache_key", "written_at", "expires_at", "source_request_id", F.octet_length("audio").cast("int").alias("_len")
-    )
-    store_events = lengths.join(wanted, "cache_key", "left_semi").select(
-        "cache_key",
-        F.unix_micros("written_at").alias("_t"),
-        F.lit(0).alias("_kind"),
-        F.coalesce("source_request_id", F.lit(0)).alias("_id"),
-        F.col("source_request_id").isNotNull().alias("_has_id"),
-        F.unix_micros("expires_at").alias("_exp"),
-        "_len",
-        F.lit(False).alias("_ok"),
-    )
-    n = partitions or spark.sparkContext.defaultParallelism
-    hot_keys, bound = _hot_keys(req_events, store_events, hot_rows, ttl_us)
-    if bound:
-        req_cold = req_events.join(hot_keys, "cache_key", "left_anti")
-        store_cold = store_events.join(hot_keys, "cache_key", "left_anti")
-    else:
-        req_cold, store_cold = req_events, store_events
-    events = (
-        req_cold.unionByName(store_cold)
-        .repartition(n, "cache_key")
-        .sortWithinPartitions("cache_key", "_t", "_kind", "_id")
-    )
-    scanned = events.mapInPandas(lambda it: _scan(it, ttl_us), _SCAN_SCHEMA)
-    if bound:
-        from turnwise.operators import answering_chain
-
-        hot_req = req_events.join(hot_keys, "cache_key", "left_semi").select(
-            "cache_key", "_t", F.col("_id").alias("request_id"), (F.col("_ok") & (F.col("_len") > 0)).alias("_ok"), "_len"
-        )
-        hot_writes = store_events.join(hot_keys, "cache_key", "left_semi").select(
-            "cache_key", "_t", F.when(F.col("_has_id"), F.col("_id")).alias("source_request_id"), "_exp", "_len"
-        )
-        decided = answering_chain.decide_hot(hot_req, hot_writes, ttl_us, bound)
-        scanned = scanned.unionByName(decided.select(*scanned.columns))
-
-    outcome = F.when(F.col("hit"), F.lit(HIT)).otherwise(F.col("q_outcome"))
-    keyed_out = with_replay.join(scanned, "request_id").select(
+    keyed = joined.where(F.col("cache_key").isNotNull()).withColumn("t", F.unix_micros("ts"))
+    keyed = _latest_writes(keyed, store, max(1, ttl_us // slots))
+
+    served = F.coalesce((F.col("stored.size") > 0) & (F.col("t") < F.col("stored.until")), F.lit(False))
+    # A write by a request is older than a store write at the same time with a larger source.
+    outdone = F.coalesce((F.col("stored.t") == F.col("t")) & (F.col("stored.source_request_id") >= F.col("request_id")), F.lit(False))
+    keyed = keyed.withColumns({
+        "served": served,
+        "outdone": outdone,
+        "writes": ~served & (F.col("q_outcome") == GENERATED) & (F.coalesce("gen_length", F.lit(0)) > 0),
+    })
+    since = F.concat_ws("/", *[F.coalesce(F.col(f"stored.{name}").cast("string"), F.lit("")) for name in ("t", "source_request_id")])
+    chains = keyed.withColumns({
+        "chain": F.concat("cache_key", F.lit("\n"), since),
+        "id": F.col("request_id"),
+        "can": F.col("writes") & ~F.col("outdone"),
+        "size": F.col("gen_length"),
+    })
+    decided = with_fills(chains, ttl_us, slots)
+    from_run = F.col("fill").isNotNull() & (F.col("fill.id") != F.col("request_id"))
+    hit = F.col("served") | from_run
+    written = F.col("writes") & ~from_run
+    keyed_out = decided.select(
         "request_id",
         "ts",
         "question",
         "cache_key",
-        outcome.alias("outcome"),
-        F.when(F.col("hit"), F.col("hit_source_request_id"))
-        .when(F.col("written"), F.col("request_id"))
+        F.when(hit, F.lit(HIT)).otherwise(F.col("q_outcome")).alias("outcome"),
+        F.when(F.col("served"), F.col("stored.source_request_id"))
+        .when(from_run, F.col("fill.id"))
+        .when(written, F.col("request_id"))
         .alias("source_request_id"),
-        F.when(F.col("hit"), F.col("hit_audio_length"))
+        F.when(F.col("served"), F.col("stored.size"))
+        .when(from_run, F.col("fill.size"))
         .when(F.col("q_outcome") == GENERATED, F.col("gen_length"))
         .cast("int")
         .alias("audio_length"),
-        "written",
-        "hit_from_run",
-        F.timestamp_micros("hit_written_at_us").alias("hit_written_at"),
-        F.when(~F.col("hit"), F.col("reply_id")).alias("reply_id"),
-        F.when(~F.col("hit"), F.col("render_id")).alias("render_id"),
+        written.alias("written"),
+        F.when(hit, from_run).alias("hit_from_run"),
+        F.timestamp_micros(F.when(F.col("served"), F.col("stored.t")).when(from_run, F.col("fill.t"))).alias("hit_written_at"),
+        F.when(~hit, F.col("reply_id")).alias("reply_id"),
+        F.when(~hit, F.col("render_id")).alias("render_id"),
     )
     blank = joined.where(F.col("cache_key").isNull()).select(
         "request_id",

@@ -3,189 +3,47 @@
 Per key, in (ts, request_id) order, a request 'fill's the store unless an earlier
 fill f covers it (f.ts <= ts < f.ts + ttl), in which case it is a 'hit' of f.
 Hits do not extend the window. This is a recurrence over fills, not over rows: a
-gap test against the previous row gives wrong answers.
-
-For ordinary keys Spark hash-partitions by key and sorts within partitions; a
-Python scan then streams each partition in Arrow batches, carrying one key's
-state across batches, and jumps from fill to fill with binary search, so its
-Python work grows with the number of fills, not rows. Only key, time and id cross
-into Python. Keys with very many requests are decided in parallel by
-``ttl_chain`` instead, so no task holds a hot key's rows.
+gap test against the previous row gives wrong answers. ``fills`` finds them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnwise.operators.fills import SLOTS, fill_counts, with_fills
+
 FILL = "fill"
 HIT = "hit"
-DAY_US = 86_400_000_000
 HOUR_US = 3_600_000_000
 
 
-def _segments(keys: np.ndarray) -> list[tuple[int, int]]:
-    """(start, end) of runs of equal keys in a sorted array."""
-    if len(keys) == 0:
-        return []
-    change = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-    bounds = np.concatenate(([0], change, [len(keys)]))
-    return list(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
-
-
-def _fill_positions(ts: np.ndarray, ttl_us: int, carry_end: int | None) -> list[int]:
-    """Indexes of fills in one key's sorted times, given a live fill ending at carry_end."""
-    n = len(ts)
-    i = 0 if carry_end is None else int(np.searchsorted(ts, carry_end, side="left"))
-    out = []
-    while i < n:
-        out.append(i)
-        i = int(np.searchsorted(ts, ts[i] + ttl_us, side="left"))
-    return out
-
-
-def _scan_sorted(batches: Iterator[pd.DataFrame], ttl_us: int) -> Iterator[pd.DataFrame]:
-    carry_key = None
-    carry_ts = None
-    carry_id = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        keys = pdf["cache_key"].to_numpy()
-        ts = pdf["_t"].to_numpy(dtype=np.int64)
-        ids = pdf["request_id"].to_numpy(dtype=np.int64)
-        status = np.empty(len(pdf), dtype=object)
-        source = np.empty(len(pdf), dtype=np.int64)
-        for start, end in _segments(keys):
-            key = keys[start]
-            seg_ts = ts[start:end]
-            live_end = None
-            if key == carry_key and carry_ts is not None:
-                live_end = carry_ts + ttl_us
-            fills = _fill_positions(seg_ts, ttl_us, live_end)
-            n = end - start
-            fill_at = np.full(n, -1, dtype=np.int64)
-            fill_at[fills] = np.arange(len(fills))
-            owner = np.maximum.accumulate(np.where(fill_at >= 0, np.arange(n), -1)) if n else fill_at
-            seg_status = np.where(fill_at >= 0, FILL, HIT).astype(object)
-            seg_source = np.where(owner >= 0, ids[start:end][np.maximum(owner, 0)], carry_id if carry_id is not None else -1)
-            status[start:end] = seg_status
-            source[start:end] = seg_source
-            if fills:
-                carry_key, carry_ts, carry_id = key, int(seg_ts[fills[-1]]), int(ids[start + fills[-1]])
-        yield pd.DataFrame(
-            {"request_id": ids, "cache_key": keys, "status": status, "source_request_id": source}
-        )
-
-
-# Keys with at least this many requests take the parallel path (ttl_chain);
-# the rest are scanned per key in one task each.
-HOT_KEY_ROWS = 2_000_000
-
-
-def _split_hot(keyed: DataFrame, hot_rows: int, ttl_us: int) -> tuple[DataFrame, DataFrame, int]:
-    """(cold rows, hot rows, bound on fills per hot key; 0 if there is no hot key)."""
-    from turnwise.session import shared_root
-
-    stats = keyed.groupBy("cache_key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("_t").alias("lo"), F.max("_t").alias("hi")
+def _keyed(requests: DataFrame) -> DataFrame:
+    return requests.where(F.col("cache_key").isNotNull()).select(
+        F.col("cache_key").alias("chain"),
+        F.unix_micros("ts").alias("t"),
+        F.col("request_id").alias("id"),
+        F.lit(True).alias("can"),
+        F.lit(None).cast("int").alias("size"),
     )
-    hot = stats.where(F.col("n") >= hot_rows)
-    bound = hot.agg(F.max(F.floor((F.col("hi") - F.col("lo")) / F.lit(ttl_us)) + 2).alias("m")).collect()[0]["m"]
-    if not bound:
-        return keyed, keyed.limit(0), 0
-    shared_root(keyed.sparkSession)
-    hot_keys = hot.select("cache_key")
-    cold = keyed.join(hot_keys, "cache_key", "left_anti")
-    return cold, keyed.join(hot_keys, "cache_key", "left_semi"), int(bound)
 
 
-def dedup_within_ttl(
-    requests: DataFrame, ttl_hours: float = 24, partitions: int | None = None, hot_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def dedup_within_ttl(requests: DataFrame, ttl_hours: float = 24, slots: int = SLOTS) -> DataFrame:
     """Mark each keyed request 'fill' or 'hit' with its covering fill's id.
 
-    ``requests`` needs request_id, ts and cache_key (NULL keys are dropped).
-    Keys with at least ``hot_rows`` requests are decided by the parallel chain
-    in ``ttl_chain`` so no task holds a hot key's rows; the others by a per-key
-    scan. Returns request_id, cache_key, status, source_request_id.
+    ``requests`` needs request_id, ts and cache_key (NULL keys are dropped). ``slots``
+    is the number of time slots in one time-to-live; it changes the work, not the result.
+    Returns request_id, cache_key, status, source_request_id.
     """
-    from turnwise.operators import ttl_chain
-
-    ttl_us = int(ttl_hours * HOUR_US)
-    keyed = requests.where(F.col("cache_key").isNotNull()).select(
-        "cache_key", F.unix_micros("ts").alias("_t"), "request_id"
-    )
-    cold, hot, bound = _split_hot(keyed, hot_rows, ttl_us)
-    n = partitions or keyed.sparkSession.sparkContext.defaultParallelism
-    ordered = cold.repartition(n, "cache_key").sortWithinPartitions("cache_key", "_t", "request_id")
-    scanned = ordered.mapInPandas(
-        lambda it: _scan_sorted(it, ttl_us),
-        "request_id long, cache_key string, status string, source_request_id long",
-    )
-    if not bound:
-        return scanned
-    return scanned.unionByName(ttl_chain.dedup_hot_keys(hot, ttl_us, bound))
-
-
-def _count_sorted(batches: Iterator[pd.DataFrame], ttls_us: list[int]) -> Iterator[pd.DataFrame]:
-    carry: dict[int, tuple] = {}
-    fills = {t: 0 for t in ttls_us}
-    total = 0
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        keys = pdf["cache_key"].to_numpy()
-        ts = pdf["_t"].to_numpy(dtype=np.int64)
-        total += len(pdf)
-        for start, end in _segments(keys):
-            key = keys[start]
-            for ttl in ttls_us:
-                prev = carry.get(ttl)
-                live_end = prev[1] + ttl if prev is not None and prev[0] == key else None
-                pos = _fill_positions(ts[start:end], ttl, live_end)
-                fills[ttl] += len(pos)
-                if pos:
-                    carry[ttl] = (key, int(ts[start + pos[-1]]))
-    yield pd.DataFrame(
-        {
-            "ttl_us": list(ttls_us),
-            "fills": [fills[t] for t in ttls_us],
-            "hits": [total - fills[t] for t in ttls_us],
-        }
+    return with_fills(_keyed(requests), int(ttl_hours * HOUR_US), slots).select(
+        F.col("id").alias("request_id"),
+        F.col("chain").alias("cache_key"),
+        F.when(F.col("fill.id") == F.col("id"), FILL).otherwise(HIT).alias("status"),
+        F.col("fill.id").alias("source_request_id"),
     )
 
 
-def ttl_fill_counts(
-    requests: DataFrame, ttl_hours: list[int], partitions: int | None = None, hot_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
-    """Fills and hits that each time-to-live would give.
-
-    Cold keys are counted for every TTL in one scan; hot keys (at least
-    ``hot_rows`` requests) go through the parallel chain once per TTL.
-    """
-    from turnwise.operators import ttl_chain
-
-    ttls_us = [int(h * HOUR_US) for h in ttl_hours]
-    keyed = requests.where(F.col("cache_key").isNotNull()).select("cache_key", F.unix_micros("ts").alias("_t"), "request_id")
-    cold, hot, bound = _split_hot(keyed, hot_rows, min(ttls_us))
-    n = partitions or keyed.sparkSession.sparkContext.defaultParallelism
-    ordered = cold.repartition(n, "cache_key").sortWithinPartitions("cache_key", "_t", "request_id")
-    partial = ordered.mapInPandas(lambda it: _count_sorted(it, ttls_us), "ttl_us long, fills long, hits long")
-    if bound:
-        for ttl in ttls_us:
-            decided = ttl_chain.dedup_hot_keys(hot, ttl, bound)
-            partial = partial.unionByName(
-                decided.agg(
-                    F.lit(ttl).cast("long").alias("ttl_us"),
-                    F.count(F.when(F.col("status") == FILL, 1)).alias("fills"),
-                    F.count(F.when(F.col("status") == HIT, 1)).alias("hits"),
-                )
-            )
-    return partial.groupBy("ttl_us").agg(F.sum("fills").alias("fills"), F.sum("hits").alias("hits")).select(
-        (F.col("ttl_us") / F.lit(HOUR_US)).cast("int").alias("ttl_hours"), "fills", "hits"
-    )
+def ttl_fill_counts(requests: DataFrame, ttl_hours: list[int], slots: int = SLOTS) -> DataFrame:
+    """Fills and hits that each time-to-live would give, counted in one pass for all."""
+    counts = fill_counts(_keyed(requests), [int(h * HOUR_US) for h in ttl_hours], slots)
+    return counts.select((F.col("ttl_us") / F.lit(HOUR_US)).cast("int").alias("ttl_hours"), "fills", "hits")
