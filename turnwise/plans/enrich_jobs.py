@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnwise.operators import answers, enrich, responses
-from turnwise.plans import answer_jobs
+from turnwise.functions import text
+from turnwise.operators import answering, answers, enrich, responses
+from turnwise.plans import answer_jobs, reply_jobs
 from turnwise.plans.common import Inputs, keep
 
 
@@ -68,3 +69,29 @@ def synthesize_answer_audio(
     a = answers.assemble_answers(Inputs(spark, base_dir).raw("agent_replies"), ["reply_id"])
     rendered = enrich.synthesize_audio(a, tts_fn, voice_id, parallelism)
     return keep(spark, "synthesize_answer_audio", {"renders": rendered})["renders"]
+
+
+def compare_agent_versions(spark: SparkSession, base_dir: str, agent_fn: Callable[[str], str], parallelism: int) -> DataFrame:
+    """How the answers of another version of the agent differ from the recorded ones.
+
+    Asks the last answered question of each store key again, each distinct question once.
+    The similarity of two answers is the share of their distinct words that both have.
+    Writes ``comparison``.
+
+    Columns: cache_key, old_answer, outcome (answered, empty_answer or ai_error),
+    new_answer and similarity, both null unless answered.
+    """
+    catalog = reply_jobs.answer_catalog(spark, base_dir)
+    old = catalog.select("cache_key", text.strip_ws("question").alias("question"), F.col("answer").alias("old_answer")).where("question != ''")
+    old = keep(spark, "compare_agent_versions", {"recorded": old})["recorded"]
+    replies = enrich.generate_answers(old, agent_fn, parallelism)
+    # Kept before it is used, so that a retried call cannot change the answers.
+    replies = keep(spark, "compare_agent_versions", {"replies": replies})["replies"]
+    new = answers.assemble_answers(replies, ["question", "error"])
+    outcome = F.when(F.col("error").isNotNull(), answering.AI_ERROR).when(F.col("answer") == "", answering.EMPTY_ANSWER).otherwise("answered")
+    answered = F.col("outcome") == "answered"
+    alike = reply_jobs.word_similarity(reply_jobs.distinct_words("old_answer"), reply_jobs.distinct_words("answer"))
+    compared = old.join(new.withColumn("outcome", outcome), "question").select(
+        "cache_key", "old_answer", "outcome", F.when(answered, F.col("answer")).alias("new_answer"), F.when(answered, alike).alias("similarity")
+    )
+    return keep(spark, "compare_agent_versions", {"comparison": compared})["comparison"]

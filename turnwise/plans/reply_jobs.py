@@ -170,6 +170,16 @@ def tts_retry_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def distinct_words(answer) -> F.Column:
+    return F.array_distinct(text.words(text.simple_lower(answer)))
+
+
+def word_similarity(words, others) -> F.Column:
+    """Share of the words of either list that both have; 1 if there are none."""
+    either = F.size(F.array_union(words, others))
+    return F.when(either == 0, 1.0).otherwise(F.size(F.array_intersect(words, others)) / either)
+
+
 def answer_drift_by_age(spark: SparkSession, base_dir: str) -> DataFrame:
     """How alike a fresh answer is to the previous one to the same question, by its age.
 
@@ -181,10 +191,8 @@ def answer_drift_by_age(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     replies = Inputs(spark, base_dir).raw("agent_replies")
     answered = answers.assemble_answers(replies, ["reply_id", "requested_at", "question"]).where("answer != ''")
-    found = answered.select("reply_id", "requested_at", reply_key(F.col("question")).alias("key"), F.array_distinct(text.words(text.simple_lower("answer"))).alias("words"))
+    found = answered.select("reply_id", "requested_at", reply_key(F.col("question")).alias("key"), distinct_words("answer").alias("words"))
     found = found.withColumn("day", timeline.time_bucket("requested_at", 86_400))
     pairs = timeline.with_previous(found, ["key"], "day", ["requested_at", "reply_id"], ["requested_at", "words"]).where("prev_words is not null")
-    either = F.size(F.array_union("words", "prev_words"))
-    alike = F.when(either == 0, 1.0).otherwise(F.size(F.array_intersect("words", "prev_words")) / either)
     age = F.floor((F.unix_micros("requested_at") - F.unix_micros("prev_requested_at")) / F.lit(3_600_000_000)).cast("bigint")
-    return pairs.groupBy(age.alias("age_hours")).agg(F.count("*").alias("pairs"), F.avg(alike).alias("similarity"))
+    return pairs.groupBy(age.alias("age_hours")).agg(F.count("*").alias("pairs"), F.avg(word_similarity("words", "prev_words")).alias("similarity"))

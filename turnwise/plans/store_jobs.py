@@ -101,6 +101,30 @@ def store_key_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def mended_key(key) -> F.Column:
+    """The key that a request for the same question has, however an old writer spelt it."""
+    plain = text.simple_lower(text.strip_ws(key))
+    return text.key_of_raw(F.regexp_replace(plain, f"^{text.KEY_PREFIX}", ""))
+
+
+def repair_response_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history of store writes without its faults.
+
+    Keys that no request can match are corrected, writes that a replayed batch repeated
+    count once, and empty writes, which hide good answers, are taken out. Writes ``history``
+    with the audio and ``quarantine`` with the empty writes as they were.
+
+    Columns: cache_key, written_at, expires_at, source_request_id, batch_id, audio_length.
+    """
+    store = Inputs(spark, base_dir).raw("response_store")
+    empty = F.coalesce(F.octet_length("audio") == 0, F.lit(False))
+    mended = store.where(~empty).withColumn("cache_key", mended_key("cache_key"))
+    tables = keep(spark, "repair_response_store", {"history": mended.distinct(), "quarantine": store.where(empty)})
+    return tables["history"].select(
+        "cache_key", "written_at", "expires_at", "source_request_id", "batch_id", F.octet_length("audio").cast("int").alias("audio_length")
+    )
+
+
 def replayed_store_writes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of identical store rows recorded more than once, with their size."""
     store = Inputs(spark, base_dir).raw("response_store")
