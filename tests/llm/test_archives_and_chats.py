@@ -2,10 +2,12 @@
 
 import gzip
 import hashlib
+import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from turnwise.llm.archives import archived_payloads, convert_arc, parse_arc, read_warc
+from turnwise.llm.archives import _unpacked, archived_payloads, convert_arc, parse_arc, read_warc
 from turnwise.llm.chat_tree import conversation_paths, conversation_report, pack_conversations
 
 NAMES = {1: b"URL IP-address Archive-date Content-type Archive-length", 2: b"URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}
@@ -38,6 +40,13 @@ def test_arc_files_become_warc_files_with_revisits(spark, tmp_path):
     assert report["http://a/3"][0] == 0
 
 
+def test_gzip_members_of_any_size_are_joined():
+    draw = random.Random(3)
+    parts = [draw.randbytes(size) for size in (0, 1, 40_000, 16_384, 5, *[300] * 5000)]
+    packed = b"".join(gzip.compress(p, 1) + b"\0" * (i % 3) for i, p in enumerate(parts))
+    assert _unpacked(pa.py_buffer(packed)) == b"".join(parts)
+
+
 def test_records_are_cut_by_their_declared_length():
     data = b"\n".join(arc(1, [(b"http://a/x y", b"20010101000000", b"http://trap 1.1.1.1 2001 text/html 3\nabc")]))
     assert [fields["uri"] for _, fields, _ in parse_arc(data)] == ["filedesc://old.arc", "http://a/x y"]

@@ -23,6 +23,7 @@ ARC_FIELDS = {
 RECORD = "record_id string, warc_type string, uri string, ip string, date string, head binary, payload binary, payload_bytes bigint, digest string"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 1 << 22
+PIECE_BYTES = 1 << 14
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
@@ -175,11 +176,16 @@ def _unpacked(content: pa.Buffer) -> bytes:
     data = content.to_pybytes()
     if data[:2] != b"\x1f\x8b":
         return data
-    parts = []
-    while data:
+    parts, at = [], 0
+    while at < len(data):
         member = zlib.decompressobj(wbits=31)
-        parts.append(member.decompress(data))
-        data = member.unused_data.lstrip(b"\0")
+        # In pieces, as what follows a member's end is copied each time.
+        while at < len(data) and not member.eof:
+            piece = data[at : at + PIECE_BYTES]
+            parts.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
+        while data[at : at + 1] == b"\0":  # padding between members
+            at += 1
     return b"".join(parts)
 
 
