@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from turnwise.operators import timeline
 from turnwise.operators.answers import assemble_answers
 from turnwise.operators.fills import SLOTS, with_fills
-from turnwise.session import shared_root
+from turnwise.session import written_once
 
 HOUR_US = 3_600_000_000
 
@@ -157,10 +157,8 @@ def answer_requests(
     joined = requests.select("request_id", "ts", "question", "cache_key").join(replay, "question", "left").withColumn(
         "q_outcome", F.coalesce(F.col("q_outcome"), F.lit(AI_ERROR))
     )
-    # All steps below read this; a reliable checkpoint decodes the requests and joins
-    # their replay once.
-    shared_root(requests.sparkSession)
-    joined = joined.checkpoint()
+    # All steps below read this, so the requests are decoded and joined once.
+    joined = written_once(joined, "replayed")
     keyed = joined.where(F.col("cache_key").isNotNull()).withColumn("t", F.unix_micros("ts"))
     keyed = _latest_writes(keyed, store, max(1, ttl_us // slots))
 

@@ -28,6 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnwise.session import written_once
+
 SLOTS = 1440  # slots in one time-to-live
 NEVER = np.iinfo(np.int64).min
 
@@ -39,7 +41,7 @@ def with_fills(rows: DataFrame, ttl_us: int, slots: int = SLOTS) -> DataFrame:
     and size (handed on to the fill's struct), none of them null but size. Other columns
     stay. A row that fills has its own id in ``fill``.
     """
-    rows = _slotted(rows, ttl_us, slots)
+    rows = written_once(_slotted(rows, ttl_us, slots), "fills")
     scanned = _in_order(_deciding_rows(rows, [ttl_us])).mapInPandas(
         lambda batches: _latest_fills(batches, ttl_us), "chain string, slot long, fill_t long, fill_id long, fill_size long"
     )
@@ -57,15 +59,14 @@ def with_fills(rows: DataFrame, ttl_us: int, slots: int = SLOTS) -> DataFrame:
 
 def fill_counts(rows: DataFrame, ttls_us: list[int], slots: int = SLOTS) -> DataFrame:
     """Number of ``fills`` and of ``hits`` (all other rows) under each time-to-live, ``ttl_us``."""
-    few = _in_order(_deciding_rows(_slotted(rows, min(ttls_us), slots), ttls_us))
+    few = _in_order(_deciding_rows(written_once(_slotted(rows, min(ttls_us), slots), "fills"), ttls_us))
     counted = few.mapInPandas(lambda batches: _count_fills(batches, ttls_us), "ttl_us long, fills long, n long")
     return counted.groupBy("ttl_us").agg(F.sum("fills").alias("fills"), (F.sum("n") - F.sum("fills")).alias("hits"))
 
 
 def _slotted(rows: DataFrame, ttl_us: int, slots: int) -> DataFrame:
     width = max(1, ttl_us // slots)
-    # One shuffle serves the summaries, the opened slots and the rows' own fills.
-    return rows.withColumn("slot", F.floor(F.col("t") / F.lit(width)).cast("long")).repartition("chain", "slot")
+    return rows.withColumn("slot", F.floor(F.col("t") / F.lit(width)).cast("long"))
 
 
 def _in_order(rows: DataFrame) -> DataFrame:

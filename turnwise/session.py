@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that change results, not only speed:
 # - UTC makes days and hours UTC calendar units.
@@ -104,3 +104,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def written_once(rows: DataFrame, job: str) -> DataFrame:
+    """The rows as a table in a new folder, for steps that read them several times."""
+    path = run_dir(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
