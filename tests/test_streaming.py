@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from turnwise.operators import routing
 from turnwise.plans import cache_jobs, call_jobs, ingest_jobs, store_jobs
-from turnwise.sources.tables import read_table
+from turnwise.sources.tables import SCHEMAS, read_table
 from turnwise.streaming import jobs
 
 LATE = dt.timedelta(days=3)
@@ -41,6 +41,16 @@ def allowed_missing(arrivals, key_ts):
     return out
 
 
+def late_ids(arrivals):
+    """Keys whose time is over 3 days behind the largest time before them."""
+    top, out = None, set()
+    for k, t in arrivals:
+        if top is not None and t < top - LATE:
+            out.add(k)
+        top = t if top is None else max(top, t)
+    return out
+
+
 def test_route_turns_stream_restart(spark, base, folder):
     phrases = routing.load_phrases(read_table(spark, base, "hangup_phrases"))
     src = stage(spark, base, "speech_hooks", f"{folder}/src", 4, 0, 2)
@@ -101,6 +111,62 @@ def test_sessionize_stream(spark, base, folder):
     assert got and all(k in allowed or want[k][:2] in held for k in missing)
 
 
+def test_unfetched_answers_stream(spark, base, folder):
+    from turnwise.operators.linking import link_turns_to_fetches
+    from turnwise.plans.common import Inputs
+
+    inp = Inputs(spark, base)
+    stage(spark, base, "speech_hooks", f"{folder}/hooks", 4, 0, 2)
+    stage(spark, base, "audio_fetches", f"{folder}/fetches", 4, 0, 2)
+    watch = lambda: jobs.unfetched_answers(spark, f"{folder}/hooks/chunk_*", f"{folder}/fetches/chunk_*", inp.phrases(), f"{folder}/out", max_files=1)
+    watch()
+    stage(spark, base, "speech_hooks", f"{folder}/hooks", 4, 2, 4)
+    stage(spark, base, "audio_fetches", f"{folder}/fetches", 4, 2, 4)
+    rows = watch().collect()
+    got = {r["request_id"]: tuple(r)[1:] for r in rows}
+    assert len(got) == len(rows)
+
+    turns = inp.turns()
+    first = {r["turn_id"]: r["fetch_id"] for r in link_turns_to_fetches(turns, inp.requests(), inp.raw("audio_fetches")).collect()}
+    said = {r["request_id"]: (r["ts"], r["caller"], r["host"], r["text"]) for r in turns.collect()}
+    want = {turn: said[turn] for turn, fetch in first.items() if fetch is None}
+    hooks = [(r["hook_id"], r["received_at"]) for r in inp.raw("speech_hooks").select("hook_id", "received_at").collect()]
+    fetches = [(r["fetch_id"], r["fetched_at"]) for r in inp.raw("audio_fetches").select("fetch_id", "fetched_at").collect()]
+    end = min(max(t for _, t in hooks), max(t for _, t in fetches)) - LATE
+    late = late_ids(hooks)
+    assert want and got
+    assert all(k in late or want[k][0] + dt.timedelta(minutes=5) >= end for k in set(want) - set(got))
+    # Only a late fetch may be missed.
+    assert {first[k] for k in set(got) - set(want)} <= late_ids(fetches)
+    assert all(got[k] == want[k] for k in set(got) & set(want))
+
+
+def test_fetches_at_the_edges_of_the_wait(spark, folder):
+    # Made-up turns, each with a question and host of its own: offsets of the turn and of its fetches in microseconds.
+    minute = 60_000_000
+    cases = {
+        "at once": (7 * minute, [7 * minute]),
+        "just in time": (7 * minute, [12 * minute]),
+        "too late": (7 * minute, [12 * minute + 1]),
+        "before": (7 * minute, [7 * minute - 1]),
+        "before and too late": (9 * minute, [8 * minute, 14 * minute + 1]),
+        "before and next": (9 * minute, [6 * minute, 11 * minute]),
+        "never": (10 * minute, []),
+    }
+    begin = dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc)
+    at = lambda us: begin + dt.timedelta(microseconds=us)
+    form = "From=%2B1&SpeechResult={}"
+    hooks = [(i, at(t), "A.example", "/speech-result", form.format(q.replace(" ", "+"))) for i, (q, (t, _)) in enumerate(cases.items())]
+    hooks += [*hooks, (90, at(9 * minute), None, "/speech-result", form.format("no+host")), (99, at(9000 * minute), "x", "/speech-result", form.format("end"))]
+    fetches = [(at(t), f"https://a.example/audio?question={q.replace(' ', '+')}") for q, (_, times) in cases.items() for t in times]
+    fetches = [(i, t, "a.example", url, None) for i, (t, url) in enumerate([*fetches, (at(9000 * minute), "https://x/audio?question=other")])]
+    for name, rows in {"speech_hooks": hooks, "audio_fetches": fetches}.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{folder}/{name}/chunk_0")
+    found = jobs.unfetched_answers(spark, f"{folder}/speech_hooks/chunk_*", f"{folder}/audio_fetches/chunk_*", ["bye"], f"{folder}/out").collect()
+    assert sorted(r["text"] for r in found) == ["before", "before and too late", "never", "no host", "too late"]
+    assert {r["text"]: r["ts"] for r in found}["too late"].timestamp() == at(7 * minute).timestamp()
+
+
 @pytest.mark.parametrize("merge_every", [2, 10])
 def test_upsert_stream(spark, base, folder, merge_every, monkeypatch):
     monkeypatch.setattr(jobs, "MERGE_EVERY", merge_every)

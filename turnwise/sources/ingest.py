@@ -52,13 +52,13 @@ def ingest_utterances(hooks: DataFrame) -> DataFrame:
     )
 
 
-def decode_audio_requests(fetches: DataFrame) -> DataFrame:
+def decode_audio_requests(fetches: DataFrame, *more: str) -> DataFrame:
     """Question requests from fetch URLs, one per input row (no deduplication).
 
     The question is the first well-formed ``question`` parameter of the URL's
     query, trimmed; malformed pairs are skipped. Blank questions get error
     'missing_question' and no key. Columns: request_id, ts, question, cache_key,
-    error.
+    error, then the columns of ``fetches`` named in ``more``.
     """
     pairs = forms.decoded_pairs(forms.query_string("url"), skip_malformed=True, names=["question"])
     q = text.strip_ws(forms.first_value(pairs, "question"))
@@ -66,12 +66,14 @@ def decode_audio_requests(fetches: DataFrame) -> DataFrame:
         F.col("fetch_id").alias("request_id"),
         F.col("fetched_at").alias("ts"),
         q.alias("question"),
+        *more,
     ).select(
         "request_id",
         "ts",
         "question",
         F.when(F.col("question") != "", text.store_key(F.col("question"))).alias("cache_key"),
         F.when(F.col("question") == "", F.lit(MISSING_QUESTION)).alias("error"),
+        *more,
     )
 
 

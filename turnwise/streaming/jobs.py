@@ -127,6 +127,37 @@ def sessionize_calls(
     return spark.read.parquet(f"{out}/calls")
 
 
+def unfetched_answers(
+    spark: SparkSession, hooks: str, fetches: str, phrases: list[str], out: str, max_wait_seconds: int = 300,
+    max_files: int | None = None, lateness: str = DEFAULT_LATENESS,
+) -> DataFrame:
+    """Question turns whose answer audio nobody fetched in time, as webhooks and fetches arrive.
+
+    A fetch answers a turn if it asks the same question of the same host (in any case), at
+    or up to ``max_wait_seconds`` after the turn. A turn is decided once the watermark, the
+    smaller one of both streams, has passed that time. Repeated captures give one row.
+    ``hooks`` and ``fetches`` are folders of arriving files.
+
+    Returns request_id, ts, caller, host and text of each such turn.
+    """
+    configure_session(spark)
+    wait_us = max_wait_seconds * 1_000_000
+    slot = F.floor(F.unix_micros("ts") / F.lit(wait_us)).cast("long")
+    spoken = table_stream(spark, hooks, "speech_hooks", max_files).where(F.col("path") == ingest.SPEECH_PATH)
+    turns = _decoded_turns(spoken.withWatermark("received_at", lateness))
+    turns = turns.where(F.col("error").isNull() & ~routing.is_hangup(F.col("text"), phrases) & (F.col("text") != ""))
+    turns = turns.select("ts", F.lower("host").alias("_host"), F.col("text").alias("_question"), slot.alias("_slot"), "request_id", "caller", "host")
+    got = table_stream(spark, fetches, "audio_fetches", max_files).withWatermark("fetched_at", lateness)
+    asked = ingest.decode_audio_requests(got, "host").where(F.col("error").isNull())
+    asked = asked.select("ts", F.lower("host").alias("_host"), F.col("question").alias("_question"), F.explode(F.array(slot, slot - 1)).alias("_slot"))
+    rows = turns.unionByName(asked, allowMissingColumns=True).withColumn("t", F.unix_micros("ts"))
+    unfetched = rows.groupBy("_host", "_question", "_slot").transformWithState(timed.UnfetchedTurns(wait_us), timed.UNFETCHED, "append", "eventTime")
+    with timed.entry_state(spark):
+        query = to_parquet(unfetched, f"{out}/unfetched", f"{out}/_checkpoints/unfetched")
+    _await(query)
+    return spark.read.schema(StructType.fromDDL(timed.UNFETCHED)).parquet(f"{out}/unfetched")
+
+
 def upsert_response_store(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Keep the store's history and current view up to date as writes arrive.
 

@@ -20,6 +20,7 @@ ANSWERED = (
     "audio_length int, written boolean, render_id long"
 )
 CALLS = "request_id long, caller string, call_no long, turn int, action string"
+UNFETCHED = "request_id long, ts timestamp, caller string, host string, text string"
 
 
 @contextmanager
@@ -36,6 +37,10 @@ def entry_state(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(PROVIDER_CONF, before)
 
 
+def _timestamp(us: int) -> datetime:
+    return datetime.fromtimestamp(us // 1_000_000, timezone.utc) + timedelta(microseconds=us % 1_000_000)
+
+
 class TimedEntries(StatefulProcessor):
     """Rows that wait until the watermark has passed them, so none before them can still arrive.
 
@@ -126,7 +131,7 @@ class ReadThrough(TimedEntries):
             if asks:
                 yield Row(
                     request_id=ident,
-                    ts=datetime.fromtimestamp(t // 1_000_000, timezone.utc) + timedelta(microseconds=t % 1_000_000),
+                    ts=_timestamp(t),
                     cache_key=key[0],
                     question=question,
                     outcome="hit" if hit else outcome,
@@ -192,3 +197,56 @@ class CallTurns(TimedEntries):
             request, action = self.turns.getValue((turn,))
             self.turns.removeKey((turn,))
             yield Row(request_id=request, caller=key[0], call_no=number, turn=turn, action=action)
+
+
+class UnfetchedTurns(TimedEntries):
+    """Emits the question turns whose answer audio nobody fetched within the wait.
+
+    Rows are grouped by host, question and slot of time, each as wide as the wait. They have
+    t (event time in microseconds), request_id, caller and host; of fetches, request_id is
+    null. A slot gets its own turns, its own fetches and those of the next slot. Any fetch of
+    its own slot that comes after a turn is in time for it, and any fetch of the next slot comes after
+    it. So the last of the former and the first of the latter tell whether a turn was
+    answered, however many fetches there are.
+    """
+
+    ENTRY = "due long, id long, caller string, host string"
+    IDENTITY = 2
+
+    def __init__(self, wait_us: int):
+        self.wait_us = wait_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.fetches = handle.getValueState("fetches", "last_own long, first_next long")
+
+    def _fetched(self) -> tuple[int | None, int | None]:
+        return tuple(self.fetches.get()) if self.fetches.exists() else (None, None)
+
+    def _end(self, key: tuple) -> int:
+        return (key[2] + 1) * self.wait_us
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        before = own, following = self._fetched()
+        for row in rows:
+            t = row["t"]
+            if row["request_id"] is not None:
+                self.wait((t + self.wait_us, row["request_id"], row["caller"], row["host"]))
+            elif t < self._end(key):
+                own = t if own is None else max(own, t)
+            else:
+                following = t if following is None else min(following, t)
+        if (own, following) != before:
+            self.fetches.update((own, following))
+            self.wake(self._end(key) + self.wait_us)  # after the slot's last turn is decided
+        return iter(())
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+        now = expiredTimerInfo.getExpiryTimeInMs()
+        own, following = self._fetched()
+        for due, request, caller, host in self.take(now - 1):
+            t = due - self.wait_us
+            if (own is None or own < t) and (following is None or following > due):
+                yield Row(request_id=request, ts=_timestamp(t), caller=caller, host=host, text=key[1])
+        if now * 1000 > self._end(key) + self.wait_us:
+            self.fetches.clear()
