@@ -92,11 +92,24 @@ def _deciding_rows(rows: DataFrame, ttls_us: list[int]) -> DataFrame:
     return firsts.unionByName(inside.select("chain", "slot", "t", "id", "can", "size", F.lit(0).cast("long").alias("n")))
 
 
-def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
-    """(start, end) of runs of equal values."""
-    if len(values):
-        edges = np.flatnonzero(values[1:] != values[:-1]) + 1
-        yield from zip([0, *edges.tolist()], [*edges.tolist(), len(values)])
+def _runs(chains: np.ndarray, first: np.ndarray, last: np.ndarray, ttl: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of runs of one chain, and which of them must be scanned.
+
+    A chain that is over within a time-to-live has one fill at most, so only longer ones are
+    scanned, and the first and last run, which other batches may share.
+    """
+    edges = np.flatnonzero(chains[1:] != chains[:-1]) + 1
+    starts, ends = np.append(0, edges)[: len(chains)], np.append(edges, len(chains))[: len(chains)]
+    scan = last[ends - 1] - first[starts] >= ttl
+    scan[:1] = scan[-1:] = True
+    return starts, ends, scan
+
+
+def _only_fills(starts: np.ndarray, ends: np.ndarray, scan: np.ndarray, can: np.ndarray) -> np.ndarray:
+    """Places of the fills of all runs that need no scan: their first rows that can fill."""
+    run = np.repeat(np.arange(len(starts)), ends - starts)
+    able = np.flatnonzero(can & ~scan[run])
+    return able[np.unique(run[able], return_index=True)[1]]
 
 
 def _opened_slots(batches: Iterator[pd.DataFrame], ttls_us: list[int]) -> Iterator[pd.DataFrame]:
@@ -104,7 +117,8 @@ def _opened_slots(batches: Iterator[pd.DataFrame], ttls_us: list[int]) -> Iterat
     for batch in batches:
         chains, first, last = batch["chain"].to_numpy(), batch["first"].to_numpy(), batch["last"].to_numpy()
         opened = np.zeros(len(batch), dtype=bool)
-        for start, end in _runs(chains):
+        starts, ends, scan = _runs(chains, first, last, min(ttls_us))
+        for start, end in zip(starts[scan].tolist(), ends[scan].tolist()):
             if chains[start] != chain:
                 chain, states = chains[start], {ttl: (NEVER, NEVER, None) for ttl in ttls_us}
             for ttl in ttls_us:
@@ -151,18 +165,22 @@ def _latest_fills(batches: Iterator[pd.DataFrame], ttl: int) -> Iterator[pd.Data
     for batch in batches:
         chains, t, can = batch["chain"].to_numpy(), batch["t"].to_numpy(), batch["can"].to_numpy(dtype=bool)
         rows = pd.DataFrame({"fill_t": batch["t"].astype("Int64"), "fill_id": batch["id"].astype("Int64"), "fill_size": batch["size"].astype("Int64")})
+        starts, ends, scan = _runs(chains, t, t, ttl)
         latest = np.full(len(batch), -1, dtype=np.int64)
+        only = _only_fills(starts, ends, scan, can)
+        latest[only] = only
         carried = []
-        for start, end in _runs(chains):
+        for start, end in zip(starts[scan].tolist(), ends[scan].tolist()):
             if chains[start] != chain:
                 chain, held = chains[start], None
             places = start + _fill_places(t[start:end], can[start:end], NEVER if held is None else held[0] + ttl, ttl)
             latest[places] = places
-            latest[start:end] = np.maximum.accumulate(latest[start:end])
             if held is not None:
                 carried.append((start, int(places[0]) if len(places) else end, held))
-            if len(places):
+            if len(places) and end == len(batch):
                 held = tuple(rows.iloc[int(places[-1])])
+        latest = np.maximum.accumulate(latest)
+        latest[latest < np.repeat(starts, ends - starts)] = -1
         out = rows.take(np.maximum(latest, 0)).reset_index(drop=True)
         out.loc[latest < 0, :] = pd.NA
         for start, end, fill in carried:  # at most one, as only a batch's first chain goes on
@@ -176,7 +194,10 @@ def _count_fills(batches: Iterator[pd.DataFrame], ttls_us: list[int]) -> Iterato
     for batch in batches:
         chains, t, can = batch["chain"].to_numpy(), batch["t"].to_numpy(), batch["can"].to_numpy(dtype=bool)
         n += int(batch["n"].sum())
-        for start, end in _runs(chains):
+        starts, ends, scan = _runs(chains, t, t, min(ttls_us))
+        only = len(_only_fills(starts, ends, scan, can))
+        fills = {ttl: count + only for ttl, count in fills.items()}
+        for start, end in zip(starts[scan].tolist(), ends[scan].tolist()):
             if chains[start] != chain:
                 chain, live_until = chains[start], dict.fromkeys(ttls_us, NEVER)
             for ttl in ttls_us:
