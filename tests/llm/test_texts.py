@@ -59,12 +59,53 @@ def test_benchmark_texts_are_found_despite_edits(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, item_id string")
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
     got = {(r["doc_id"], r["item_id"]): (r["match_start"], r["match_end"], r["edits"]) for r in benchmark_matches(docs, benchmark).collect()}
-    assert got == {(0, 0): (7, 7 + len(items[0]), 0), (1, 1): (0, len(swapped), 3), (3, 2): (0, len(items[2]), 0)}
+    assert got == {(0, 0): (7, 7 + len(items[0]), 0), (1, 1): (0, len(swapped), 3), (3, 2): (0, len(items[2]), 0), (6, 3): (0, 5, 0)}
     left = without_contamination(docs, benchmark)
-    assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {2, 4, 5, 6, 7}
+    assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {2, 4, 5, 7}
     assert benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def fewest_edits(item, text):
+    """Of ``item`` against any part of ``text``."""
+    row = [0] * (len(text) + 1)
+    for i, a in enumerate(item, 1):
+        above, row = row, [i]
+        for j, b in enumerate(text, 1):
+            row.append(min(above[j - 1] + (a != b), above[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_benchmark_search_equals_a_full_alignment(spark):
+    rng = random.Random(12)
+    items = ["".join(rng.choices("abcdefgh", k=n)) for n in (16, 20, 24, 25, 26, 28, 31, 32, 49, 50, 60, 75, 110)]
+    texts = []
+    for item in items * 4:
+        part = list(item)
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(len(part))
+            part[at : at + 1] = rng.choice(["", "x", part[at] + "x"])
+        texts.append("".join([*rng.choices("abcdefgh", k=rng.randrange(40)), *part, *rng.choices("abcdefgh", k=rng.randrange(40))]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {(r["doc_id"], r["item_id"]): r["edits"] for r in benchmark_matches(docs, spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")).collect()}
+    edits = {(d, i): fewest_edits(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert got == {pair: n for pair, n in edits.items() if n <= len(items[pair[1]]) // 25}
+
+
+def test_short_benchmark_texts_must_be_whole_words(spark):
+    items = ["art", "公园", "two words", "x"]
+    texts = ["start arts", "the start of art", "我们去公园了", "two  words", "Two\nwords!", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = benchmark_matches(docs, spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string"))
+    assert {tuple(r) for r in found.collect()} == {(1, 0, 13, 16, 0), (2, 1, 3, 5, 0), (4, 2, 0, 9, 0)}
+
+
+def test_repeated_characters_take_no_longer_than_others(spark):
+    docs = spark.createDataFrame([(1, "-" * 20_000), (2, "-" * 399 + "+" + "-" * 10_000)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, "-" * 400), (2, "-" * 200 + "=" + "-" * 200)], "item_id bigint, text string")
+    got = {(r["doc_id"], r["item_id"]): r["edits"] for r in benchmark_matches(docs, benchmark).collect()}
+    assert got == {(1, 1): 0, (2, 1): 0, (1, 2): 1, (2, 2): 1}
+
+
 def test_benchmark_texts_are_found_in_upper_case(spark):
     items = ["él añadió así más énfasis según él, ñandú", "ο λόγος του ανθρώπου είναι μεγάλος"]
     docs = spark.createDataFrame([(i, "𝒳É " + "".join(c.upper() for c in t)) for i, t in enumerate(items)], "doc_id bigint, text string")

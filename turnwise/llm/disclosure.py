@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnwise.llm.spans import SPAN, find_spans, spans_if
+from turnwise.llm.spans import SPAN, bind, find_spans, running, spans_if
 from turnwise.llm.tables import keep
 
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -136,13 +136,13 @@ def hide_disclosures(docs: DataFrame) -> DataFrame:
     found = some.select("doc_id", "text", *others, personal_spans(F.col("text")).alias("personal")).join(revealing_words(docs), "doc_id", "left")
     found = found.withColumn("spans", _apart(F.concat("personal", _revealing())))
 
-    def put(state: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        sign = F.when(span["kind"] == "identifier", "").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        return F.struct(span["end"].alias("at"), F.concat(state["parts"], F.array(before, sign)).alias("parts"))
+    def piece(span: Column, after: Column) -> Column:
+        before = F.substring(F.col("text"), after + 1, span["start"] - after)
+        return F.concat(before, F.when(span["kind"] == "identifier", "").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    hidden = F.aggregate("spans", start, put, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+    ends = F.concat(F.array(F.lit(0)), F.transform("spans", lambda s: s["end"]))
+    pieces = F.zip_with("spans", F.slice(ends, F.lit(1), F.size("spans")), piece)
+    hidden = F.concat(F.array_join(pieces, ""), F.substring(F.col("text"), F.element_at(ends, -1) + 1, F.length("text")))
     changed = found.withColumn("hidden", F.when(F.size("spans") > 0, hidden).otherwise(F.col("text")))
     values = {c: F.col(f"_{c}") for c in names} | {"doc_id": F.col("doc_id"), "text": F.col("hidden")}
     if "n_chars" in names:
@@ -154,9 +154,17 @@ def hide_disclosures(docs: DataFrame) -> DataFrame:
 def _apart(spans: Column) -> Column:
     """Spans in order, with overlapping ones joined under the first one's kind."""
 
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        joined = F.concat(F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))), F.array(last.withField("end", F.greatest(last["end"], span["end"]))))
-        return F.when((F.size(done) > 0) & (last["end"] > span["start"]), joined).otherwise(F.concat(done, F.array(span)))
+    def join(spans: Column) -> Column:
+        return bind(running(F.transform(spans, lambda s: s["end"]), F.lit(0), lambda a, b: F.greatest(a, b)), lambda reached: heads(spans, reached))
 
-    return F.aggregate(F.array_sort(spans), F.array().cast(f"array<{SPAN}>"), add)
+    def heads(spans: Column, reached: Column) -> Column:
+        before = F.slice(F.concat(F.array(F.lit(0)), reached), F.lit(1), F.size(spans))
+        pairs = F.zip_with(spans, before, lambda span, end: F.struct(span.alias("span"), end.alias("before")))
+        return bind(F.filter(pairs, lambda p: p["span"]["start"] >= p["before"]), lambda firsts: whole(firsts, F.array_max(reached)))
+
+    def whole(firsts: Column, end: Column) -> Column:
+        # A joined span reaches as far as anything before the next one.
+        ends = F.concat(F.transform(F.slice(firsts, F.lit(2), F.size(firsts)), lambda p: p["before"]), F.array(end))
+        return F.zip_with(firsts, ends, lambda first, end: first["span"].withField("end", end))
+
+    return bind(F.array_sort(spans), lambda spans: spans_if(F.size(spans) > 0, join(spans)))
