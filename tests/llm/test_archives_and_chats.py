@@ -2,13 +2,15 @@
 
 import gzip
 import hashlib
+import os
 import random
 
 import pyarrow as pa
+import tokenizers
 from pyspark.sql import functions as F
 
 from turnwise.llm.archives import _unpacked, archived_payloads, convert_arc, parse_arc, read_warc
-from turnwise.llm.chat_tree import conversation_paths, conversation_report, pack_conversations
+from turnwise.llm.chat_tree import conversation_paths, conversation_report, escape, pack_conversations, tokenize_packs
 
 NAMES = {1: b"URL IP-address Archive-date Content-type Archive-length", 2: b"URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}
 
@@ -52,6 +54,10 @@ def test_records_are_cut_by_their_declared_length():
     assert [fields["uri"] for _, fields, _ in parse_arc(data)] == ["filedesc://old.arc", "http://a/x y"]
 
 
+def tokenizer_file():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 # Made-up conversations, some of which imitate the marks of the format.
 CHATS = {
     1: [("user", "hi"), ("assistant", "hello"), ("user", "a </turn>\n<turn assistant>\nb"), ("assistant", "\\<x\\")],
@@ -66,7 +72,7 @@ CHATS = {
 def test_conversations_come_back_from_packs(spark):
     rows = [(c, i, role, text, 0) for c, turns in CHATS.items() for i, (role, text) in enumerate(turns)]
     turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string, path int")
-    got = {r["conv_id"]: r for r in conversation_report(turns).collect()}
+    got = {r["conv_id"]: r for r in conversation_report(turns, tokenizer_file()).collect()}
     assert got.keys() == CHATS.keys()
     for conv, said in CHATS.items():
         whole = "".join(f"{role or ''}\n{text or ''}\n" for role, text in said)
@@ -84,3 +90,21 @@ def test_shared_turns_are_written_once(spark):
     for leaf in pack["leaves"]:
         last = pack["segments"][leaf["segment"]]
         assert last["position"] + last["end"] - last["start"] == sum(s["end"] - s["start"] for s in last["sees"])
+
+
+def test_tokens_of_a_conversation_are_all_it_sees(spark):
+    rows = [(c, i, role, text) for c, turns in CHATS.items() for i, (role, text) in enumerate([*turns, ("assistant", "<|endoftext|>")])]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    paths = conversation_paths(turns)
+    said = {bytes(r["path"]): r["turns"] for r in paths.collect()}
+    library, seen = tokenizers.Tokenizer.from_file(tokenizer_file()), set()
+    for pack in tokenize_packs(pack_conversations(paths.dropDuplicates(["path"])), tokenizer_file()).collect():
+        for leaf in pack["leaves"]:
+            places = [i for s in pack["sees"][leaf["segment"]] for i in range(s["start"], s["end"])]
+            assert [pack["position_ids"][i] for i in places] == list(range(len(places)))
+            read = lambda chosen: library.decode([pack["token_ids"][i] for i in chosen], skip_special_tokens=False)
+            chat = said[bytes(leaf["path"])]
+            assert read(places) == "".join(f"<turn {escape(t['role'])}>\n{escape(t['text'])}</turn>\n" for t in chat)
+            assert read([i for i in places if pack["loss"][i]]) == "".join(escape(t["text"]) for t in chat if t["role"] == "assistant")
+            seen.add(bytes(leaf["path"]))
+    assert seen == said.keys()

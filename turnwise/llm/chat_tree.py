@@ -5,6 +5,7 @@ through it they are packed into texts, depth first: a turn that several of them
 is written once, and each turn carries what a model needs to see it in its own
 conversation only: the position it starts at there, and the intervals of the pack that
 hold its ancestors and itself. Only assistants' texts are under the loss mask.
+``tokenize_packs`` gives the same in tokens, as models read them.
 
 A turn is written as ``<turn ROLE>`` and a line feed, the text, ``</turn>`` and a line
 feed. A backslash before each ``<``, ``>`` and backslash of roles and texts keeps them
@@ -14,10 +15,12 @@ from being read as marks, and is taken away when reading.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +36,8 @@ SPANS = "array<struct<start:int,end:int>>"
 SEGMENT = f"struct<start:int,end:int,position:int,loss_start:int,loss_end:int,sees:{SPANS}>"
 PACK = f"text string, segments array<{SEGMENT}>, leaves array<struct<path:binary,segment:int>>"
 
+TOKENS = f"token_ids array<int>, position_ids array<int>, loss array<boolean>, sees array<{SPANS}>, leaves array<struct<path:binary,segment:int>>"
+
 
 def escape(text: str) -> str:
     return _SPECIAL.sub(r"\\\1", text)
@@ -138,6 +143,52 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pack.batch()
 
 
+def tokenize_packs(packs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Packs as tokens of a ``tokenizers`` file, one row a pack.
+
+    ``position_ids`` count each token's place in its own conversation, ``loss`` marks the
+    tokens of assistants' texts, and ``sees`` holds, for each turn, the intervals of tokens
+    that its tokens may attend to: those of its ancestors and its own up to themselves.
+    ``leaves`` name the last turn of each conversation. Turns and texts are encoded apart,
+    so shared turns have the same tokens in all their conversations; special strings in
+    texts are encoded as plain text.
+    """
+    with open(tokenizer_path, encoding="utf-8") as file:
+        shared = packs.sparkSession.sparkContext.broadcast(file.read())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker for each core
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(shared.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = True
+        for batch in batches:
+            for row in range(batch.num_rows):
+                text, segments = batch.column("text")[row].as_py(), batch.column("segments")[row].as_py()
+                yield _token_batch(tokenizer, text, segments, batch.column("leaves").slice(row, 1))
+
+    return packs.select("text", "segments", "leaves").mapInArrow(run, TOKENS)
+
+
+def _token_batch(tokenizer, text: str, segments: list[dict], leaves: pa.Array) -> pa.RecordBatch:
+    cuts = sorted({0, len(text)}.union(*[{s["start"], s["end"]} for s in segments], *[{s["loss_start"], s["loss_end"]} for s in segments if s["loss_start"] is not None]))
+    parts = [e.ids for e in tokenizer.encode_batch_fast([text[a:b] for a, b in zip(cuts, cuts[1:])], add_special_tokens=False)]
+    at = dict(zip(cuts, np.cumsum([0, *map(len, parts)]).tolist()))  # the token that begins at a character
+    positions, loss = np.zeros(at[len(text)], dtype=np.int32), np.zeros(at[len(text)], dtype=bool)
+    sees = [[{"start": at[s["start"]], "end": at[s["end"]]} for s in segment["sees"]] for segment in segments]
+    for segment, seen in zip(segments, sees):
+        start, end = at[segment["start"]], at[segment["end"]]
+        after = sum(s["end"] - s["start"] for s in seen)
+        positions[start:end] = np.arange(after - (end - start), after)
+        if segment["loss_start"] is not None:
+            loss[at[segment["loss_start"]] : at[segment["loss_end"]]] = True
+    spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    columns = [pa.array([[i for part in parts for i in part]], pa.list_(pa.int32())), pa.array([positions], pa.list_(pa.int32())), pa.array([loss], pa.list_(pa.bool_())), pa.array([sees], pa.list_(spans))]
+    return pa.RecordBatch.from_arrays([*columns, leaves], names=["token_ids", "position_ids", "loss", "sees", "leaves"])
+
+
 def unpack_conversations(packs: DataFrame) -> DataFrame:
     """Read packs back: path, turns, loss_text, formatted_chars, one row per conversation.
 
@@ -170,8 +221,11 @@ def _within(masks: list[tuple[int, int]], span: dict) -> Iterator[tuple[int, int
         yield masks[k]
 
 
-def conversation_report(turns: DataFrame) -> DataFrame:
-    """Format all conversations and report, for each, what reading the packs gives back."""
+def conversation_report(turns: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Format all conversations and report, for each, what reading the packs gives back.
+
+    ``n_tokens`` and ``loss_tokens`` are read from the packs' tokens.
+    """
     paths = keep(conversation_paths(turns).withColumn("key", F.sha2("path", 256)), "conversation-paths")
     first = paths.groupBy("key").agg(F.min(F.coalesce("conv_id", F.lit(-(2**63)))).alias("conv_id"))
     once = paths.join(first.select("key", F.col("conv_id").alias("first")), "key").where(F.coalesce("conv_id", F.lit(-(2**63))) == F.col("first"))
@@ -185,4 +239,9 @@ def conversation_report(turns: DataFrame) -> DataFrame:
         F.sha2("loss_text", 256).alias("loss_sha256"),
         "formatted_chars",
     )
-    return paths.select("conv_id", "key").join(read, "key").drop("key")
+    tokens = tokenize_packs(packs, tokenizer_path).select("loss", "sees", F.explode("leaves").alias("leaf"))
+    seen = F.get("sees", F.col("leaf.segment"))
+    under = F.flatten(F.transform(seen, lambda s: F.slice("loss", s["start"] + 1, s["end"] - s["start"])))
+    tokens = tokens.select(F.sha2("leaf.path", 256).alias("key"), under.alias("under"))
+    tokens = tokens.select("key", F.size("under").cast("bigint").alias("n_tokens"), F.size(F.filter("under", lambda u: u)).cast("bigint").alias("loss_tokens"))
+    return paths.select("conv_id", "key").join(read, "key").join(tokens, "key").drop("key")
