@@ -18,7 +18,7 @@ would write and are not served form a chain of fills, each live for the time-to-
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnwise.operators import timeline
@@ -112,11 +112,25 @@ def replay_outcomes(replies: DataFrame, renders: DataFrame) -> DataFrame:
     )
 
 
+def write_sizes(store: DataFrame) -> DataFrame:
+    """Store writes with the size of their audio in place of the bytes."""
+    size = F.col("size") if "size" in store.columns else F.octet_length("audio").cast("int")
+    return store.select("cache_key", "written_at", "expires_at", "source_request_id", size.alias("size"))
+
+
+def live_writes(writes: DataFrame, now: Column) -> DataFrame:
+    """Each key's latest write, unless it has expired: all that requests from ``now`` on need of them.
+
+    ``writes`` are those before ``now``, as ``write_sizes`` gives them.
+    """
+    latest = F.max(F.struct("written_at", "source_request_id", "expires_at", "size")).alias("w")  # null is the lowest source
+    return writes.groupBy("cache_key").agg(latest).select("cache_key", "w.*").where((F.col("expires_at") > now) & (F.col("size") > 0))
+
+
 def _latest_writes(requests: DataFrame, store: DataFrame, slot_us: int) -> DataFrame:
     """Add ``stored``, the key's latest store write at or before each request, or null."""
     # Only keys that are requested matter. Of the audio just its length enters the join.
-    lengths = store.select("cache_key", "written_at", "expires_at", "source_request_id", F.octet_length("audio").cast("int").alias("size"))
-    writes = lengths.join(requests.select("cache_key").distinct(), "cache_key", "left_semi").select(
+    writes = write_sizes(store).join(requests.select("cache_key").distinct(), "cache_key", "left_semi").select(
         "cache_key",
         F.unix_micros("written_at").alias("t"),
         F.lit(False).alias("asks"),
@@ -148,6 +162,7 @@ def answer_requests(
     questions). Returns request_id, ts, question, cache_key, outcome,
     http_status, source_request_id, audio_length, written (a new store write),
     hit_from_run, hit_written_at, reply_id and render_id (of the replayed answer).
+    ``store`` may have just the sizes (``write_sizes``) of its audio.
     ``replay`` may pass a precomputed ``replay_outcomes`` table. ``slots`` is the number
     of time slots in one time-to-live; it changes the work, not the result.
     """

@@ -9,6 +9,8 @@ returns its result table read back from the sink.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +22,7 @@ from turnwise.plans import answer_jobs
 from turnwise.session import configure_session, path_exists
 from turnwise.sources import ingest
 from turnwise.streaming import timed
+from turnwise.streaming.arrivals import Arrivals, written
 from turnwise.streaming.sources import DEFAULT_LATENESS, table_stream, to_parquet, write_once
 
 HOUR_US = 3_600_000_000
@@ -29,6 +32,11 @@ VIEW_ENTRY = (
     "source_request_id bigint, audio_length int, batch_id bigint>"
 )
 LATENESS_US = 72 * HOUR_US
+WEBHOOK = "request_id long, ts timestamp, question string, action string, error string, host string, path string, body string"
+DECIDED = (
+    "request_id long, ts timestamp, question string, cache_key string, outcome string, http_status int, source_request_id long, "
+    "audio_length int, written boolean, render_id long, host string, path string, body string"
+)
 
 
 def _await(*queries) -> None:
@@ -36,6 +44,11 @@ def _await(*queries) -> None:
         q.awaitTermination()
 
 
+def _run(rows: DataFrame, save: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand every micro-batch that has not been finished yet to ``save``."""
+    _await(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(save).trigger(availableNow=True).start())
+
+
 def _decoded_turns(hooks: DataFrame) -> DataFrame:
     return ingest.decode_webhooks(hooks).select(
         F.col("hook_id").alias("request_id"), F.col("received_at").alias("ts"), "caller", "host", "text", "error"
@@ -316,9 +329,9 @@ def answer_questions(
 
     Malformed, hang-up and blank webhooks are decided as they arrive. Questions wait until
     the watermark has passed them and are then served in (received_at, hook_id) order, from
-    the latest write of their key. That write is all that is kept of the store: ``store`` is
-    read once, when the stream first starts, and no micro-batch reads what earlier ones
-    wrote. Webhooks that arrive more than ``lateness`` behind the newest are left out.
+    the latest write of their key. Only live writes are carried from one micro-batch to the
+    next: ``store`` is read once, when the stream first starts, and no micro-batch reads what
+    earlier ones stored. Webhooks that arrive more than ``lateness`` behind the newest are left out.
 
     Every micro-batch writes its outcomes, store writes (``store_batches``, as batch_id =
     micro-batch id), malformed webhooks (``quarantine``) and failed requests
@@ -328,41 +341,43 @@ def answer_questions(
     """
     configure_session(spark)
     hooks = table_stream(spark, source, "speech_hooks", max_files).where(F.col("path") == ingest.SPEECH_PATH)
-    hooks = hooks.withWatermark("received_at", lateness).dropDuplicates(["hook_id", "received_at"])
     write_once(answering.replay_outcomes(replies, renders), f"{out}/replay")
-    replay = spark.read.parquet(f"{out}/replay")
-
-    decoded = ingest.decode_webhooks(hooks)
-    action = F.when(F.col("error").isNull(), F.when(routing.is_hangup(F.col("text"), phrases), routing.HANGUP).otherwise(routing.ANSWER))
-    turns = decoded.withColumn("action", action).withColumnsRenamed({"received_at": "ts", "text": "question"})
-    asking = (F.col("action") == routing.ANSWER) & (F.col("question") != "")
-    known = answering.classify_outcomes(turns.where(F.col("error").isNotNull() | ~asking))
-    known = known.select(F.col("hook_id").alias("request_id"), "ts", "question", "outcome", "host", "path", "body")
-    asked = turns.where(asking).select(F.col("hook_id").alias("request_id"), "ts", "question", text.store_key("question").alias("cache_key"))
-    asked = asked.join(replay, "question", "left").select(
-        "cache_key", F.unix_micros("ts").alias("t"), "request_id", "question", "ts",
-        F.coalesce("q_outcome", F.lit(answering.AI_ERROR)).alias("outcome"), F.col("gen_length").alias("length"), "render_id",
-    )
-    writes = store.select(
-        "cache_key", F.unix_micros("written_at").alias("t"), "source_request_id", F.unix_micros("expires_at").alias("expires"),
-        F.octet_length("audio").cast("int").alias("length"),
-    )
-    answered = asked.groupBy("cache_key").transformWithState(
-        timed.ReadThrough(int(ttl_hours * HOUR_US)), timed.ANSWERED, "append", "eventTime", initialState=writes.groupBy("cache_key")
-    )
-    decided = answered.unionByName(known, allowMissingColumns=True).withColumn("http_status", answering.http_status(F.col("outcome")))
+    write_once(answering.write_sizes(store), f"{out}/store")
+    replay, stored = spark.read.parquet(f"{out}/replay"), spark.read.parquet(f"{out}/store")
+    waiting = Arrivals(spark, f"{out}/arrivals", WEBHOOK, lateness)
 
     def save(batch: DataFrame, epoch: int) -> None:
-        write_once(batch, f"{out}/decided/epoch={epoch}")
-        rows = spark.read.schema(batch.schema).parquet(f"{out}/decided/epoch={epoch}")
+        decoded = ingest.decode_webhooks(batch)
+        action = F.when(F.col("error").isNull(), F.when(routing.is_hangup(F.col("text"), phrases), routing.HANGUP).otherwise(routing.ANSWER))
+        # Only malformed webhooks are passed on as they came.
+        raw = {name: F.when(F.col("error").isNotNull(), F.col(name)) for name in ("host", "path", "body")}
+        turns = decoded.withColumns({"action": action, **raw}).withColumnsRenamed({"hook_id": "request_id", "received_at": "ts", "text": "question"})
+        moved = waiting.add(turns, epoch)
+        asking = F.coalesce((F.col("action") == routing.ANSWER) & (F.col("question") != ""), F.lit(False))
+        known = waiting.added().where(~asking).dropDuplicates(["request_id"]).join(waiting.earlier().select("request_id"), "request_id", "left_anti")
+        decided = spark.createDataFrame([], DECIDED).unionByName(answering.classify_outcomes(known), allowMissingColumns=True)
+        if moved:
+            asked = waiting.due().where(asking).dropDuplicates(["request_id"]).withColumn("cache_key", text.store_key("question"))
+            now = F.timestamp_micros(F.lit(waiting.now.passed))
+            writes = stored.where(F.col("written_at") < now)
+            if waiting.before.passed is not None:
+                writes = writes.where(F.col("written_at") >= F.timestamp_micros(F.lit(waiting.before.passed)))
+                writes = writes.unionByName(spark.read.parquet(f"{out}/live/epoch={waiting.before.decided}"))
+            answered = answering.answer_requests(asked, writes, replies, renders, ttl_hours, replay)
+            decided = answered.unionByName(decided, allowMissingColumns=True)
+        write_once(decided.select(*StructType.fromDDL(DECIDED).names), f"{out}/decided/epoch={epoch}")
+        rows = written(spark, f"{out}/decided", DECIDED, epoch)
+        if moved:
+            made = rows.where("written").select(
+                "cache_key", F.col("ts").alias("written_at"), (F.col("ts") + F.make_dt_interval(hours=F.lit(ttl_hours))).alias("expires_at"),
+                F.col("request_id").alias("source_request_id"), F.col("audio_length").alias("size"),
+            )
+            write_once(answering.live_writes(writes.unionByName(made), now), f"{out}/live/epoch={epoch}")
         write_once(answer_jobs.new_writes(rows, renders, epoch).drop("batch_id"), f"{out}/store_batches/batch_id={epoch}")
         malformed = rows.where(F.col("outcome") == ingest.BAD_REQUEST)
         write_once(malformed.select(F.col("request_id").alias("hook_id"), F.col("ts").alias("received_at"), "host", "path", "body"), f"{out}/quarantine/epoch={epoch}")
         failed = rows.where(F.col("outcome").isin(answering.AI_ERROR, answering.EMPTY_ANSWER, answering.TTS_ERROR))
         write_once(failed.select(F.col("request_id").alias("hook_id"), "ts", "question", "outcome", "http_status"), f"{out}/dead_letters/epoch={epoch}")
 
-    with timed.entry_state(spark):
-        query = decided.writeStream.option("checkpointLocation", f"{out}/_checkpoints/answers").foreachBatch(save).trigger(availableNow=True).start()
-    _await(query)
-    results = spark.read.schema(StructType.fromDDL(f"{timed.ANSWERED}, http_status int")).parquet(f"{out}/decided")
-    return results.select(F.col("request_id").alias("hook_id"), "outcome", "http_status", "cache_key", "audio_length")
+    _run(hooks, save, f"{out}/_checkpoints/answers")
+    return written(spark, f"{out}/decided", DECIDED).select(F.col("request_id").alias("hook_id"), "outcome", "http_status", "cache_key", "audio_length")
