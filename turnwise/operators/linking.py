@@ -53,3 +53,25 @@ def link_turns_to_fetches(
         F.when(ok, F.col("_f.id")).alias("fetch_id"),
         F.when(ok, (F.col("_f.t") - F.col("_t")) / F.lit(1_000_000.0)).alias("latency_seconds"),
     )
+
+
+def unfetched_turns(turns: DataFrame, fetches: DataFrame, max_wait_seconds: int = 300) -> DataFrame:
+    """The turns whose question nobody fetched from their host (in any case) within the wait.
+
+    Time is cut into slots as wide as the wait. Any fetch in a turn's own slot that comes after
+    it is in time for it, and any fetch of the next slot comes after it. So the last fetch of the
+    former and the first of the latter tell whether a turn was answered, however many there are.
+
+    Both need ts, host and text (the question). Returns the rows of ``turns`` as they are.
+    """
+    width = max_wait_seconds * 1_000_000
+    t = F.unix_micros("ts")
+    slot = F.floor(t / F.lit(width)).cast("long")
+    host = F.coalesce(F.concat(F.lit("/"), F.lower("host")), F.lit(""))
+    summed = fetches.groupBy(host.alias("_h"), F.col("text").alias("_q"), slot.alias("_s")).agg(F.min(t).alias("first"), F.max(t).alias("last"))
+    own = summed.select("_h", "_q", "_s", F.col("last").alias("_last"), F.lit(None).cast("long").alias("_next"))
+    following = summed.select("_h", "_q", (F.col("_s") - 1).alias("_s"), F.lit(None).cast("long").alias("_last"), F.col("first").alias("_next"))
+    near = own.unionAll(following).groupBy("_h", "_q", "_s").agg(F.max("_last").alias("_last"), F.min("_next").alias("_next"))
+    joined = turns.withColumns({"_h": host, "_q": F.col("text"), "_s": slot}).join(near, ["_h", "_q", "_s"], "left")
+    fetched = F.coalesce(F.col("_last") >= t, F.lit(False)) | F.coalesce(F.col("_next") <= t + F.lit(width), F.lit(False))
+    return joined.where(~fetched).select(*turns.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnwise.functions import text
-from turnwise.operators import answering, routing
+from turnwise.operators import answering, calls, dedup, linking, routing
 from turnwise.operators.batches import BatchTable
 from turnwise.plans import answer_jobs
 from turnwise.session import configure_session, path_exists
@@ -155,20 +155,31 @@ def unfetched_answers(
     """
     configure_session(spark)
     wait_us = max_wait_seconds * 1_000_000
-    slot = F.floor(F.unix_micros("ts") / F.lit(wait_us)).cast("long")
-    spoken = table_stream(spark, hooks, "speech_hooks", max_files).where(F.col("path") == ingest.SPEECH_PATH)
-    turns = _decoded_turns(spoken.withWatermark("received_at", lateness))
-    turns = turns.where(F.col("error").isNull() & ~routing.is_hangup(F.col("text"), phrases) & (F.col("text") != ""))
-    turns = turns.select("ts", F.lower("host").alias("_host"), F.col("text").alias("_question"), slot.alias("_slot"), "request_id", "caller", "host")
-    got = table_stream(spark, fetches, "audio_fetches", max_files).withWatermark("fetched_at", lateness)
-    asked = ingest.decode_audio_requests(got, "host").where(F.col("error").isNull())
-    asked = asked.select("ts", F.lower("host").alias("_host"), F.col("question").alias("_question"), F.explode(F.array(slot, slot - 1)).alias("_slot"))
-    rows = turns.unionByName(asked, allowMissingColumns=True).withColumn("t", F.unix_micros("ts"))
-    unfetched = rows.groupBy("_host", "_question", "_slot").transformWithState(timed.UnfetchedTurns(wait_us), timed.UNFETCHED, "append", "eventTime")
-    with timed.entry_state(spark):
-        query = to_parquet(unfetched, f"{out}/unfetched", f"{out}/_checkpoints/unfetched")
-    _await(query)
-    return spark.read.schema(StructType.fromDDL(timed.UNFETCHED)).parquet(f"{out}/unfetched")
+    # Both streams in one query, with the same columns: a fetch is a row without a body.
+    hooks = table_stream(spark, hooks, "speech_hooks", max_files).where(F.col("path") == ingest.SPEECH_PATH)
+    fetches = table_stream(spark, fetches, "audio_fetches", max_files).select("fetch_id", "fetched_at", "host", "url")
+    both = hooks.withColumn("stream", F.lit(0)).unionByName(fetches.withColumn("stream", F.lit(1)), allowMissingColumns=True)
+    waiting = Arrivals(spark, f"{out}/arrivals", "stream int, request_id long, ts timestamp, caller string, host string, text string", lateness, wait_us, 2)
+
+    def save(batch: DataFrame, epoch: int) -> None:
+        turns = _decoded_turns(batch.where("stream = 0"))
+        asks = F.col("error").isNull() & ~routing.is_hangup(F.col("text"), phrases) & (F.col("text") != "")
+        asked = ingest.decode_audio_requests(batch.where("stream = 1"), "host")
+        # Rows without a question only move the watermark.
+        turns = turns.withColumns({"stream": F.lit(0), "text": F.when(asks, F.col("text"))}).drop("error")
+        asked = asked.select(F.lit(1).alias("stream"), "request_id", "ts", "host", F.when(F.col("error").isNull(), F.col("question")).alias("text"))
+        if not waiting.add(turns.unionByName(asked, allowMissingColumns=True), epoch):
+            return
+        rows = waiting.due(wait_us).where(F.col("text").isNotNull())
+        end = F.unix_micros("ts") + F.lit(wait_us)
+        turns = rows.where((F.col("stream") == 0) & (end < F.lit(waiting.now.passed)))
+        if waiting.before.passed is not None:
+            turns = turns.where(end >= F.lit(waiting.before.passed))
+        turns = turns.dropDuplicates(["request_id"]).select("request_id", "ts", "caller", "host", "text")
+        write_once(linking.unfetched_turns(turns, rows.where("stream = 1"), max_wait_seconds), f"{out}/unfetched/epoch={epoch}")
+
+    _run(both, save, f"{out}/_checkpoints/unfetched")
+    return written(spark, f"{out}/unfetched", "request_id long, ts timestamp, caller string, host string, text string")
 
 
 def upsert_response_store(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
