@@ -125,19 +125,39 @@ def sessionize_calls(
     spark: SparkSession, source: str, phrases: list[str], out: str, gap_seconds: int = 300,
     max_files: int | None = None, lateness: str = DEFAULT_LATENESS,
 ) -> DataFrame:
-    """Number calls per caller as turns arrive and emit each call's turns when it ends."""
+    """Number calls per caller as turns arrive and emit each call's turns when it ends.
+
+    A call ends at a hang-up or once no turn can follow within the gap. Turns of open calls
+    are carried to the next micro-batch; of ended calls only each caller's number of them is.
+    """
     configure_session(spark)
     hooks = table_stream(spark, source, "speech_hooks", max_files).where(F.col("path") == ingest.SPEECH_PATH)
-    hooks = hooks.withWatermark("received_at", lateness)
-    decoded = _decoded_turns(hooks).where(F.col("error").isNull())
-    turns = routing.route_utterances(decoded, phrases).select(
-        "caller", F.unix_micros("ts").alias("t"), "request_id", "action", "ts"
-    )
-    calls = turns.groupBy("caller").transformWithState(timed.CallTurns(gap_seconds * 1_000_000), timed.CALLS, "append", "eventTime")
-    with timed.entry_state(spark):
-        query = to_parquet(calls, f"{out}/calls", f"{out}/_checkpoints/calls")
-    _await(query)
-    return spark.read.parquet(f"{out}/calls")
+    turn = "request_id long, ts timestamp, caller string, action string"
+    waiting = Arrivals(spark, f"{out}/arrivals", f"{turn}, error string", lateness)
+
+    def save(batch: DataFrame, epoch: int) -> None:
+        if not waiting.add(routing.route_utterances(_decoded_turns(batch), phrases), epoch):
+            return
+        turns = waiting.due().where(F.col("error").isNull()).drop("error").dropDuplicates(["request_id"])
+        ended_before = spark.createDataFrame([], "caller string, calls long")
+        if waiting.before.passed is not None:
+            turns = turns.unionByName(written(spark, f"{out}/open", turn, waiting.before.decided))
+            ended_before = written(spark, f"{out}/ended", "caller string, calls long", waiting.before.decided)
+        write_once(calls.sessionize_calls(turns, gap_seconds), f"{out}/numbered/epoch={epoch}")
+        numbered = spark.read.parquet(f"{out}/numbered/epoch={epoch}")
+        # Only a caller's last call can still be open.
+        last = numbered.groupBy("caller").agg(F.max(F.struct("ts", "request_id", "action", "call_no")).alias("last")).select("caller", "last.*")
+        follows = F.unix_micros("ts") + F.lit(gap_seconds * 1_000_000) > F.lit(waiting.now.passed)
+        still = last.where((F.col("action") != routing.HANGUP) & follows).select("caller", "call_no")
+        write_once(numbered.join(still, ["caller", "call_no"], "left_semi").select("request_id", "ts", "caller", "action"), f"{out}/open/epoch={epoch}")
+        ended = numbered.join(still, ["caller", "call_no"], "left_anti")
+        call_no = (F.col("call_no") + F.coalesce("calls", F.lit(0))).alias("call_no")
+        write_once(ended.join(ended_before, "caller", "left").select("request_id", "caller", call_no, "turn", "action"), f"{out}/calls/epoch={epoch}")
+        counts = ended.groupBy("caller").agg(F.max("call_no").alias("calls")).unionByName(ended_before)
+        write_once(counts.groupBy("caller").agg(F.sum("calls").alias("calls")), f"{out}/ended/epoch={epoch}")
+
+    _run(hooks, save, f"{out}/_checkpoints/calls")
+    return written(spark, f"{out}/calls", "request_id long, caller string, call_no long, turn int, action string")
 
 
 def unfetched_answers(
