@@ -271,3 +271,22 @@ def test_late_row_quarantine(spark, base, folder):
     assert got == want
     accepted = spark.read.parquet(f"{folder}/out/accepted").count()
     assert accepted + len(quarantined) == len(rows)
+
+
+def test_decisions_continue_over_many_small_batches(spark, folder):
+    """Made-up requests and turns, each in a file of its own: fills, calls and ids carry on."""
+    begin = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    at = lambda hours: begin + dt.timedelta(hours=hours)
+    hours = [0, 23, 24, 47, 49, 0, 200]
+    for i, h in enumerate(hours):
+        number = i if i != 5 else 0  # the first capture comes again
+        fetch = (number, at(h), "h", f"https://h/audio?question={'end' if h == 200 else 'a'}", None)
+        hook = (number, at(h), "h", "/speech-result", "From=%2B1&SpeechResult=" + ("bye" if h == 23 else "a"))
+        spark.createDataFrame([fetch], SCHEMAS["audio_fetches"]).coalesce(1).write.parquet(f"{folder}/fetches/chunk_{i}")
+        spark.createDataFrame([hook], SCHEMAS["speech_hooks"]).coalesce(1).write.parquet(f"{folder}/hooks/chunk_{i}")
+    deduped = jobs.ttl_dedup_requests(spark, f"{folder}/fetches/chunk_*", f"{folder}/ttl", max_files=1, lateness="30 hours")
+    got = sorted((r["request_id"], r["status"], r["source_request_id"]) for r in deduped.collect())
+    assert got == [(0, "fill", 0), (1, "hit", 0), (2, "fill", 2), (3, "hit", 2), (4, "fill", 4)]
+    numbered = jobs.sessionize_calls(spark, f"{folder}/hooks/chunk_*", ["bye"], f"{folder}/calls", 2 * 3600, max_files=1, lateness="30 hours")
+    got = sorted((r["request_id"], r["call_no"], r["turn"]) for r in numbered.collect())
+    assert got == [(0, 1, 1), (1, 2, 1), (2, 3, 1), (3, 4, 1), (4, 5, 1)]

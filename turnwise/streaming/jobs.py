@@ -103,22 +103,29 @@ def ttl_dedup_requests(
 ) -> DataFrame:
     """Time-to-live deduplication of keyed fetch requests on a stream.
 
-    Per key, rows wait until the watermark passes them and are then decided in
-    event-time order. Each waits as a timed entry of its own, so a popular key is
-    never read or written as a whole. A fill is dropped once it has expired.
-    Repeated captures of a fetch_id count once.
+    Rows wait until the watermark passes them and are then decided in event-time order, for
+    all keys at once. Only live fills are carried from one micro-batch to the next; a fill is
+    dropped once it has expired. Repeated captures of a fetch_id count once.
     """
     configure_session(spark)
-    fetches = table_stream(spark, source, "audio_fetches", max_files).withWatermark("fetched_at", lateness)
-    reqs = ingest.decode_audio_requests(fetches).where(F.col("cache_key").isNotNull())
-    filling = {"outcome": F.lit("fill"), "length": F.lit(1), "render_id": F.lit(None).cast("bigint")}
-    rows = reqs.select("cache_key", F.unix_micros("ts").alias("t"), "request_id", "question", "ts").withColumns(filling)
-    decided = rows.groupBy("cache_key").transformWithState(timed.ReadThrough(int(ttl_hours * HOUR_US)), timed.ANSWERED, "append", "eventTime")
-    decided = decided.select("request_id", "cache_key", F.col("outcome").alias("status"), "source_request_id")
-    with timed.entry_state(spark):
-        query = to_parquet(decided, f"{out}/decisions", f"{out}/_checkpoints/decisions")
-    _await(query)
-    return spark.read.parquet(f"{out}/decisions")
+    fetches = table_stream(spark, source, "audio_fetches", max_files)
+    waiting = Arrivals(spark, f"{out}/arrivals", "request_id long, ts timestamp, cache_key string", lateness)
+
+    def save(batch: DataFrame, epoch: int) -> None:
+        if not waiting.add(ingest.decode_audio_requests(batch), epoch):
+            return
+        due = waiting.due().where(F.col("cache_key").isNotNull()).dropDuplicates(["request_id"])
+        if waiting.before.passed is not None:
+            due = due.unionByName(written(spark, f"{out}/fills", "request_id long, ts timestamp, cache_key string", waiting.before.decided))
+        write_once(dedup.dedup_within_ttl(due, ttl_hours, keep=["ts"]), f"{out}/marked/epoch={epoch}")
+        marked = spark.read.parquet(f"{out}/marked/epoch={epoch}")
+        fresh = marked if waiting.before.passed is None else marked.where(F.col("ts") >= F.timestamp_micros(F.lit(waiting.before.passed)))
+        write_once(fresh.drop("ts"), f"{out}/decisions/epoch={epoch}")
+        live = F.unix_micros("ts") + F.lit(int(ttl_hours * HOUR_US)) > F.lit(waiting.now.passed)
+        write_once(marked.where((F.col("status") == dedup.FILL) & live).select("request_id", "ts", "cache_key"), f"{out}/fills/epoch={epoch}")
+
+    _run(fetches, save, f"{out}/_checkpoints/decisions")
+    return written(spark, f"{out}/decisions", "request_id long, cache_key string, status string, source_request_id long")
 
 
 def sessionize_calls(
