@@ -21,7 +21,6 @@ from turnwise.operators.batches import BatchTable
 from turnwise.plans import answer_jobs
 from turnwise.session import configure_session, path_exists
 from turnwise.sources import ingest
-from turnwise.streaming import timed
 from turnwise.streaming.arrivals import Arrivals, written
 from turnwise.streaming.sources import DEFAULT_LATENESS, table_stream, to_parquet, write_once
 
@@ -61,31 +60,25 @@ def route_turns(
     """Decode and route speech turns as webhooks arrive; malformed ones go to quarantine.
 
     Every turn is kept however late it arrives, and a repeated capture of a hook id gives no
-    second row however late the copy is. The ids seen are kept under ``seen`` by the day of
-    their webhooks; copies have the same day, so a micro-batch reads just the days that occur
+    second row however late the copy is. The ids seen are kept by the day of their webhooks;
+    copies have the same day, so a micro-batch reads, and even lists, just the days that occur
     in it. Writes ``turns`` (request_id, ts, caller, action) and ``quarantine``.
     """
     configure_session(spark)
     hooks = table_stream(spark, source, "speech_hooks", max_files).where(F.col("path") == ingest.SPEECH_PATH)
-    ids = "hook_id long, epoch long, day date"
+    seen = Arrivals(spark, f"{out}/seen", "request_id long, ts timestamp")
 
     def save(batch: DataFrame, epoch: int) -> None:
-        batch = batch.withColumn("day", F.to_date("received_at"))
-        days = [row["day"] for row in batch.select("day").distinct().collect()]
-        fresh = batch.dropDuplicates(["hook_id"])
-        if path_exists(spark, f"{out}/seen"):
-            seen = spark.read.schema(ids).parquet(f"{out}/seen").where((F.col("epoch") < epoch) & F.col("day").isin(days))
-            fresh = fresh.join(seen, ["hook_id", "day"], "left_anti")
-        write_once(fresh, f"{out}/fresh/epoch={epoch}")
-        fresh = spark.read.schema(batch.schema).parquet(f"{out}/fresh/epoch={epoch}")
-        decoded = _decoded_turns(fresh)
+        seen.add(batch.select(F.col("hook_id").alias("request_id"), F.col("received_at").alias("ts")), epoch)
+        known = seen.earlier().select(F.col("request_id").alias("hook_id"))
+        write_once(batch.dropDuplicates(["hook_id"]).join(known, "hook_id", "left_anti"), f"{out}/fresh/epoch={epoch}")
+        decoded = _decoded_turns(spark.read.schema(batch.schema).parquet(f"{out}/fresh/epoch={epoch}"))
         turns = routing.route_utterances(decoded.where(F.col("error").isNull()), phrases)
         write_once(turns.select("request_id", "ts", "caller", "action"), f"{out}/turns/epoch={epoch}")
         write_once(decoded.where(F.col("error").isNotNull()), f"{out}/quarantine/epoch={epoch}")
-        write_once(fresh.select("hook_id", "day"), f"{out}/seen/epoch={epoch}", ["day"])
 
-    _await(hooks.writeStream.option("checkpointLocation", f"{out}/_checkpoints/turns").foreachBatch(save).trigger(availableNow=True).start())
-    return spark.read.schema("request_id long, ts timestamp, caller string, action string").parquet(f"{out}/turns")
+    _run(hooks, save, f"{out}/_checkpoints/turns")
+    return written(spark, f"{out}/turns", "request_id long, ts timestamp, caller string, action string")
 
 
 def ingest_service_log(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
