@@ -46,3 +46,16 @@ def test_daily_runs_equal_one_run(spark, data_root, tmp_path):
     assert by_day(answer_jobs.backfill_answers_daily(spark, base, store, again=(dt.date(2024, 3, 5),))) == want
     assert sorted(map(str, table.read().collect())) == before[0]
     assert {day for day, name in table.finished().items() if before[1][day] != name} == {20240305}
+
+
+def test_only_live_writes_are_carried_on(spark):
+    """Made-up writes: replaced, expired and empty ones are not needed later."""
+    from pyspark.sql import functions as F
+
+    from turnwise.operators import answering
+
+    at = lambda h: dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h)
+    rows = [("a", at(0), at(48), 1, 5), ("a", at(2), at(26), 2, 6), ("b", at(0), at(24), 3, 5), ("c", at(0), at(48), 4, 5), ("c", at(1), at(48), None, 0), ("d", at(3), at(48), None, 7), ("d", at(3), at(27), 9, 8)]
+    writes = spark.createDataFrame(rows, answer_jobs.STORE_SIZES)
+    live = answering.live_writes(writes, F.lit(at(24)))
+    assert sorted((r["cache_key"], r["source_request_id"], r["size"]) for r in live.collect()) == [("a", 2, 6), ("d", 9, 8)]

@@ -42,12 +42,12 @@ class BatchTable:
         last = done.groupBy("batch_id").agg(F.max(F.struct("finished_at", "write")).alias("last"))
         return {row["batch_id"]: row["write"] for row in last.select("batch_id", "last.write").collect()}
 
-    def read(self, before: int | None = None, without: int | None = None, only: int | None = None) -> DataFrame:
-        """Rows of all finished batches, or of those before ``before``, other than ``without``, or just of ``only``."""
+    def read(self, before: int | None = None, without: int | None = None, only: int | None = None, since: int | None = None) -> DataFrame:
+        """Rows of all finished batches, or of those before ``before``, from ``since`` on, other than ``without``, or just of ``only``."""
         paths = [
             self._path(batch, name)
             for batch, name in sorted(self.finished().items())
-            if (before is None or batch < before) and batch != without and (only is None or batch == only)
+            if (before is None or batch < before) and batch != without and (only is None or batch == only) and (since is None or batch >= since)
         ]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +93,24 @@ BACKFILL_OUTCOMES = (
 )
 
 
+STORE_SIZES = "cache_key string, written_at timestamp, expires_at timestamp, source_request_id bigint, size int"
+
+
+def _answers_by_day(inp: Inputs, requests: DataFrame) -> dict[str, DataFrame]:
+    """What the runs of the requests' days read: ``asked``, ``replay`` and ``audio`` by day, and ``store`` without audio.
+
+    A day's run opens just its own part, so the recorded answers are read once for all days.
+    """
+    renders = inp.raw("tts_renders")
+    once = keep(inp.spark, "backfill", {"replay": answering.replay_outcomes(inp.raw("agent_replies"), renders), "store": answering.write_sizes(inp.raw("response_store"))})
+    replay = requests.select("day", "question").distinct().join(once["replay"], "question")
+    replay = keep(inp.spark, "backfill", {"replay-by-day": replay}, {"replay-by-day": ["day"]})["replay-by-day"]
+    used = replay.where(F.col("gen_length") > 0).select("day", "render_id").distinct()
+    audio = used.join(renders.select("render_id", "audio"), "render_id")
+    audio = keep(inp.spark, "backfill", {"audio-by-day": audio}, {"audio-by-day": ["day"]})["audio-by-day"]
+    return {"asked": requests, "replay": replay, "audio": audio, "store": once["store"]}
+
+
 def backfill_answers_daily(spark: SparkSession, base_dir: str, store_dir: str | None = None, again: tuple[date, ...] = ()) -> DataFrame:
     """Answer the recorded requests in one run per UTC day, on one store that lasts.
 
@@ -107,18 +125,32 @@ def backfill_answers_daily(spark: SparkSession, base_dir: str, store_dir: str |
     """
     inp = Inputs(spark, base_dir)
     store_dir = store_dir or run_dir(spark, "backfill_answers_daily")
-    store, renders = inp.raw("response_store"), inp.raw("tts_renders")
     writes, done = store_batches(inp, f"{store_dir}/writes"), BatchTable(spark, f"{store_dir}/outcomes", BACKFILL_OUTCOMES)
+    # What is still live after each day, so that a run need not read the whole store.
+    live = BatchTable(spark, f"{store_dir}/live", STORE_SIZES)
     requests = inp.requests().withColumn("day", F.date_format("ts", "yyyyMMdd").cast("bigint"))
-    tables = keep(spark, "backfill", {"requests": requests, "replay": answering.replay_outcomes(inp.raw("agent_replies"), renders)}, {"requests": ["day"]})
-    days = {row["day"] for row in tables["requests"].select("day").distinct().collect()}
+    requests = keep(spark, "backfill", {"requests": requests}, {"requests": ["day"]})["requests"]
+    days = {row["day"] for row in requests.select("day").distinct().collect()}
     repeated = {int(f"{day:%Y%m%d}") for day in again}
-    for day in sorted(days - set(done.finished()) | days & repeated):
-        earlier = writes.read(before=day)
-        asked = tables["requests"].where(F.col("day") == day).drop("day")
-        answered = answering.answer_requests(asked, store.unionByName(earlier), inp.raw("agent_replies"), renders, replay=tables["replay"])
+    runs = sorted(days - set(done.finished()) | days & repeated)
+    tables = _answers_by_day(inp, requests.where(F.col("day").isin(runs))) if runs else {}
+    for day in runs:
+        begin = datetime.strptime(str(day), "%Y%m%d").replace(tzinfo=timezone.utc)
+        end = F.lit(begin + timedelta(days=1))
+        last = max((before for before in live.finished() if before < day), default=None)
+        if last is None:
+            store = tables["store"].unionByName(answering.write_sizes(writes.read(before=day)))
+        else:
+            since = datetime.strptime(str(last), "%Y%m%d").replace(tzinfo=timezone.utc) + timedelta(days=1)
+            store = tables["store"].where(F.col("written_at") >= F.lit(since)).unionByName(live.read(only=last))
+        store = store.where(F.col("written_at") < end)
+        asked, replay, audio = (tables[name].where(F.col("day") == day).drop("day") for name in ("asked", "replay", "audio"))
+        answered = answering.answer_requests(asked, store, inp.raw("agent_replies"), inp.raw("tts_renders"), replay=replay)
         answered = keep(spark, "backfill", {f"answered-{day}": answered})[f"answered-{day}"]
-        writes.write(day, new_writes(answered, renders, day))
+        writes.write(day, new_writes(answered, audio, day))
+        live.write(day, answering.live_writes(store.unionByName(answering.write_sizes(writes.read(only=day))), end))
+        # A write lives for a day, so only the day before can have made one that is served now.
+        earlier = writes.read(before=day, since=int(f"{begin - timedelta(days=1):%Y%m%d}"))
         made = earlier.select("cache_key", F.col("written_at").alias("hit_written_at"), "source_request_id", F.lit(True).alias("made"))
         served = answered.join(made, ["cache_key", "hit_written_at", "source_request_id"], "left")
         carried = (F.col("outcome") == answering.HIT) & ~F.col("hit_from_run") & F.col("made").isNotNull()

@@ -57,5 +57,5 @@ def keep(spark: SparkSession, job: str, tables: dict[str, DataFrame], partition_
         if cols:
             writer = writer.partitionBy(*cols)
         writer.parquet(path)
-        out[name] = spark.read.schema(df.schema).parquet(path) if not cols else spark.read.parquet(path).select(*df.columns)
+        out[name] = spark.read.schema(df.schema).parquet(path).select(*df.columns)
     return out
