@@ -7,7 +7,9 @@ from collections import Counter
 from urllib.parse import quote
 
 import brute
+import pytest
 
+from turnwise.operators import similar_sets
 from turnwise.operators.components import connected_components
 from turnwise.operators.similar_sets import group_alike
 from turnwise.plans import question_jobs
@@ -22,7 +24,7 @@ def parts_of(key):
     return frozenset(words if len(words) == 1 else zip(words, words[1:]))
 
 
-def components(sets):
+def components(sets, alike=(4, 5)):
     """Smallest node that each one reaches through alike sets, by comparing all pairs."""
     root = {node: node for node in sets}
 
@@ -34,7 +36,7 @@ def components(sets):
     nodes = sorted(sets)
     for i, a in enumerate(nodes):
         for b in nodes[i + 1 :]:
-            if sets[a] and sets[b] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+            if sets[a] and sets[b] and alike[1] * len(sets[a] & sets[b]) >= alike[0] * len(sets[a] | sets[b]):
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
     return {node: find(node) for node in nodes}
@@ -92,6 +94,39 @@ def test_sets_of_all_sizes_with_very_common_members(spark, monkeypatch):
     assert {r["node"]: r["component"] for r in got.collect()} == {n: c for n, c in want.items() if linked[c] > 1}
 
 
+@pytest.mark.parametrize("alike", [(4, 5), (1, 2), (9, 10)])
+def test_long_sets_and_other_shares(spark, alike):
+    rng = random.Random(11)
+    sets = {}
+    for size in [1, 2, 3, 4, 7, 10, 15, 19, 20, 21, 45, 84, 90, 130] * 2:
+        core = rng.sample(range(400), size)
+        for _ in range(5):
+            out = rng.randrange(0, 2 + size * (alike[1] - alike[0]) // alike[1])
+            members = set(core[out:]) | {rng.randrange(400) for _ in range(rng.randrange(0, out + 2))}
+            sets[len(sets)] = frozenset(members or core)
+    sets = {node: members for members, node in {m: n for n, m in reversed(sets.items())}.items()}
+    want = components(sets, alike)
+    linked = Counter(want.values())
+    got = group_alike(spark.createDataFrame([(n, sorted(m)) for n, m in sets.items()], "node long, members array<long>"), alike)
+    assert {r["node"]: r["component"] for r in got.collect()} == {n: c for n, c in want.items() if linked[c] > 1}
+
+
+def test_few_pairs_are_compared(spark, monkeypatch):
+    """Made-up questions of few words in one pattern, and near copies of one long question."""
+    compared = []
+    confirmed = similar_sets._confirmed
+    monkeypatch.setattr(similar_sets, "_confirmed", lambda pairs, *more: compared.append(pairs.count()) or confirmed(pairs, *more))
+    rng = random.Random(5)
+    patterned = {f"how do you say {' '.join(f'w{rng.randrange(12)}' for _ in range(4))} in {language}" for language in ("greek", "german") for _ in range(500)}
+    long = " ".join(f"l{i}" for i in range(30))
+    copies = {f"remind me at {i} {long}" for i in range(500)}
+    sets = {q: parts_of(q) for q in sorted(patterned | copies)}
+    got = group_alike(spark.createDataFrame([(n, [" ".join(p) for p in m]) for n, m in sets.items()], "node string, members array<string>"))
+    groups = Counter(r["component"] for r in got.collect())
+    assert groups[min(copies)] == len(copies)
+    assert sum(compared) < 2 * len(sets)
+
+
 def test_components_of_a_long_chain_and_of_no_links(spark):
     chain = [(i, i + 1) for i in range(1, 60)] + [(100, 90), (90, 100), (7, 7), (200, 200)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}

@@ -26,9 +26,10 @@ def group_similar_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     members = F.array_sort(F.array_distinct(F.when(F.size("words") == 1, F.col("words")).otherwise(pairs)))
     keys = keys.withColumn("words", words).select("cache_key", "requests", members.alias("members"))
     # Questions with the same pairs are compared once, those without words not at all.
-    same = F.when(F.size("members") > 0, F.sha2(F.array_join("members", "\n"), 256)).otherwise(F.col("cache_key"))
+    same = F.when(F.size("members") > 0, F.unhex(F.sha2(F.array_join("members", "\n"), 256))).otherwise(F.col("cache_key").cast("binary"))
     keys = keys.withColumn("same", same).checkpoint()
-    sets = keys.groupBy("same").agg(F.min("cache_key").alias("node"), F.any_value("members").alias("members"))
+    # Short numbers stand for the questions while these are compared.
+    sets = keys.groupBy("same").agg(F.any_value("members").alias("members")).withColumn("node", F.monotonically_increasing_id()).checkpoint()
     groups = group_alike(sets.where(F.size("members") > 0).select("node", "members"))
     sets = sets.select("same", "node").join(groups, "node", "left").select("same", F.coalesce("component", "node").alias("group"))
     grouped = keys.join(sets, "same").select("cache_key", "requests", "group")
